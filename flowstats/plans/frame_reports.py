@@ -26,7 +26,7 @@ MONITOR_FRAME = Frame(span_s=15, slide_s=2)
 _COUNTED_FRAMES_SQL = """
 WITH counted AS (
   SELECT packet_id, any_value(ts) AS ts, any_value({key}) AS {key}, any_value(data_size) AS data_size
-  FROM packets
+  FROM {source}
   WHERE ts IS NOT NULL AND {key} IS NOT NULL AND data_size IS NOT NULL
   GROUP BY packet_id
 ), framed AS (
@@ -49,62 +49,62 @@ WITH counted AS (
 )
 """
 
-USAGE_BY_PROTOCOL_SQL = _COUNTED_FRAMES_SQL.format(key="protocol") + """
+USAGE_BY_PROTOCOL_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
 SELECT tick, protocol, records, bytes, m2 FROM usage
 """
 
-USAGE_BY_IP_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip") + """
+USAGE_BY_IP_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
 SELECT tick, src_ip, records, bytes, m2 FROM usage
 """
 
-HEAVY_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol") + """
+HEAVY_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
 SELECT u.tick, u.protocol, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE 10 * u.bytes > s.total
 """
 
-HEAVY_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip") + """
+HEAVY_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
 SELECT u.tick, u.src_ip, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE 10 * u.bytes > s.total
 """
 
-TOP_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol") + """
+TOP_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
 SELECT tick, protocol, records, rank::INTEGER AS rank FROM (
   SELECT tick, protocol, records,
          row_number() OVER (PARTITION BY tick ORDER BY records DESC, protocol ASC) AS rank
   FROM usage) WHERE rank <= 10
 """
 
-TOP_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip") + """
+TOP_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
 SELECT tick, src_ip, records, rank::INTEGER AS rank FROM (
   SELECT tick, src_ip, records,
          row_number() OVER (PARTITION BY tick ORDER BY records DESC, src_ip ASC) AS rank
   FROM usage) WHERE rank <= 10
 """
 
-TOP_IPS_BY_BYTES_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip") + """
+TOP_IPS_BY_BYTES_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
 SELECT tick, src_ip, bytes, rank::INTEGER AS rank FROM (
   SELECT tick, src_ip, bytes,
          row_number() OVER (PARTITION BY tick ORDER BY bytes DESC, src_ip ASC) AS rank
   FROM usage) WHERE rank <= 5
 """
 
-OUTLIER_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol") + """
+OUTLIER_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
 SELECT u.tick, u.protocol, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE u.bytes > s.mean + 1 * s.sd
 """
 
-OUTLIER_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip") + """
+OUTLIER_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
 SELECT u.tick, u.src_ip, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE u.bytes > s.mean + 1 * s.sd
 """
 
-PEER_OUTLIER_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol") + """
+PEER_OUTLIER_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
 , peers AS (SELECT tick, avg(bytes) AS m, stddev_samp(bytes) AS sd FROM usage GROUP BY tick)
 SELECT u.tick, u.protocol, u.bytes FROM usage u JOIN peers p USING (tick)
 WHERE u.bytes > p.m + 1 * p.sd
 """
 
-PEER_OUTLIER_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip") + """
+PEER_OUTLIER_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
 , peers AS (SELECT tick, avg(bytes) AS m, stddev_samp(bytes) AS sd FROM usage GROUP BY tick)
 SELECT u.tick, u.src_ip, u.bytes FROM usage u JOIN peers p USING (tick)
 WHERE u.bytes > p.m + 1 * p.sd

@@ -59,3 +59,39 @@ class SnapshotStore:
         merged = kept.select(*COLUMNS, "part").unionByName(fresh).checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part").parquet(self.path))
+
+
+class BatchReportLog:
+    """Report rows written by a streaming query, one partition per micro-batch.
+
+    A micro-batch overwrites only its own ``batch_id`` partition, so a batch
+    replayed after a failure replaces its rows instead of adding copies, and
+    no batch reads what another wrote. A streaming query emits each closed
+    tick once, so the union of all partitions is the report history.
+    ``DRAIN_BATCH`` holds the frames closed at the end of a bounded feed.
+    """
+
+    DRAIN_BATCH = -1
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path))
+
+    def read(self, with_batch: bool = False) -> DataFrame:
+        try:
+            df = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        return df if with_batch else df.drop("batch_id")
+
+    def last_tick(self, time_col: str = "snapshot_time"):
+        """Newest tick written by the stream itself (drain rows excluded), or None."""
+        df = self.read(with_batch=True)
+        if df is None:
+            return None
+        return df.where(F.col("batch_id") != self.DRAIN_BATCH).agg(F.max(time_col)).first()[0]
