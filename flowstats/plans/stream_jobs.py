@@ -9,16 +9,20 @@ queries run with a processing-time trigger and never need the close step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowstats.frames import Frame
 from flowstats.operators import catalog
 from flowstats.plans.frame_reports import _COUNTED_FRAMES_SQL
-from flowstats.plans.log_jobs import _WIRE
+from flowstats.operators.bloom import bloom_build as build_filter
+from flowstats.plans.log_jobs import _LABELLED, _WIRE
 from flowstats.session import ensure_utc, new_run_dir
 from flowstats.sources.tables import read_stream_table, read_table
-from flowstats.streaming.monitor import Monitor, run_bounded
+from flowstats.streaming.dedup import drop_recent_repeats
+from flowstats.streaming.ingest import PACKET_COLUMNS as INGEST_COLUMNS
+from flowstats.streaming.ingest import PacketIngest, WatchlistAlerts
+from flowstats.streaming.monitor import FrameStream, Monitor, run_bounded
 
 MONITOR_FRAME = Frame(span_s=15, slide_s=2)
 TOP_K_SPECS = ((2, "10"), (5, "10"))
@@ -156,3 +160,132 @@ def monitor_split_launchers_stream(spark: SparkSession, data_dir: str) -> DataFr
     for o in outputs[1:]:
         out = out.unionByName(o)
     return out
+
+
+STREAM_TUMBLING_USAGE_SQL = """
+WITH c AS """ + _COUNTED_LINES_SQL + """
+SELECT make_timestamp(epoch_us(ts) // 1000000 * 1000000) AS window_start, src_ip,
+       count(*) AS records, sum(data_size)::BIGINT AS bytes
+FROM c GROUP BY 1, 2
+"""
+
+LABELLED_IP_BYTES_STREAM_SQL = """
+WITH c AS (""" + _LABELLED + """
+SELECT ts, src_ip, data_size FROM r
+WHERE reason IS NULL AND epoch_us(arrived) - epoch_us(ts) <= 600000000
+  AND epoch_us(ts) - epoch_us(arrived) <= 60000000
+), w AS (
+  SELECT make_timestamp(epoch_us(ts) // 1000000 * 1000000) AS window_start, src_ip,
+         sum(data_size)::BIGINT AS bytes
+  FROM c GROUP BY 1, 2
+)
+SELECT window_start, src_ip, bytes, rank::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY bytes DESC, src_ip) AS rank FROM w)
+WHERE rank <= 5
+"""
+
+STREAM_INGEST_PACKETS_SQL = _WIRE + """
+SELECT line_id, arrived, sender, ts, protocol, port, src_ip, dst_ip, data_size FROM r WHERE reason IS NULL
+"""
+
+DEDUP_WIRE_LINES_SQL = """
+SELECT line_id, arrived, sender, line FROM (
+  SELECT *, epoch_us(arrived) - lag(epoch_us(arrived)) OVER (PARTITION BY line ORDER BY arrived, line_id) AS gap
+  FROM wire_lines)
+WHERE gap IS NULL OR gap > 600000000
+"""
+
+
+def _usage_rows(usage_rows: DataFrame, dim: str) -> DataFrame:
+    return usage_rows.where(F.col("dim") == dim).select("tick", F.col("key").alias(dim), "records", "bytes")
+
+
+def stream_sliding_usage(spark: SparkSession, data_dir: str, frame: Frame = MONITOR_FRAME) -> DataFrame:
+    """Records and bytes per protocol over the last 15 s, emitted once per closed frame."""
+    run_dir = new_run_dir(spark, "sliding-usage")
+    job = FrameStream(frame, f"{run_dir}/usage", f"{run_dir}/checkpoint",
+                      lambda u: _usage_rows(u, "protocol"), dims=("protocol",), time_col="tick")
+    stream, batch = _feed(spark, data_dir)
+    return run_bounded(job, spark, stream, batch).select("tick", "protocol", "records", "bytes")
+
+
+def stream_late_records(spark: SparkSession, data_dir: str, lateness_s: int = 30,
+                        frame: Frame = MONITOR_FRAME) -> DataFrame:
+    """Sliding usage per protocol in which a late line counts only in frames still open.
+
+    The watermark trails the newest event time by ``lateness_s``; a frame
+    closes when the watermark passes its tick and is published once. A line
+    arriving after some of its frames closed counts only in the later,
+    open ones; published frames are never revised.
+    """
+    run_dir = new_run_dir(spark, "late-records")
+    job = FrameStream(frame, f"{run_dir}/usage", f"{run_dir}/checkpoint",
+                      lambda u: _usage_rows(u, "protocol"), dims=("protocol",), time_col="tick",
+                      lateness_s=lateness_s)
+    stream, batch = _feed(spark, data_dir)
+    query = job.start(stream, trigger={"availableNow": True})
+    query.awaitTermination()
+    job.drain(spark, batch)
+    return job.results(spark).select("tick", "protocol", "records", "bytes")
+
+
+def _window_rows(usage_rows: DataFrame, dim: str, span_s: int = 1) -> DataFrame:
+    start = F.timestamp_micros(F.unix_micros("tick") - F.lit(span_s * 1_000_000))
+    return usage_rows.where(F.col("dim") == dim).select(
+        start.alias("window_start"), F.col("key").alias(dim), "records", "bytes")
+
+
+def stream_tumbling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bytes per source address in each one-second window."""
+    run_dir = new_run_dir(spark, "tumbling-usage")
+    job = FrameStream(Frame(1, 1), f"{run_dir}/usage", f"{run_dir}/checkpoint",
+                      lambda u: _window_rows(u, "src_ip"), dims=("src_ip",), time_col="window_start")
+    stream, batch = _feed(spark, data_dir)
+    return run_bounded(job, spark, stream, batch).select("window_start", "src_ip", "records", "bytes")
+
+
+def _top_bytes(usage_rows: DataFrame) -> DataFrame:
+    windows = _window_rows(usage_rows, "src_ip")
+    order = Window.partitionBy("window_start").orderBy(F.col("bytes").desc(), F.col("src_ip").asc())
+    return (windows.select("window_start", "src_ip", "bytes", F.row_number().over(order).alias("rank"))
+            .where(F.col("rank") <= 5))
+
+
+def labelled_ip_bytes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the labelled feed: bytes per address per second and the top five addresses."""
+    run_dir = new_run_dir(spark, "labelled-ip-bytes")
+    job = FrameStream(Frame(1, 1), f"{run_dir}/top", f"{run_dir}/checkpoint", _top_bytes,
+                      dims=("src_ip",), time_col="window_start", layout="labelled")
+    stream, batch = _feed(spark, data_dir, "labelled_lines")
+    return run_bounded(job, spark, stream, batch).select("window_start", "src_ip", "bytes", "rank")
+
+
+def stream_ingest_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wire feed appended to a typed packet table, bad lines quarantined."""
+    run_dir = new_run_dir(spark, "ingest")
+    job = PacketIngest(f"{run_dir}/packets", f"{run_dir}/quarantine", f"{run_dir}/checkpoint")
+    stream, _ = _feed(spark, data_dir)
+    job.start(stream, trigger={"availableNow": True}).awaitTermination()
+    return job.packets(spark).select(*INGEST_COLUMNS)
+
+
+def dedup_wire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without lines whose exact text arrived within the previous 10 minutes."""
+    run_dir = new_run_dir(spark, "dedup")
+    stream, _ = _feed(spark, data_dir)
+    query = (drop_recent_repeats(stream).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{run_dir}/checkpoint")
+             .trigger(availableNow=True).start(f"{run_dir}/kept"))
+    query.awaitTermination()
+    return spark.read.parquet(f"{run_dir}/kept")
+
+
+def watchlist_screen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for feed lines whose source may be watched, screened by the stored filter."""
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "watch-alerts")
+    build_filter(read_table(spark, data_dir, "watchlist"), "address", 0.01).save(f"{run_dir}/filter")
+    job = WatchlistAlerts(spark, f"{run_dir}/filter", f"{run_dir}/alerts", f"{run_dir}/checkpoint")
+    stream, _ = _feed(spark, data_dir)
+    job.start(stream, trigger={"availableNow": True}).awaitTermination()
+    return job.alerts(spark).select("line_id", "arrived", "sender", "src_ip")

@@ -24,7 +24,7 @@ from flowstats.frames import Frame, tick_of_window
 from flowstats.operators import catalog
 from flowstats.operators.usage import SUMSQ_TYPE
 from flowstats.sources.snapshot_store import BatchReportLog
-from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, counted_lines
+from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, TOO_LATE_S, counted_lines
 
 DIMS = ("protocol", "src_ip")
 
@@ -55,25 +55,38 @@ def reports_from_usage(usage_rows: DataFrame, specs, frame: Frame) -> DataFrame:
     return catalog.snapshot_rows(by_key, specs, int(frame.span_s))
 
 
-class Monitor:
-    """Runs a set of numbered reports continuously into a snapshot store."""
+class FrameStream:
+    """A windowed usage stream whose closed frames are turned into output rows.
 
-    def __init__(self, specs, frame: Frame, store_path: str, checkpoint: str,
-                 lateness_s: int = SAFE_LATENESS_S, layout: str = "wire"):
-        self.specs = list(specs)
+    ``emit(usage_rows)`` maps the keyed usage of closed frames
+    (``tick, dim, key, records, bytes, sumsq``) to the rows to store; its
+    result must carry ``time_col`` so that a bounded run knows which frames
+    the stream already wrote.
+    """
+
+    def __init__(self, frame: Frame, out_path: str, checkpoint: str, emit, dims=DIMS,
+                 time_col: str = "snapshot_time", lateness_s: int = SAFE_LATENESS_S,
+                 layout: str = "wire", too_late_s: int | None = None, future_s: int | None = None):
         self.frame = frame
-        self.store_path = store_path
+        self.store_path = out_path
         self.checkpoint = checkpoint
+        self.emit = emit
+        self.dims = tuple(dims)
+        self.time_col = time_col
         self.lateness_s = lateness_s
         self.layout = layout
+        self.too_late_s = TOO_LATE_S if too_late_s is None else too_late_s
+        self.future_s = FUTURE_S if future_s is None else future_s
+
+    def _counted(self, lines: DataFrame) -> DataFrame:
+        return counted_lines(lines, self.layout, too_late_s=self.too_late_s, future_s=self.future_s)
 
     def usage_stream(self, lines: DataFrame) -> DataFrame:
-        counted = counted_lines(lines, self.layout).withWatermark("ts", f"{self.lateness_s} seconds")
-        return keyed_usage(counted, self.frame)
+        counted = self._counted(lines).withWatermark("ts", f"{self.lateness_s} seconds")
+        return keyed_usage(counted, self.frame, self.dims)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = reports_from_usage(batch, self.specs, self.frame)
-        BatchReportLog(batch.sparkSession, self.store_path).write(rows, batch_id)
+        BatchReportLog(batch.sparkSession, self.store_path).write(self.emit(batch), batch_id)
 
     def start(self, lines: DataFrame, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` as for ``DataStreamWriter.trigger`` (default: every slide)."""
@@ -88,31 +101,48 @@ class Monitor:
     def drain(self, spark: SparkSession, lines: DataFrame) -> None:
         """Close, from the bounded ``lines`` in batch, every frame the stream left open.
 
-        Frames after the newest tick the stream wrote are computed from the
+        Frames after the newest one the stream wrote are computed from the
         lines that can fall in them and written as the drain partition,
-        replacing any earlier drain.
+        replacing any earlier drain. Frames the stream closed empty are
+        recomputed empty.
         """
         log = BatchReportLog(spark, self.store_path)
-        last = log.last_tick()
-        counted = counted_lines(lines, self.layout)
+        last = log.last_tick(self.time_col)
+        counted = self._counted(lines)
         if last is not None:
-            lower = F.timestamp_micros(F.unix_micros(F.lit(last).cast("timestamp")) - F.lit(self.frame.span_us))
-            # Counted lines arrive at most FUTURE_S before their time: prune the scan on arrival.
-            early = F.timestamp_micros(F.unix_micros(lower) - F.lit(FUTURE_S * 1_000_000))
+            last_tick = self._tick_of_output(F.lit(last).cast("timestamp"))
+            lower = F.timestamp_micros(F.unix_micros(last_tick) - F.lit(self.frame.span_us))
+            # A counted line arrives at most future_s before its time: prune the scan on arrival.
+            early = F.timestamp_micros(F.unix_micros(lower) - F.lit(self.future_s * 1_000_000))
             counted = counted.where((F.col("arrived") >= early) & (F.col("ts") >= lower))
-        usage_rows = keyed_usage(counted, self.frame)
+        usage_rows = keyed_usage(counted, self.frame, self.dims)
         if last is not None:
-            usage_rows = usage_rows.where(F.col("tick") > F.lit(last).cast("timestamp"))
-        log.write(reports_from_usage(usage_rows, self.specs, self.frame), BatchReportLog.DRAIN_BATCH)
+            usage_rows = usage_rows.where(F.col("tick") > last_tick)
+        log.write(self.emit(usage_rows), BatchReportLog.DRAIN_BATCH)
+
+    def _tick_of_output(self, value):
+        """The tick of an output time value (outputs keyed by window start shift by one span)."""
+        if self.time_col == "window_start":
+            return F.timestamp_micros(F.unix_micros(value) + F.lit(self.frame.span_us))
+        return value
 
     def results(self, spark: SparkSession) -> DataFrame:
         rows = BatchReportLog(spark, self.store_path).read()
         if rows is None:
-            raise RuntimeError(f"no reports written to {self.store_path} yet")
+            raise RuntimeError(f"nothing written to {self.store_path} yet")
         return rows
 
 
-def run_bounded(monitor: Monitor, spark: SparkSession, stream: DataFrame, batch_lines: DataFrame,
+class Monitor(FrameStream):
+    """Runs a set of numbered reports continuously into a report log."""
+
+    def __init__(self, specs, frame: Frame, store_path: str, checkpoint: str, **kwargs):
+        self.specs = list(specs)
+        super().__init__(frame, store_path, checkpoint,
+                         lambda usage_rows: reports_from_usage(usage_rows, self.specs, frame), **kwargs)
+
+
+def run_bounded(monitor: FrameStream, spark: SparkSession, stream: DataFrame, batch_lines: DataFrame,
                 name: str | None = None) -> DataFrame:
     """Run ``monitor`` over everything readable now, close the open frames, return the store."""
     query = monitor.start(stream, trigger={"availableNow": True}, name=name)
