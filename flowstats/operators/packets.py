@@ -20,10 +20,11 @@ def counted_packets(packets: DataFrame, required: Sequence[str],
                     id_col: str | None = "packet_id") -> DataFrame:
     """Rows a report counts: required columns non-NULL, redeliveries once.
 
-    A redelivered packet repeats its row exactly, so de-duplicating on the id
-    alone is enough. Only ``columns`` (default: the required ones) travel
-    through the de-duplication shuffle; it is keyed on the packet id, which
-    spreads evenly however skewed the report keys are.
+    A redelivered packet repeats its row exactly, so a ``distinct`` over the
+    id and the projected columns removes copies: it is a hash aggregation
+    (no sort), combines copies on the map side, and its shuffle is keyed on
+    the packet id, which spreads evenly however skewed the report keys are.
+    Only ``columns`` (default: the required ones) travel through it.
     """
     keep = list(dict.fromkeys([*(columns or required)]))
     cond = F.lit(True)
@@ -31,7 +32,7 @@ def counted_packets(packets: DataFrame, required: Sequence[str],
         cond = cond & F.col(name).isNotNull()
     if id_col is None:
         return packets.where(cond).select(*keep)
-    return packets.where(cond).select(id_col, *keep).dropDuplicates([id_col]).drop(id_col)
+    return packets.where(cond).select(id_col, *keep).distinct().drop(id_col)
 
 
 def invalid_packets(packets: DataFrame) -> DataFrame:
@@ -46,9 +47,7 @@ def invalid_packets(packets: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for name in REQUIRED_FOR_REPORTS:
         bad = bad | F.col(name).isNull()
-    return (packets.where(bad)
-            .select("packet_id", reason.alias("reason"))
-            .dropDuplicates(["packet_id"]))
+    return packets.where(bad).select("packet_id", reason.alias("reason")).distinct()
 
 
 def frame_packets(packets: DataFrame, tick, frame: Frame) -> DataFrame:

@@ -59,7 +59,7 @@ def snapshot_import(fields: DataFrame) -> DataFrame:
     rows = rows.where(F.col("snapshot_time").isNotNull() & F.col("query_id").isNotNull()
                       & F.col("param").isNotNull() & F.col("span_s").isNotNull()
                       & F.col("value").isNotNull())
-    return rows.dropDuplicates(["hash_name", "key"])
+    return rows.distinct()
 
 
 def plain_decimal(value: Column) -> Column:

@@ -1,11 +1,14 @@
 """Per-frame usage: records, bytes and size dispersion per key and tick.
 
 ``usage`` is the only stateful step of every report; the reports in
-``flowstats.operators.reports`` read it. Moments are kept as exact integer
-sums (records, bytes, sum of squared sizes), so merging keys into frame
-statistics is a plain sum with no loss of precision, and the squared
-deviation ``m2`` is derived without cancellation:
-``m2 = (records * sumsq - bytes^2) / records``.
+``flowstats.operators.reports`` read it. Moments are kept as sums (records,
+bytes, sum of squared sizes), so merging keys into frame statistics is a
+plain sum. Records and bytes are exact integers; the sum of squares is a
+double, exact while it stays below 2^53 (a 15 s frame of two million
+maximal 64 KiB packets) and within 1e-16 relative beyond. The squared
+deviation ``m2 = (records * sumsq - bytes^2) / records`` is evaluated in
+exact decimal arithmetic whenever the operands fit, so it does not suffer
+the cancellation of a floating-point difference.
 """
 
 from __future__ import annotations
@@ -16,13 +19,21 @@ from pyspark.sql import functions as F
 from flowstats.frames import Frame, tick_of_window
 from flowstats.operators.packets import counted_packets
 
-# Exact accumulator for squared sizes: sizes are < 2^32, so squares fit in
-# 20 digits and a sum of 10^18 of them in 38.
-SUMSQ_TYPE = "decimal(38,0)"
+SUMSQ_TYPE = "double"
 
 
 def _sq(size: Column) -> Column:
-    return (size * size).cast(SUMSQ_TYPE)
+    """Square of a size, in double so that no size can overflow a 64-bit integer."""
+    d = size.cast("double")
+    return d * d
+
+
+def _deviation_sum(n: Column, total: Column, sumsq: Column) -> Column:
+    """``n * sumsq - total^2``: exact decimal when it fits, else double."""
+    nd, bd = n.cast("decimal(20,0)"), total.cast("decimal(20,0)")
+    exact = (nd * sumsq.try_cast("decimal(38,0)") - bd * bd).cast("double")
+    approx = n.cast("double") * sumsq - total.cast("double") * total.cast("double")
+    return F.coalesce(exact, approx)
 
 
 def frame_usage(rows: DataFrame, key: str | None, frame: Frame,
@@ -61,10 +72,8 @@ def usage(packets: DataFrame, key: str | None, frame: Frame,
 
 def with_m2(usage_df: DataFrame) -> DataFrame:
     """Add ``m2``, the sum of squared deviations of sizes from the key's mean."""
-    n = F.col("records").cast("decimal(20,0)")
-    b = F.col("bytes").cast("decimal(20,0)")
-    numer = (n * F.col("sumsq") - b * b).cast("double")
-    return usage_df.withColumn("m2", numer / F.col("records").cast("double"))
+    numer = _deviation_sum(F.col("records"), F.col("bytes"), F.col("sumsq"))
+    return usage_df.withColumn("m2", F.greatest(numer, F.lit(0.0)) / F.col("records").cast("double"))
 
 
 def frame_totals(usage_df: DataFrame) -> DataFrame:
@@ -81,10 +90,8 @@ def stats_columns(n: str = "n", total: str = "total", sumsq: str = "total_sumsq"
 
     The deviation is NULL for a frame of one record (divisor ``n - 1``).
     """
-    nd = F.col(n).cast("decimal(20,0)")
-    bd = F.col(total).cast("decimal(20,0)")
-    m2 = (nd * F.col(sumsq) - bd * bd).cast("double")
-    var = F.try_divide(m2, (F.col(n) * (F.col(n) - 1)).cast("double"))
+    m2 = _deviation_sum(F.col(n), F.col(total), F.col(sumsq))
+    var = F.try_divide(m2, F.col(n).cast("double") * (F.col(n) - 1).cast("double"))
     return [
         (F.col(total).cast("double") / F.col(n).cast("double")).alias("mean"),
         F.when(F.col(n) > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),

@@ -24,7 +24,7 @@ def address_lists(watchlist: DataFrame, only: Sequence[str] | None = None) -> Da
 
 def distinct_packets(packets: DataFrame) -> DataFrame:
     """One row per packet id with a source address (redeliveries are exact copies)."""
-    return packets.where(F.col("src_ip").isNotNull()).dropDuplicates(["packet_id"])
+    return packets.where(F.col("src_ip").isNotNull()).distinct()
 
 
 def screen(packets: DataFrame, bloom: BloomFilter, keep: bool) -> DataFrame:

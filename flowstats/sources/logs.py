@@ -155,9 +155,7 @@ def wire_log_check(packets: DataFrame) -> DataFrame:
         reason = F.when(F.col(name).rlike(UNSAFE_TEXT), F.lit(f"unsafe_{name}")).otherwise(reason)
     for name in reversed(PACKET_FIELDS):
         reason = F.when(F.col(name).isNull(), F.lit(f"null_{name}")).otherwise(reason)
-    return (packets.select("packet_id", *PACKET_FIELDS)
-            .dropDuplicates(["packet_id"])
-            .withColumn("reason", reason))
+    return packets.select("packet_id", *PACKET_FIELDS).distinct().withColumn("reason", reason)
 
 
 def wire_log_lines(packets: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def keyed_usage(counted: DataFrame, frame: Frame, dims: Iterable[str] = DIMS) ->
     # Grouping on the window struct itself lets the watermark close frames.
     agg = rows.groupBy("window", F.col("dk.dim").alias("dim"), F.col("dk.key").alias("key")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(size).alias("bytes"),
-        F.sum((size * size).cast(SUMSQ_TYPE)).alias("sumsq"))
+        F.sum(size.cast(SUMSQ_TYPE) * size.cast(SUMSQ_TYPE)).alias("sumsq"))
     return agg.select(tick_of_window("window").alias("tick"), "dim", "key", "records", "bytes", "sumsq")
 
 
@@ -86,7 +86,12 @@ class FrameStream:
         return keyed_usage(counted, self.frame, self.dims)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        BatchReportLog(batch.sparkSession, self.store_path).write(self.emit(batch), batch_id)
+        # Several reports read the closed frames: materialise them once.
+        batch.persist()
+        try:
+            BatchReportLog(batch.sparkSession, self.store_path).write(self.emit(batch), batch_id)
+        finally:
+            batch.unpersist()
 
     def start(self, lines: DataFrame, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` as for ``DataStreamWriter.trigger`` (default: every slide)."""
