@@ -10,7 +10,8 @@ from flowstats.sources.snapshot_store import SnapshotStore
 from tests.compare import assert_same_rows, duck_rows
 
 QUERIES = ["snapshot_import", "parse_lookup_requests", "snapshot_at", "snapshot_as_of", "snapshot_lookup",
-           "snapshot_export", "snapshot_series", "dashboard_series", "on_demand_report"]
+           "snapshot_export", "snapshot_series", "dashboard_series", "on_demand_report",
+           "snapshot_payload_import"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
