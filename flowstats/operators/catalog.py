@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowstats.operators import reports
-from flowstats.operators.reports import as_decimal
+from flowstats.operators.reports import PARAM_DECIMAL, as_decimal
+from flowstats.operators.usage import stats_columns
 
 KEY_OF = {1: "protocol", 2: "protocol", 3: "protocol", 4: "src_ip", 5: "src_ip",
           6: "src_ip", 7: "src_ip", 8: "protocol", 9: "src_ip"}
@@ -62,23 +63,82 @@ def report(usage_df: DataFrame, query_id: int, param) -> DataFrame:
     return out.withColumnRenamed(key, "key")
 
 
+def _threshold_rows(usage_df: DataFrame, key: str, specs) -> DataFrame:
+    """Heavy, outlier and peer-outlier reports of one key in a single pass.
+
+    One per-tick aggregate carries both the record-level moments and the
+    peer statistics over keys; one join attaches it; each row then yields an
+    entry for every report it satisfies.
+    """
+    stats = usage_df.groupBy("tick").agg(
+        F.sum("records").alias("n"), F.sum("bytes").alias("total"), F.sum("sumsq").alias("total_sumsq"),
+        F.avg(F.col("bytes").cast("double")).alias("peer_mean"),
+        F.stddev_samp(F.col("bytes").cast("double")).alias("peer_sd"))
+    stats = stats.select("tick", "total", *stats_columns(), "peer_mean", "peer_sd")
+    rows = usage_df.join(stats, "tick")
+    bytes_d = F.col("bytes").cast("double")
+    entries = []
+    for query_id, param in specs:
+        p = as_decimal(param)
+        kind = KIND_OF[query_id]
+        if kind == "heavy":
+            cond = (F.col("bytes").cast("decimal(20,0)")
+                    > F.col("total").cast("decimal(20,0)") * F.lit(p).cast(PARAM_DECIMAL))
+        elif kind == "outlier":
+            cond = bytes_d > F.col("mean") + F.lit(float(p)) * F.col("stddev")
+        else:
+            cond = bytes_d > F.col("peer_mean") + F.lit(float(p)) * F.col("peer_sd")
+        entries.append(F.when(cond, F.struct(F.lit(query_id).alias("query_id"),
+                                             F.lit(p).cast(PARAM_DECIMAL).alias("param"),
+                                             F.col("bytes").alias("value"),
+                                             F.lit(None).cast("int").alias("rank"))))
+    hits = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return rows.select("tick", F.col(key).alias("key"), F.explode(hits).alias("r"))
+
+
+def _ranked_rows(usage_df: DataFrame, key: str, by: str, specs) -> DataFrame:
+    """Top-k reports of one key and order sharing one ranking.
+
+    The rank is filtered at the largest k, so Spark's group limit still keeps
+    only that many rows per tick before the shuffle.
+    """
+    ks = {q: as_decimal(p) for q, p in specs}
+    ks = {q: int(p) for q, p in ks.items() if p == p.to_integral_value() and p >= 1}
+    if not ks:
+        return None
+    ranked = reports.top_k(usage_df, key, max(ks.values()), by=by)
+    entries = [F.when(F.col("rank") <= F.lit(k), F.struct(
+        F.lit(q).alias("query_id"), F.lit(ks[q]).cast(PARAM_DECIMAL).alias("param"),
+        F.col(by).alias("value"), F.col("rank").alias("rank"))) for q, k in ks.items()]
+    hits = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return ranked.select("tick", F.col(key).alias("key"), F.explode(hits).alias("r"))
+
+
 def snapshot_rows(usage_by_key: Mapping[str, DataFrame], specs: Iterable[tuple[int, object]],
                   span_s: int) -> DataFrame:
     """Union of reports as snapshot rows ``(snapshot_time, query_id, param, span_s, key, value, rank)``.
 
     ``usage_by_key`` maps ``protocol``/``src_ip`` to its usage table, which
-    the caller computes once and shares between the reports of that key.
+    the caller computes once. Reports of one key share their work: all
+    threshold reports one statistics join, all top-k reports of one order
+    one ranking.
     """
+    specs = list(specs)
     parts = []
-    for query_id, param in specs:
-        rows = report(usage_by_key[KEY_OF[query_id]], query_id, param)
-        parts.append(rows.select(
-            F.col("tick").alias("snapshot_time"),
-            F.lit(query_id).cast("int").alias("query_id"),
-            F.lit(as_decimal(param)).cast("decimal(18,6)").alias("param"),
-            F.lit(span_s).cast("bigint").alias("span_s"),
-            "key", F.col("value").cast("bigint").alias("value"), "rank"))
+    for key in dict.fromkeys(KEY_OF[q] for q, _ in specs):
+        mine = [(q, p) for q, p in specs if KEY_OF[q] == key]
+        thresholds = [(q, p) for q, p in mine if KIND_OF[q] in ("heavy", "outlier", "peer")]
+        if thresholds:
+            parts.append(_threshold_rows(usage_by_key[key], key, thresholds))
+        for kind, by in (("top", "records"), ("top_bytes", "bytes")):
+            ranked = [(q, p) for q, p in mine if KIND_OF[q] == kind]
+            rows = _ranked_rows(usage_by_key[key], key, by, ranked) if ranked else None
+            if rows is not None:
+                parts.append(rows)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select(
+        F.col("tick").alias("snapshot_time"), F.col("r.query_id").alias("query_id"),
+        F.col("r.param").alias("param"), F.lit(span_s).cast("bigint").alias("span_s"),
+        "key", F.col("r.value").cast("bigint").alias("value"), F.col("r.rank").alias("rank"))

@@ -123,7 +123,11 @@ class FrameStream:
         usage_rows = keyed_usage(counted, self.frame, self.dims)
         if last is not None:
             usage_rows = usage_rows.where(F.col("tick") > last_tick)
-        log.write(self.emit(usage_rows), BatchReportLog.DRAIN_BATCH)
+        usage_rows = usage_rows.persist()
+        try:
+            log.write(self.emit(usage_rows), BatchReportLog.DRAIN_BATCH)
+        finally:
+            usage_rows.unpersist()
 
     def _tick_of_output(self, value):
         """The tick of an output time value (outputs keyed by window start shift by one span)."""
