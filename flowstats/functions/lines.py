@@ -46,21 +46,11 @@ def strip_label(value: Column) -> Column:
 def parse_utc_timestamp(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` as UTC; NULL when malformed or not a real time.
 
-    The shape is checked by pattern, then the parts are built into a
-    timestamp in UTC explicitly, so the result does not depend on the
-    session time zone; impossible dates such as Feb 30 give NULL.
+    The shape is checked by pattern; the text is then cast with an explicit
+    ``Z`` (UTC) designator, so the result does not depend on the session
+    time zone, and impossible dates such as Feb 30 give NULL.
     """
-    ok = text.rlike(TS_PATTERN)
-    ts = F.try_make_timestamp(
-        F.substring(text, 1, 4).cast("int"),
-        F.substring(text, 6, 2).cast("int"),
-        F.substring(text, 9, 2).cast("int"),
-        F.substring(text, 12, 2).cast("int"),
-        F.substring(text, 15, 2).cast("int"),
-        F.substring(text, 18, 9).cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(ok, ts)
+    return F.when(text.rlike(TS_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_unsigned(text: Column, type_name: str) -> Column:
