@@ -24,13 +24,15 @@ def as_decimal(value) -> Decimal:
     return value if isinstance(value, Decimal) else Decimal(str(value))
 
 
-def heavy_hitters(usage_df: DataFrame, key: str, h) -> DataFrame:
+def heavy_hitters(usage_df: DataFrame, key: str, h, totals: DataFrame | None = None) -> DataFrame:
     """Keys whose bytes exceed fraction ``h`` of the frame's bytes, compared exactly.
 
     A share equal to ``h`` is left out. ``h = 0`` keeps every key with bytes.
+    ``totals`` (``tick, total, ...``) may be passed when already computed
+    from the packets; otherwise it is merged from the usage table.
     """
     h_lit = F.lit(as_decimal(h)).cast(PARAM_DECIMAL)
-    totals = frame_totals(usage_df).select("tick", "total")
+    totals = (totals if totals is not None else frame_totals(usage_df)).select("tick", "total")
     joined = usage_df.join(totals, "tick")
     heavy = F.col("bytes").cast("decimal(20,0)") > F.col("total").cast("decimal(20,0)") * h_lit
     return joined.where(heavy).select("tick", key, "bytes")
@@ -51,14 +53,14 @@ def top_k(usage_df: DataFrame, key: str, k: int, by: str = "records") -> DataFra
     return ranked.where(F.col("rank") <= F.lit(int(k)))
 
 
-def outliers(usage_df: DataFrame, key: str, x) -> DataFrame:
+def outliers(usage_df: DataFrame, key: str, x, totals: DataFrame | None = None) -> DataFrame:
     """Keys whose frame bytes exceed mean + x * stddev of single record sizes.
 
-    The mean and sample deviation are over the frame's records, merged
-    exactly from the usage moments. One-record frames have no deviation and
-    give no rows.
+    The mean and sample deviation are over the frame's records, from the
+    moments in ``totals`` (``tick, n, total, total_sumsq``) or merged from
+    the usage table. One-record frames have no deviation and give no rows.
     """
-    stats = frame_totals(usage_df).select("tick", *stats_columns())
+    stats = (totals if totals is not None else frame_totals(usage_df)).select("tick", *stats_columns())
     threshold = F.col("mean") + F.lit(float(as_decimal(x))) * F.col("stddev")
     return (usage_df.join(stats, "tick")
             .where(F.col("bytes").cast("double") > threshold)

@@ -70,6 +70,20 @@ def usage(packets: DataFrame, key: str | None, frame: Frame,
     return frame_usage(rows, key, frame)
 
 
+def usage_and_totals(packets: DataFrame, key: str, frame: Frame,
+                     id_col: str | None = "packet_id") -> tuple[DataFrame, DataFrame]:
+    """Usage per tick and ``key`` plus the per-tick totals of the same packets.
+
+    Both come from one set of counted packets, so the de-duplication shuffle
+    is shared and the totals are a small aggregate by tick instead of a
+    second pass over the keyed usage. Totals: ``(tick, n, total, total_sumsq)``.
+    """
+    rows = counted_packets(packets, ["ts", "data_size", key], id_col=id_col)
+    totals = frame_usage(rows, None, frame).select(
+        "tick", F.col("records").alias("n"), F.col("bytes").alias("total"), F.col("sumsq").alias("total_sumsq"))
+    return frame_usage(rows, key, frame), totals
+
+
 def with_m2(usage_df: DataFrame) -> DataFrame:
     """Add ``m2``, the sum of squared deviations of sizes from the key's mean."""
     numer = _deviation_sum(F.col("records"), F.col("bytes"), F.col("sumsq"))
