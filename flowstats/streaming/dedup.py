@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,23 +26,36 @@ STATE_SCHEMA = "last_arrival_us long"
 
 
 def _keep_recent_first(window_us: int):
+    window_ms = window_us // 1000
+
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(["arrived", "line_id"], kind="stable")
-        arrived = pdf["arrived"].astype("datetime64[us]").astype("int64")
-        previous = arrived.shift(1)
-        if state.exists:
-            previous.iloc[0] = state.get[0]
-        keep = previous.isna() | ((arrived - previous) > window_us)
-        last = int(arrived.iloc[-1])
+        arrived = pdf["arrived"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        prior = state.get[0] if state.exists else None
+        if len(pdf) == 1:
+            keep = prior is None or arrived[0] - prior > window_us
+            last = int(arrived[0])
+            out = pdf if keep else pdf.iloc[0:0]
+        else:
+            order = np.lexsort((pdf["line_id"].to_numpy(), arrived))
+            arrived = arrived[order]
+            previous = np.empty_like(arrived)
+            previous[1:] = arrived[:-1]
+            gaps = arrived - previous
+            first_kept = prior is None or arrived[0] - prior > window_us
+            keep = gaps > window_us
+            keep[0] = first_kept
+            last = int(arrived[-1])
+            out = pdf.iloc[order[keep]]
         state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
-        yield pdf.loc[keep.to_numpy(), ["line_id", "arrived", "sender", "line"]]
+        state.setTimeoutTimestamp(last // 1000 + window_ms + 1)
+        yield out[["line_id", "arrived", "sender", "line"]]
     return step
 
 
