@@ -29,3 +29,14 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table_path(data_dir, name).rstrip("/") + "*")
+
+
+def register_view(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Expose ``df`` (optionally only ``columns``) to SQL as temporary view ``name``.
+
+    Queries then pass parameters as typed literals, e.g.
+    ``spark.sql("SELECT ... WHERE bytes > :h * total", args={"h": 0.1})``.
+    """
+    view = df.select(*columns) if columns else df
+    view.createOrReplaceTempView(name)
+    return view

@@ -66,8 +66,10 @@ class FrameStream:
 
     def __init__(self, frame: Frame, out_path: str, checkpoint: str, emit, dims=DIMS,
                  time_col: str = "snapshot_time", lateness_s: int = SAFE_LATENESS_S,
-                 layout: str = "wire", too_late_s: int | None = None, future_s: int | None = None):
+                 layout: str = "wire", too_late_s: int | None = None, future_s: int | None = None,
+                 echo: bool = False):
         self.frame = frame
+        self.echo = echo
         self.store_path = out_path
         self.checkpoint = checkpoint
         self.emit = emit
@@ -89,7 +91,13 @@ class FrameStream:
         # Several reports read the closed frames: materialise them once.
         batch.persist()
         try:
-            BatchReportLog(batch.sparkSession, self.store_path).write(self.emit(batch), batch_id)
+            rows = self.emit(batch)
+            BatchReportLog(batch.sparkSession, self.store_path).write(rows, batch_id)
+            if self.echo:
+                # Console view of what this batch published (closed frames only).
+                print(f"-- batch {batch_id}")
+                BatchReportLog(batch.sparkSession, self.store_path).read(with_batch=True) \
+                    .where(F.col("batch_id") == batch_id).drop("batch_id").show(50, truncate=False)
         finally:
             batch.unpersist()
 

@@ -90,3 +90,24 @@ def test_write_wire_logs_writes_text(spark, small_dir, scratch):
     written = spark.read.text(f"{scratch}/lines").count()
     assert written == lines.count() > 0
     assert spark.read.parquet(f"{scratch}/rejected").count() > 0
+
+
+def test_text_log_round_trip(spark, small_dir, scratch):
+    stored = spark.read.parquet(f"{small_dir}/stored_logs.parquet")
+    logs.write_lines_in_order(stored, f"{scratch}/log", "line_no")
+    back = logs.read_log_text(spark, f"{scratch}/log", "stored")
+    assert back.count() == stored.count()
+    assert back.where(F.col("reason").isNull()).count() == logs.scan_stored_logs(stored).count()
+
+
+def test_socket_feed_is_declared_without_connecting(spark):
+    from flowstats.streaming.feed import read_line_stream
+    stream = read_line_stream(spark, "socket", host="localhost", port="9999")
+    assert stream.isStreaming and stream.columns == ["line"]
+
+
+def test_sql_view_with_typed_parameters(spark, small_dir):
+    from flowstats.sources.tables import read_table, register_view
+    register_view(read_table(spark, small_dir, "packets"), "services", ["protocol", "data_size"])
+    n = spark.sql("SELECT count(*) AS n FROM services WHERE data_size > :size", args={"size": 1000}).first().n
+    assert n == spark.read.parquet(f"{small_dir}/packets.parquet").where("data_size > 1000").count()
