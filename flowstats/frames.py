@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from math import gcd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,6 +63,16 @@ class Frame:
     def needs_trim(self) -> bool:
         return self.slide_us > self.span_us
 
+    @property
+    def pane_us(self) -> int:
+        """Width of the panes every frame is a union of: gcd(span, slide)."""
+        return gcd(self.span_us, self.slide_us)
+
+    def bucket_us(self, target_s: int = 3600) -> int:
+        """A multiple of the slide near ``target_s``, used to spread ticks over tasks."""
+        slide = self.slide_us
+        return max(1, round(target_s * MICROS / slide)) * slide
+
 
 def tick_of_window(window: Column | str = "window") -> Column:
     """The tick of a frame window (its exclusive end)."""

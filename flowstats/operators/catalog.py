@@ -82,8 +82,7 @@ def _threshold_rows(usage_df: DataFrame, key: str, specs) -> DataFrame:
         p = as_decimal(param)
         kind = KIND_OF[query_id]
         if kind == "heavy":
-            cond = (F.col("bytes").cast("decimal(20,0)")
-                    > F.col("total").cast("decimal(20,0)") * F.lit(p).cast(PARAM_DECIMAL))
+            cond = reports.exceeds_share("bytes", "total", p)
         elif kind == "outlier":
             cond = bytes_d > F.col("mean") + F.lit(float(p)) * F.col("stddev")
         else:

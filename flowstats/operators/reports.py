@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowstats.operators.usage import frame_totals, stats_columns
@@ -24,6 +24,21 @@ def as_decimal(value) -> Decimal:
     return value if isinstance(value, Decimal) else Decimal(str(value))
 
 
+def exceeds_share(part: str, whole: str, h) -> Column:
+    """``part > h * whole``, decided exactly.
+
+    A double comparison settles every row that is clearly above or below the
+    boundary; only rows within a relative 1e-9 of it pay for the exact
+    decimal product.
+    """
+    hd = float(as_decimal(h))
+    p_d, bound = F.col(part).cast("double"), F.col(whole).cast("double") * F.lit(hd)
+    exact = (F.col(part).cast("decimal(20,0)")
+             > F.col(whole).cast("decimal(20,0)") * F.lit(as_decimal(h)).cast(PARAM_DECIMAL))
+    near = F.abs(p_d - bound) <= F.lit(1e-9) * F.greatest(F.abs(bound), F.lit(1.0))
+    return F.when(near, exact).otherwise(p_d > bound)
+
+
 def heavy_hitters(usage_df: DataFrame, key: str, h, totals: DataFrame | None = None) -> DataFrame:
     """Keys whose bytes exceed fraction ``h`` of the frame's bytes, compared exactly.
 
@@ -31,11 +46,9 @@ def heavy_hitters(usage_df: DataFrame, key: str, h, totals: DataFrame | None = N
     ``totals`` (``tick, total, ...``) may be passed when already computed
     from the packets; otherwise it is merged from the usage table.
     """
-    h_lit = F.lit(as_decimal(h)).cast(PARAM_DECIMAL)
     totals = (totals if totals is not None else frame_totals(usage_df)).select("tick", "total")
     joined = usage_df.join(totals, "tick")
-    heavy = F.col("bytes").cast("decimal(20,0)") > F.col("total").cast("decimal(20,0)") * h_lit
-    return joined.where(heavy).select("tick", key, "bytes")
+    return joined.where(exceeds_share("bytes", "total", h)).select("tick", key, "bytes")
 
 
 def top_k(usage_df: DataFrame, key: str, k: int, by: str = "records") -> DataFrame:

@@ -43,7 +43,8 @@ def frame_usage(rows: DataFrame, key: str | None, frame: Frame,
     The sliding window is Spark's own: each row is expanded to its
     ``ceil(span / slide)`` candidate frames in memory, partially aggregated
     before the shuffle, and only ``(tick, key)`` partials cross the network.
-    With ``key=None`` the result has one row per tick.
+    That suits few keys (and ``key=None``, one row per tick), where partial
+    aggregation collapses the expansion; ``pane_usage`` suits many keys.
     """
     window = frame.window(F.col(ts))
     grouped = rows.select(F.col(ts), F.col(size).alias("_size"),
@@ -58,6 +59,82 @@ def frame_usage(rows: DataFrame, key: str | None, frame: Frame,
     )
 
 
+def panes(packets: DataFrame, key: str, frame: Frame, id_col: str | None = "packet_id",
+          ts: str = "ts", size: str = "data_size") -> DataFrame:
+    """Counted packets per pane of ``gcd(span, slide)`` and key: ``(_pane, key, records, bytes, sumsq)``.
+
+    Packets are hash-partitioned by ``(pane, key)``: copies of a redelivered
+    packet share both, so de-duplication and the pane aggregate run locally,
+    and a hot key still spreads over all of its panes.
+    """
+    pane = frame.pane_us
+    cond = F.col(ts).isNotNull() & F.col(size).isNotNull() & F.col(key).isNotNull()
+    cols = [F.col(ts), F.col(size), F.col(key)] + ([F.col(id_col)] if id_col else [])
+    # A TIMESTAMP_NTZ input is read as UTC wall time (sessions run in UTC).
+    instant = F.col(ts).cast("timestamp")
+    rows = (packets.where(cond).select(*cols)
+            .withColumn("_pane", F.floor(F.unix_micros(instant) / F.lit(pane)) * F.lit(pane))
+            .repartition("_pane", key))
+    if id_col:
+        rows = rows.distinct()
+    return rows.groupBy("_pane", key).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(size).alias("bytes"), F.sum(_sq(F.col(size))).alias("sumsq"))
+
+
+def _pane_ticks(frame: Frame) -> tuple[Column, Column]:
+    """First and last tick a pane feeds: multiples of the slide in ``(pane, pane + span]``."""
+    slide, span = frame.slide_us, frame.span_us
+    first = (F.floor(F.col("_pane") / F.lit(slide)) + 1) * F.lit(slide)
+    last = F.floor((F.col("_pane") + F.lit(span)) / F.lit(slide)) * F.lit(slide)
+    return first, last
+
+
+def panes_to_ticks(pane_rows: DataFrame, key: str, frame: Frame, bucket_s: int = 3600) -> DataFrame:
+    """Sum pane rows into ``(tick, key, records, bytes, sumsq)``.
+
+    Each pane row is tagged with the ``bucket_s`` time bucket(s) of the ticks
+    it feeds and repartitioned by ``(key, bucket)``; expanding panes to ticks
+    and the final sum run inside those partitions without another shuffle,
+    so the network carries each pane about once rather than each tick, and
+    no task holds more than one bucket of one key.
+    """
+    slide, bucket = frame.slide_us, frame.bucket_us(bucket_s)
+    first, last = _pane_ticks(frame)
+    tagged = (pane_rows.select("*", first.alias("_first"), last.alias("_last"))
+              .where(F.col("_first") <= F.col("_last"))
+              .withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_first") / F.lit(bucket)),
+                                                          F.floor(F.col("_last") / F.lit(bucket)))))
+              .repartition(key, "_bucket"))
+    lo = F.greatest(F.col("_first"), F.col("_bucket") * F.lit(bucket))
+    hi = F.least(F.col("_last"), (F.col("_bucket") + 1) * F.lit(bucket) - F.lit(slide))
+    ticks = tagged.select(key, "_bucket", "records", "bytes", "sumsq",
+                          F.explode(F.sequence(lo, hi, F.lit(slide))).alias("_tick"))
+    summed = ticks.groupBy("_bucket", "_tick", key).agg(
+        F.sum("records").alias("records"), F.sum("bytes").alias("bytes"), F.sum("sumsq").alias("sumsq"))
+    return summed.select(F.timestamp_micros("_tick").alias("tick"), key, "records", "bytes", "sumsq")
+
+
+def pane_totals(pane_rows: DataFrame, frame: Frame) -> DataFrame:
+    """Per-tick totals ``(tick, n, total, total_sumsq)`` of pane rows over all keys.
+
+    Pane rows are small and few per pane, so Spark's own partial
+    aggregation of the expanded rows suffices here.
+    """
+    first, last = _pane_ticks(frame)
+    ticks = pane_rows.select("records", "bytes", "sumsq",
+                             F.explode(F.sequence(first, F.greatest(first, last), F.lit(frame.slide_us))).alias("_tick"),
+                             last.alias("_last"))
+    return (ticks.where(F.col("_tick") <= F.col("_last")).groupBy("_tick")
+            .agg(F.sum("records").alias("n"), F.sum("bytes").alias("total"), F.sum("sumsq").alias("total_sumsq"))
+            .select(F.timestamp_micros("_tick").alias("tick"), "n", "total", "total_sumsq"))
+
+
+def pane_usage(packets: DataFrame, key: str, frame: Frame, id_col: str | None = "packet_id",
+               bucket_s: int = 3600) -> DataFrame:
+    """Usage per tick and ``key``: one shuffle of packets, one of panes (see ``panes``)."""
+    return panes_to_ticks(panes(packets, key, frame, id_col), key, frame, bucket_s)
+
+
 def usage(packets: DataFrame, key: str | None, frame: Frame,
           id_col: str | None = "packet_id") -> DataFrame:
     """Usage per tick and ``key`` over a packet table.
@@ -65,23 +142,22 @@ def usage(packets: DataFrame, key: str | None, frame: Frame,
     Counted packets have non-NULL ``ts``, ``data_size`` and key; a repeated
     packet id counts once. Keys are compared exactly as stored.
     """
-    required = ["ts", "data_size"] + ([key] if key else [])
-    rows = counted_packets(packets, required, id_col=id_col)
-    return frame_usage(rows, key, frame)
+    if key is not None:
+        return pane_usage(packets, key, frame, id_col=id_col)
+    rows = counted_packets(packets, ["ts", "data_size"], id_col=id_col)
+    return frame_usage(rows, None, frame)
 
 
 def usage_and_totals(packets: DataFrame, key: str, frame: Frame,
                      id_col: str | None = "packet_id") -> tuple[DataFrame, DataFrame]:
     """Usage per tick and ``key`` plus the per-tick totals of the same packets.
 
-    Both come from one set of counted packets, so the de-duplication shuffle
-    is shared and the totals are a small aggregate by tick instead of a
-    second pass over the keyed usage. Totals: ``(tick, n, total, total_sumsq)``.
+    Both come from one pane table, so the packet shuffle is shared and the
+    totals are a small aggregate of panes instead of a second pass over the
+    keyed usage. Totals: ``(tick, n, total, total_sumsq)``.
     """
-    rows = counted_packets(packets, ["ts", "data_size", key], id_col=id_col)
-    totals = frame_usage(rows, None, frame).select(
-        "tick", F.col("records").alias("n"), F.col("bytes").alias("total"), F.col("sumsq").alias("total_sumsq"))
-    return frame_usage(rows, key, frame), totals
+    pane_rows = panes(packets, key, frame, id_col)
+    return panes_to_ticks(pane_rows, key, frame), pane_totals(pane_rows, frame)
 
 
 def with_m2(usage_df: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "flowstats",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str | None = None,
+                  **conf: str) -> SparkSession:
     """Build (or reuse) a session with the settings every flowstats job expects.
 
     Time zone is pinned to UTC because ticks, hours and wire timestamps are
     defined in UTC. Adaptive execution stays on so that small per-tick
     aggregates are broadcast only after their real size is known.
+    ``driver_memory`` sizes the JVM when the session starts it (in local
+    mode the driver's heap is also every task's heap).
     """
     builder = (
         SparkSession.builder.master(master)
@@ -27,6 +30,8 @@ def build_session(master: str = "local[*]", app_name: str = "flowstats",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
