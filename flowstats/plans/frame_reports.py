@@ -22,17 +22,17 @@ from flowstats.sources.tables import read_table
 MONITOR_FRAME = Frame(span_s=15, slide_s=2)
 
 # Packets counted by a report keyed on {key}: one row per packet id, with
-# every tick whose frame [tick - 15 s, tick) holds the packet (slide 2 s).
-_COUNTED_FRAMES_SQL = """
+# every tick whose frame [tick - span, tick) holds the packet.
+_FRAMES_SQL_TEMPLATE = """
 WITH counted AS (
   SELECT packet_id, any_value(ts) AS ts, any_value({key}) AS {key}, any_value(data_size) AS data_size
   FROM {source}
   WHERE ts IS NOT NULL AND {key} IS NOT NULL AND data_size IS NOT NULL
   GROUP BY packet_id
 ), framed AS (
-  SELECT c.*, (epoch_us(ts) // 2000000 + i) * 2000000 AS tick_us
-  FROM counted c, range(1, 9) r(i)
-  WHERE epoch_us(ts) >= (epoch_us(ts) // 2000000 + i) * 2000000 - 15000000
+  SELECT c.*, (epoch_us(ts) // {slide_us} + i) * {slide_us} AS tick_us
+  FROM counted c, range(1, {steps}) r(i)
+  WHERE epoch_us(ts) >= (epoch_us(ts) // {slide_us} + i) * {slide_us} - {span_us}
 ), usage AS (
   SELECT make_timestamp(tick_us) AS tick, {key}, count(*) AS records,
          sum(data_size)::BIGINT AS bytes,
@@ -49,62 +49,89 @@ WITH counted AS (
 )
 """
 
-USAGE_BY_PROTOCOL_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
+
+def counted_frames_sql(key: str, source: str = "packets", span_s: int = 15, slide_s: int = 2) -> str:
+    """SQL prelude defining ``counted``, ``framed``, ``usage`` and ``stats`` for one key."""
+    return _FRAMES_SQL_TEMPLATE.format(key=key, source=source, span_us=span_s * 1_000_000,
+                                       slide_us=slide_s * 1_000_000, steps=-(-span_s // slide_s) + 2)
+
+
+def report_select_sql(query_id: int, param: str, key: str) -> str:
+    """SQL over ``usage``/``stats`` for one numbered report: (tick, query_id, param, key, value, rank)."""
+    kinds = {
+        "heavy": "SELECT u.tick, {q} AS query_id, {p}::DECIMAL(18,6) AS param, u.{key} AS key, u.bytes AS value, "
+                 "NULL::INTEGER AS rank FROM usage u JOIN stats s USING (tick) WHERE u.bytes > {p} * s.total",
+        "top": "SELECT tick, {q} AS query_id, {p}::DECIMAL(18,6) AS param, {key} AS key, {m} AS value, "
+               "rank::INTEGER AS rank FROM (SELECT *, row_number() OVER (PARTITION BY tick ORDER BY {m} DESC, {key}) "
+               "AS rank FROM usage) WHERE rank <= {p}",
+        "outlier": "SELECT u.tick, {q} AS query_id, {p}::DECIMAL(18,6) AS param, u.{key} AS key, u.bytes AS value, "
+                   "NULL::INTEGER AS rank FROM usage u JOIN stats s USING (tick) WHERE u.bytes > s.mean + {p} * s.sd",
+        "peer": "SELECT u.tick, {q} AS query_id, {p}::DECIMAL(18,6) AS param, u.{key} AS key, u.bytes AS value, "
+                "NULL::INTEGER AS rank FROM usage u JOIN (SELECT tick, avg(bytes) AS m, stddev_samp(bytes) AS sd "
+                "FROM usage GROUP BY tick) p USING (tick) WHERE u.bytes > p.m + {p} * p.sd",
+    }
+    from flowstats.operators.catalog import KIND_OF
+    kind = KIND_OF[query_id]
+    template = kinds["top" if kind == "top_bytes" else kind]
+    return template.format(q=query_id, p=param, key=key, m="bytes" if kind == "top_bytes" else "records")
+
+
+USAGE_BY_PROTOCOL_SQL = counted_frames_sql("protocol") + """
 SELECT tick, protocol, records, bytes, m2 FROM usage
 """
 
-USAGE_BY_IP_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
+USAGE_BY_IP_SQL = counted_frames_sql("src_ip") + """
 SELECT tick, src_ip, records, bytes, m2 FROM usage
 """
 
-HEAVY_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
+HEAVY_PROTOCOLS_SQL = counted_frames_sql("protocol") + """
 SELECT u.tick, u.protocol, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE 10 * u.bytes > s.total
 """
 
-HEAVY_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
+HEAVY_IPS_SQL = counted_frames_sql("src_ip") + """
 SELECT u.tick, u.src_ip, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE 10 * u.bytes > s.total
 """
 
-TOP_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
+TOP_PROTOCOLS_SQL = counted_frames_sql("protocol") + """
 SELECT tick, protocol, records, rank::INTEGER AS rank FROM (
   SELECT tick, protocol, records,
          row_number() OVER (PARTITION BY tick ORDER BY records DESC, protocol ASC) AS rank
   FROM usage) WHERE rank <= 10
 """
 
-TOP_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
+TOP_IPS_SQL = counted_frames_sql("src_ip") + """
 SELECT tick, src_ip, records, rank::INTEGER AS rank FROM (
   SELECT tick, src_ip, records,
          row_number() OVER (PARTITION BY tick ORDER BY records DESC, src_ip ASC) AS rank
   FROM usage) WHERE rank <= 10
 """
 
-TOP_IPS_BY_BYTES_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
+TOP_IPS_BY_BYTES_SQL = counted_frames_sql("src_ip") + """
 SELECT tick, src_ip, bytes, rank::INTEGER AS rank FROM (
   SELECT tick, src_ip, bytes,
          row_number() OVER (PARTITION BY tick ORDER BY bytes DESC, src_ip ASC) AS rank
   FROM usage) WHERE rank <= 5
 """
 
-OUTLIER_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
+OUTLIER_PROTOCOLS_SQL = counted_frames_sql("protocol") + """
 SELECT u.tick, u.protocol, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE u.bytes > s.mean + 1 * s.sd
 """
 
-OUTLIER_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
+OUTLIER_IPS_SQL = counted_frames_sql("src_ip") + """
 SELECT u.tick, u.src_ip, u.bytes FROM usage u JOIN stats s USING (tick)
 WHERE u.bytes > s.mean + 1 * s.sd
 """
 
-PEER_OUTLIER_PROTOCOLS_SQL = _COUNTED_FRAMES_SQL.format(key="protocol", source="packets") + """
+PEER_OUTLIER_PROTOCOLS_SQL = counted_frames_sql("protocol") + """
 , peers AS (SELECT tick, avg(bytes) AS m, stddev_samp(bytes) AS sd FROM usage GROUP BY tick)
 SELECT u.tick, u.protocol, u.bytes FROM usage u JOIN peers p USING (tick)
 WHERE u.bytes > p.m + 1 * p.sd
 """
 
-PEER_OUTLIER_IPS_SQL = _COUNTED_FRAMES_SQL.format(key="src_ip", source="packets") + """
+PEER_OUTLIER_IPS_SQL = counted_frames_sql("src_ip") + """
 , peers AS (SELECT tick, avg(bytes) AS m, stddev_samp(bytes) AS sd FROM usage GROUP BY tick)
 SELECT u.tick, u.src_ip, u.bytes FROM usage u JOIN peers p USING (tick)
 WHERE u.bytes > p.m + 1 * p.sd

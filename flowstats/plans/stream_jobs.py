@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowstats.frames import Frame
 from flowstats.operators import catalog
-from flowstats.plans.frame_reports import _COUNTED_FRAMES_SQL
+from flowstats.plans.frame_reports import counted_frames_sql, report_select_sql
 from flowstats.operators.bloom import bloom_build as build_filter
 from flowstats.plans.log_jobs import _LABELLED, _WIRE
 from flowstats.session import ensure_utc, new_run_dir
@@ -50,7 +50,7 @@ def _stream_sql(select_by_key) -> str:
     parts = []
     pairs = select_by_key.items() if isinstance(select_by_key, dict) else select_by_key
     for key, select in pairs:
-        parts.append("SELECT * FROM (" + _COUNTED_FRAMES_SQL.format(key=key, source=_COUNTED_LINES_SQL)
+        parts.append("SELECT * FROM (" + counted_frames_sql(key, _COUNTED_LINES_SQL)
                      + select + ")")
     return "\nUNION ALL\n".join(parts)
 
@@ -78,29 +78,20 @@ MONITOR_OUTLIERS_STREAM_SQL = _stream_sql({
 
 
 def _all_reports_select(query_id: int, key: str) -> str:
-    kinds = {
-        "heavy": "SELECT u.tick, {q} AS query_id, {p} AS param, u.{key} AS key, u.bytes AS value, NULL::INTEGER AS rank "
-                 "FROM usage u JOIN stats s USING (tick) WHERE 10 * u.bytes > s.total",
-        "top": "SELECT tick, {q} AS query_id, {p} AS param, {key} AS key, {m} AS value, rank::INTEGER AS rank FROM ("
-               "SELECT *, row_number() OVER (PARTITION BY tick ORDER BY {m} DESC, {key}) AS rank FROM usage) "
-               "WHERE rank <= {p}",
-        "outlier": "SELECT u.tick, {q} AS query_id, {p} AS param, u.{key} AS key, u.bytes AS value, NULL::INTEGER AS rank "
-                   "FROM usage u JOIN stats s USING (tick) WHERE u.bytes > s.mean + {p} * s.sd",
-        "peer": "SELECT u.tick, {q} AS query_id, {p} AS param, u.{key} AS key, u.bytes AS value, NULL::INTEGER AS rank "
-                "FROM usage u JOIN (SELECT tick, avg(bytes) AS m, stddev_samp(bytes) AS sd FROM usage GROUP BY tick) p "
-                "USING (tick) WHERE u.bytes > p.m + {p} * p.sd",
-    }
-    kind = catalog.KIND_OF[query_id]
-    measure = "bytes" if kind == "top_bytes" else "records"
-    template = kinds["top" if kind == "top_bytes" else kind]
-    return template.format(q=query_id, p=catalog.STANDARD_PARAMS[query_id], key=key, m=measure)
+    return report_select_sql(query_id, catalog.STANDARD_PARAMS[query_id], key)
 
 
 MONITOR_ALL_REPORTS_STREAM_SQL = _stream_sql(
     [(catalog.KEY_OF[q], _all_reports_select(q, catalog.KEY_OF[q])) for q in range(1, 10)])
 
-STREAM_SLIDING_USAGE_SQL = "SELECT * FROM (" + _COUNTED_FRAMES_SQL.format(
-    key="protocol", source=_COUNTED_LINES_SQL) + "SELECT tick, protocol, records, bytes FROM usage)"
+MONITOR_SPLIT_LAUNCHERS_STREAM_SQL = "\nUNION ALL\n".join(
+    f"SELECT {slide} AS slide_s, * FROM ("
+    + counted_frames_sql(catalog.KEY_OF[q], _COUNTED_LINES_SQL, 15, slide)
+    + report_select_sql(q, p, catalog.KEY_OF[q]) + ")"
+    for slide, specs in SPLIT_LAUNCHERS for q, p in specs)
+
+STREAM_SLIDING_USAGE_SQL = ("SELECT * FROM (" + counted_frames_sql("protocol", _COUNTED_LINES_SQL)
+                            + "SELECT tick, protocol, records, bytes FROM usage)")
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str = "wire_lines") -> tuple[DataFrame, DataFrame]:
