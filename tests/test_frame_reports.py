@@ -113,3 +113,15 @@ def test_slide_longer_than_span(golden):
     # Span 3 s, slide 4 s: ticks every 4 s see only the last 3 s.
     u = usage(golden, "protocol", Frame(3, 4)).where(F.col("tick") == F.lit(TICK))
     assert sorted((r.protocol, r.records) for r in u.collect()) == [("tcp", 2)]
+
+
+@pytest.mark.parametrize("span,slide", [(15, 2), (5, 2), (10, 2), (3, 4), (1, 1), (7200, 600)])
+def test_pane_usage_equals_window_usage(spark, small_dir, span, slide):
+    from flowstats.operators.packets import counted_packets
+    from flowstats.operators.usage import frame_usage, pane_usage
+    from flowstats.sources.tables import read_table
+    packets = read_table(spark, small_dir, "packets")
+    frame = Frame(span, slide)
+    by_window = frame_usage(counted_packets(packets, ["ts", "data_size", "src_ip"]), "src_ip", frame)
+    by_pane = pane_usage(packets, "src_ip", frame, bucket_s=60)
+    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, by_pane.collect()))
