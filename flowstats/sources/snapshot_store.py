@@ -42,23 +42,27 @@ class SnapshotStore:
     def merge(self, fresh: DataFrame) -> None:
         """Replace the snapshots present in ``fresh`` and keep all other history.
 
-        Only the partitions holding fresh snapshots are read and rewritten.
-        The merged partitions are checkpointed to the shared checkpoint
-        folder first, since the write overwrites the files they were read from.
+        Only the partitions holding fresh snapshots are read (a semi-join on
+        the partition column, which Spark turns into partition pruning) and
+        rewritten. The merged partitions are checkpointed to the shared
+        checkpoint folder first, since the write overwrites the files they
+        were read from.
         """
-        fresh = fresh.select(*[F.col(c) for c in COLUMNS]).withColumn("part", self._part())
-        parts = [r[0] for r in fresh.select("part").distinct().collect()]
-        if not parts:
-            return
+        # Several branches read the fresh rows: compute them once.
+        fresh = fresh.select(*[F.col(c) for c in COLUMNS]).withColumn("part", self._part()).persist()
         try:
-            existing = self.spark.read.parquet(self.path).where(F.col("part").isin(parts))
-        except AnalysisException:
-            existing = self.read().withColumn("part", self._part())
-        replaced = fresh.select(*IDENTITY).distinct()
-        kept = existing.join(replaced, [existing[c].eqNullSafe(replaced[c]) for c in IDENTITY], "left_anti")
-        merged = kept.select(*COLUMNS, "part").unionByName(fresh).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part").parquet(self.path))
+            touched = fresh.select("part").distinct()
+            try:
+                existing = self.spark.read.parquet(self.path).join(touched, "part", "left_semi")
+            except AnalysisException:
+                existing = self.read().withColumn("part", self._part())
+            replaced = fresh.select(*IDENTITY).distinct()
+            kept = existing.join(replaced, [existing[c].eqNullSafe(replaced[c]) for c in IDENTITY], "left_anti")
+            merged = kept.select(*COLUMNS, "part").unionByName(fresh).checkpoint()
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("part").parquet(self.path))
+        finally:
+            fresh.unpersist()
 
 
 class BatchReportLog:
