@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowstats.operators import reports
@@ -63,19 +63,19 @@ def report(usage_df: DataFrame, query_id: int, param) -> DataFrame:
     return out.withColumnRenamed(key, "key")
 
 
-def _threshold_rows(usage_df: DataFrame, key: str, specs) -> DataFrame:
-    """Heavy, outlier and peer-outlier reports of one key in a single pass.
+def _threshold_rows(usage_rows: DataFrame, specs) -> DataFrame:
+    """Heavy, outlier and peer-outlier reports of every dimension in a single pass.
 
-    One per-tick aggregate carries both the record-level moments and the
-    peer statistics over keys; one join attaches it; each row then yields an
-    entry for every report it satisfies.
+    One per-(tick, dim) aggregate carries both the record-level moments and
+    the peer statistics over keys; one join attaches it; each row then
+    yields an entry for every report of its dimension that it satisfies.
     """
-    stats = usage_df.groupBy("tick").agg(
+    stats = usage_rows.groupBy("tick", "dim").agg(
         F.sum("records").alias("n"), F.sum("bytes").alias("total"), F.sum("sumsq").alias("total_sumsq"),
         F.avg(F.col("bytes").cast("double")).alias("peer_mean"),
         F.stddev_samp(F.col("bytes").cast("double")).alias("peer_sd"))
-    stats = stats.select("tick", "total", *stats_columns(), "peer_mean", "peer_sd")
-    rows = usage_df.join(stats, "tick")
+    stats = stats.select("tick", "dim", "total", *stats_columns(), "peer_mean", "peer_sd")
+    rows = usage_rows.join(stats, ["tick", "dim"])
     bytes_d = F.col("bytes").cast("double")
     entries = []
     for query_id, param in specs:
@@ -87,53 +87,59 @@ def _threshold_rows(usage_df: DataFrame, key: str, specs) -> DataFrame:
             cond = bytes_d > F.col("mean") + F.lit(float(p)) * F.col("stddev")
         else:
             cond = bytes_d > F.col("peer_mean") + F.lit(float(p)) * F.col("peer_sd")
+        cond = (F.col("dim") == F.lit(KEY_OF[query_id])) & cond
         entries.append(F.when(cond, F.struct(F.lit(query_id).alias("query_id"),
                                              F.lit(p).cast(PARAM_DECIMAL).alias("param"),
                                              F.col("bytes").alias("value"),
                                              F.lit(None).cast("int").alias("rank"))))
     hits = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return rows.select("tick", F.col(key).alias("key"), F.explode(hits).alias("r"))
+    return rows.select("tick", "key", F.explode(hits).alias("r"))
 
 
-def _ranked_rows(usage_df: DataFrame, key: str, by: str, specs) -> DataFrame:
-    """Top-k reports of one key and order sharing one ranking.
+def _ranked_rows(usage_rows: DataFrame, by: str, specs) -> DataFrame | None:
+    """Top-k reports of one order, every dimension, sharing one ranking.
 
-    The rank is filtered at the largest k, so Spark's group limit still keeps
-    only that many rows per tick before the shuffle.
+    Ranks are per ``(tick, dim)``, filtered at the largest k, so Spark's group
+    limit still keeps only that many rows per tick and dimension before the
+    shuffle.
     """
     ks = {q: as_decimal(p) for q, p in specs}
     ks = {q: int(p) for q, p in ks.items() if p == p.to_integral_value() and p >= 1}
     if not ks:
         return None
-    ranked = reports.top_k(usage_df, key, max(ks.values()), by=by)
-    entries = [F.when(F.col("rank") <= F.lit(k), F.struct(
+    dims = sorted({KEY_OF[q] for q in ks})
+    order = Window.partitionBy("tick", "dim").orderBy(F.col(by).desc(), F.col("key").asc())
+    ranked = (usage_rows.where(F.col("dim").isin(*dims))
+              .select("tick", "dim", "key", by, F.row_number().over(order).alias("rank"))
+              .where(F.col("rank") <= F.lit(max(ks.values()))))
+    entries = [F.when((F.col("dim") == F.lit(KEY_OF[q])) & (F.col("rank") <= F.lit(k)), F.struct(
         F.lit(q).alias("query_id"), F.lit(ks[q]).cast(PARAM_DECIMAL).alias("param"),
         F.col(by).alias("value"), F.col("rank").alias("rank"))) for q, k in ks.items()]
     hits = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return ranked.select("tick", F.col(key).alias("key"), F.explode(hits).alias("r"))
+    return ranked.select("tick", "key", F.explode(hits).alias("r"))
 
 
-def snapshot_rows(usage_by_key: Mapping[str, DataFrame], specs: Iterable[tuple[int, object]],
-                  span_s: int) -> DataFrame:
-    """Union of reports as snapshot rows ``(snapshot_time, query_id, param, span_s, key, value, rank)``.
+def snapshot_rows_by_dim(usage_rows: DataFrame, specs: Iterable[tuple[int, object]], span_s: int) -> DataFrame:
+    """Reports as snapshot rows from one usage table of every dimension.
 
-    ``usage_by_key`` maps ``protocol``/``src_ip`` to its usage table, which
-    the caller computes once. Reports of one key share their work: all
-    threshold reports one statistics join, all top-k reports of one order
-    one ranking.
+    ``usage_rows`` is ``(tick, dim, key, records, bytes, sumsq)`` with ``dim``
+    the key column a report groups by (``protocol`` or ``src_ip``). All
+    threshold reports share one statistics join and all top-k reports of
+    one order share one ranking, whatever their dimension.
+    Returns ``(snapshot_time, query_id, param, span_s, key, value, rank)``.
     """
     specs = list(specs)
     parts = []
-    for key in dict.fromkeys(KEY_OF[q] for q, _ in specs):
-        mine = [(q, p) for q, p in specs if KEY_OF[q] == key]
-        thresholds = [(q, p) for q, p in mine if KIND_OF[q] in ("heavy", "outlier", "peer")]
-        if thresholds:
-            parts.append(_threshold_rows(usage_by_key[key], key, thresholds))
-        for kind, by in (("top", "records"), ("top_bytes", "bytes")):
-            ranked = [(q, p) for q, p in mine if KIND_OF[q] == kind]
-            rows = _ranked_rows(usage_by_key[key], key, by, ranked) if ranked else None
-            if rows is not None:
-                parts.append(rows)
+    thresholds = [(q, p) for q, p in specs if KIND_OF[q] in ("heavy", "outlier", "peer")]
+    if thresholds:
+        parts.append(_threshold_rows(usage_rows, thresholds))
+    for kind, by in (("top", "records"), ("top_bytes", "bytes")):
+        ranked = [(q, p) for q, p in specs if KIND_OF[q] == kind]
+        rows = _ranked_rows(usage_rows, by, ranked) if ranked else None
+        if rows is not None:
+            parts.append(rows)
+    if not parts:
+        raise ValueError("no report to compute")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -141,3 +147,21 @@ def snapshot_rows(usage_by_key: Mapping[str, DataFrame], specs: Iterable[tuple[i
         F.col("tick").alias("snapshot_time"), F.col("r.query_id").alias("query_id"),
         F.col("r.param").alias("param"), F.lit(span_s).cast("bigint").alias("span_s"),
         "key", F.col("r.value").cast("bigint").alias("value"), F.col("r.rank").alias("rank"))
+
+
+def snapshot_rows(usage_by_key: Mapping[str, DataFrame], specs: Iterable[tuple[int, object]],
+                  span_s: int) -> DataFrame:
+    """Reports as snapshot rows from one usage table per key column.
+
+    ``usage_by_key`` maps ``protocol``/``src_ip`` to its usage table, which
+    the caller computes once; the tables are stacked with a ``dim`` column
+    and handed to ``snapshot_rows_by_dim``.
+    """
+    specs = list(specs)
+    dims = list(dict.fromkeys(KEY_OF[q] for q, _ in specs))
+    stacked = None
+    for d in dims:
+        part = usage_by_key[d].select("tick", F.lit(d).alias("dim"), F.col(d).alias("key"),
+                                      "records", "bytes", "sumsq")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return snapshot_rows_by_dim(stacked, specs, span_s)

@@ -50,9 +50,7 @@ def keyed_usage(counted: DataFrame, frame: Frame, dims: Iterable[str] = DIMS) ->
 
 def reports_from_usage(usage_rows: DataFrame, specs, frame: Frame) -> DataFrame:
     """Snapshot rows of ``specs`` from keyed usage rows of closed frames."""
-    by_key = {d: usage_rows.where(F.col("dim") == d).select(
-        "tick", F.col("key").alias(d), "records", "bytes", "sumsq") for d in DIMS}
-    return catalog.snapshot_rows(by_key, specs, int(frame.span_s))
+    return catalog.snapshot_rows_by_dim(usage_rows, specs, int(frame.span_s))
 
 
 class FrameStream:
