@@ -66,27 +66,35 @@ def report(usage_df: DataFrame, query_id: int, param) -> DataFrame:
 def _threshold_rows(usage_rows: DataFrame, specs) -> DataFrame:
     """Heavy, outlier and peer-outlier reports of every dimension in a single pass.
 
-    One per-(tick, dim) aggregate carries both the record-level moments and
-    the peer statistics over keys; one join attaches it; each row then
-    yields an entry for every report of its dimension that it satisfies.
+    One per-(tick, dim) aggregate yields the frame total and one threshold
+    column per distinct outlier or peer parameter; that narrow table is
+    joined back once (adaptive execution broadcasts it when its measured
+    size allows) and each row yields an entry for every report of its
+    dimension that it satisfies.
     """
-    stats = usage_rows.groupBy("tick", "dim").agg(
+    moments = usage_rows.groupBy("tick", "dim").agg(
         F.sum("records").alias("n"), F.sum("bytes").alias("total"), F.sum("sumsq").alias("total_sumsq"),
         F.avg(F.col("bytes").cast("double")).alias("peer_mean"),
         F.stddev_samp(F.col("bytes").cast("double")).alias("peer_sd"))
-    stats = stats.select("tick", "dim", "total", *stats_columns(), "peer_mean", "peer_sd")
-    rows = usage_rows.join(stats, ["tick", "dim"])
+    single = moments.select("*", *stats_columns())
+    thresholds = {}
+    for query_id, param in specs:
+        kind, p = KIND_OF[query_id], as_decimal(param)
+        if kind == "outlier":
+            thresholds[(kind, p)] = F.col("mean") + F.lit(float(p)) * F.col("stddev")
+        elif kind == "peer":
+            thresholds[(kind, p)] = F.col("peer_mean") + F.lit(float(p)) * F.col("peer_sd")
+    names = {k: f"_thr{i}" for i, k in enumerate(thresholds)}
+    narrow = single.select("tick", "dim", "total", *[c.alias(names[k]) for k, c in thresholds.items()])
+    rows = usage_rows.join(narrow, ["tick", "dim"])
     bytes_d = F.col("bytes").cast("double")
     entries = []
     for query_id, param in specs:
-        p = as_decimal(param)
-        kind = KIND_OF[query_id]
+        kind, p = KIND_OF[query_id], as_decimal(param)
         if kind == "heavy":
             cond = reports.exceeds_share("bytes", "total", p)
-        elif kind == "outlier":
-            cond = bytes_d > F.col("mean") + F.lit(float(p)) * F.col("stddev")
         else:
-            cond = bytes_d > F.col("peer_mean") + F.lit(float(p)) * F.col("peer_sd")
+            cond = bytes_d > F.col(names[(kind, p)])
         cond = (F.col("dim") == F.lit(KEY_OF[query_id])) & cond
         entries.append(F.when(cond, F.struct(F.lit(query_id).alias("query_id"),
                                              F.lit(p).cast(PARAM_DECIMAL).alias("param"),
