@@ -21,7 +21,7 @@ from flowstats.session import ensure_utc, new_run_dir
 from flowstats.sources.tables import read_stream_table, read_table
 from flowstats.streaming.dedup import drop_recent_repeats
 from flowstats.streaming.ingest import PACKET_COLUMNS as INGEST_COLUMNS
-from flowstats.streaming.ingest import PacketIngest, WatchlistAlerts
+from flowstats.streaming.ingest import LineQuarantine, PacketIngest, WatchlistAlerts
 from flowstats.streaming.monitor import FrameStream, Monitor, run_bounded
 
 MONITOR_FRAME = Frame(span_s=15, slide_s=2)
@@ -104,8 +104,9 @@ def run_monitor(spark: SparkSession, data_dir: str, specs, frame: Frame = MONITO
     """Run a monitor of ``specs`` over the wire feed in ``data_dir``; return its store."""
     run_dir = new_run_dir(spark, label)
     monitor = Monitor(specs, frame, f"{run_dir}/store", f"{run_dir}/checkpoint")
+    quarantine = LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint")
     stream, batch = _feed(spark, data_dir)
-    return run_bounded(monitor, spark, stream, batch)
+    return run_bounded(monitor, spark, stream, batch, quarantine=quarantine)
 
 
 def monitor_top_k_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +145,8 @@ def monitor_split_launchers_stream(spark: SparkSession, data_dir: str) -> DataFr
     for i, (slide, specs) in enumerate(SPLIT_LAUNCHERS):
         monitor = Monitor(specs, Frame(15, slide), f"{run_dir}/store-{i}", f"{run_dir}/checkpoint-{i}")
         stream, batch = _feed(spark, data_dir)
-        rows = run_bounded(monitor, spark, stream, batch)
+        quarantine = LineQuarantine(f"{run_dir}/quarantine-{i}", f"{run_dir}/quarantine-checkpoint-{i}") if i == 0 else None
+        rows = run_bounded(monitor, spark, stream, batch, quarantine=quarantine)
         outputs.append(rows.select(F.lit(slide).cast("int").alias("slide_s"),
                                    F.col("snapshot_time").alias("tick"), "query_id", "param", "key", "value", "rank"))
     out = outputs[0]
@@ -247,8 +249,10 @@ def labelled_ip_bytes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "labelled-ip-bytes")
     job = FrameStream(Frame(1, 1), f"{run_dir}/top", f"{run_dir}/checkpoint", _top_bytes,
                       dims=("src_ip",), time_col="window_start", layout="labelled")
+    quarantine = LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint", layout="labelled")
     stream, batch = _feed(spark, data_dir, "labelled_lines")
-    return run_bounded(job, spark, stream, batch).select("window_start", "src_ip", "bytes", "rank")
+    return run_bounded(job, spark, stream, batch, quarantine=quarantine).select(
+        "window_start", "src_ip", "bytes", "rank")
 
 
 def stream_ingest_packets(spark: SparkSession, data_dir: str) -> DataFrame:

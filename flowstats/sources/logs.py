@@ -88,7 +88,7 @@ def timeliness(ts: str = "ts", arrived: str = "arrived",
 
     A line counts in frames only if ``arrived - too_late_s <= ts <= arrived + future_s``.
     """
-    lag = F.unix_micros(arrived) - F.unix_micros(ts)
+    lag = F.unix_micros(F.col(arrived).cast("timestamp")) - F.unix_micros(F.col(ts).cast("timestamp"))
     return (F.when(lag > F.lit(too_late_s * MICROS), F.lit("too_late"))
             .when(lag < F.lit(-future_s * MICROS), F.lit("future")))
 
@@ -96,7 +96,8 @@ def timeliness(ts: str = "ts", arrived: str = "arrived",
 def late_and_future_lines(wire_lines: DataFrame) -> DataFrame:
     """Accepted wire lines too late or too far ahead to be counted, with the lag."""
     recs = accepted(parse_lines(wire_lines, "wire"), ("line_id", "arrived"))
-    lag_s = (F.unix_micros("arrived") - F.unix_micros("ts")).cast("double") / F.lit(float(MICROS))
+    lag_s = (F.unix_micros(F.col("arrived").cast("timestamp"))
+             - F.unix_micros("ts")).cast("double") / F.lit(float(MICROS))
     return (recs.select("line_id", "arrived", "ts", lag_s.alias("lag_s"), timeliness().alias("reason"))
             .where(F.col("reason").isNotNull()))
 

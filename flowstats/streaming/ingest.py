@@ -83,3 +83,34 @@ class WatchlistAlerts:
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         return BatchReportLog(spark, self.out_path).read()
+
+
+class LineQuarantine:
+    """Side output of the frame monitors: feed lines that no frame counts, with why.
+
+    ``reason`` is the first failing parse check (``too_few_fields``,
+    ``bad_timestamp``, ``bad_size``) or, for a parsed line, ``too_late``
+    (stamped more than 10 minutes before it arrived) or ``future`` (more
+    than 1 minute after). Runs as its own query on the same feed, with its
+    own checkpoint, beside the monitor's aggregation.
+    """
+
+    def __init__(self, out_path: str, checkpoint: str, layout: str = "wire"):
+        self.out_path = out_path
+        self.checkpoint = checkpoint
+        self.layout = layout
+
+    def quarantined(self, lines: DataFrame) -> DataFrame:
+        parsed = logs.parse_lines(lines, self.layout)
+        reason = F.coalesce(F.col("reason"), logs.timeliness())
+        keep = [c for c in ("line_id", "arrived", "sender", "line") if c in lines.columns]
+        return parsed.select(*keep, "ts", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        BatchReportLog(batch.sparkSession, self.out_path).write(self.quarantined(batch), batch_id)
+
+    def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        return _start(lines, self._write_batch, self.checkpoint, trigger)
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        return BatchReportLog(spark, self.out_path).read()

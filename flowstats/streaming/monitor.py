@@ -24,6 +24,7 @@ from flowstats.frames import Frame, tick_of_window
 from flowstats.operators import catalog
 from flowstats.operators.usage import SUMSQ_TYPE
 from flowstats.sources.snapshot_store import BatchReportLog
+from flowstats.streaming.ingest import LineQuarantine
 from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, TOO_LATE_S, counted_lines
 
 DIMS = ("protocol", "src_ip")
@@ -158,10 +159,17 @@ class Monitor(FrameStream):
 
 
 def run_bounded(monitor: FrameStream, spark: SparkSession, stream: DataFrame, batch_lines: DataFrame,
-                name: str | None = None) -> DataFrame:
-    """Run ``monitor`` over everything readable now, close the open frames, return the store."""
-    query = monitor.start(stream, trigger={"availableNow": True}, name=name)
-    query.awaitTermination()
+                name: str | None = None, quarantine: LineQuarantine | None = None) -> DataFrame:
+    """Run ``monitor`` (and its quarantine) over everything readable now.
+
+    Closes the frames still open at the end of the bounded feed and returns
+    the monitor's output.
+    """
+    queries = [monitor.start(stream, trigger={"availableNow": True}, name=name)]
+    if quarantine is not None:
+        queries.append(quarantine.start(stream, trigger={"availableNow": True}))
+    for query in queries:
+        query.awaitTermination()
     monitor.drain(spark, batch_lines)
     return monitor.results(spark)
 

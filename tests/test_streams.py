@@ -98,3 +98,15 @@ def test_ingest_restart_neither_loses_nor_duplicates(spark, small_dir, scratch):
     got = job.packets(spark)
     assert got.count() == got.select("line_id").distinct().count() == logs.parse_wire_lines(lines).count()
     assert job.quarantine(spark).count() == logs.rejected_wire_lines(lines).count()
+
+
+def test_monitor_quarantine_holds_every_uncounted_line(spark, small_dir, scratch):
+    from flowstats.streaming.ingest import LineQuarantine
+    lines = spark.read.parquet(f"{small_dir}/wire_lines.parquet")
+    job = LineQuarantine(f"{scratch}/q", f"{scratch}/ck")
+    stream = spark.readStream.schema(WIRE_LINES).option("basePath", small_dir).parquet(f"{small_dir}/wire_lines.parquet*")
+    job.start(stream, trigger={"availableNow": True}).awaitTermination()
+    got = {r.line_id: r.reason for r in job.lines(spark).collect()}
+    rejected = {r.line_id: r.reason for r in logs.rejected_wire_lines(lines).collect()}
+    late = {r.line_id: r.reason for r in logs.late_and_future_lines(lines).collect()}
+    assert got == {**rejected, **late}
