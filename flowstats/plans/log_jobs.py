@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowstats.session import ensure_utc
+from flowstats.session import ensure_utc, new_run_dir
 from flowstats.sources import logs
 from flowstats.sources.tables import read_table
 
@@ -170,24 +170,25 @@ def late_and_future_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_stored_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored log replayed as wire lines, one every half second from the start.
 
-    With ``out_dir`` the lines are also written there as text files in
-    position order.
+    The lines are written as text files in position order to ``out_dir``
+    (default: a new folder under the session's checkpoint root), ready to be
+    served as a feed.
     """
     stamped = logs.stamp_stored_logs(_read(spark, data_dir, "stored_logs"))
-    if out_dir is not None:
-        logs.write_lines_in_order(stamped, out_dir, "position")
+    logs.write_lines_in_order(stamped, out_dir or new_run_dir(spark, "stamped-log"), "position")
     return stamped.select("line_no", "ts", "line")
 
 
 def write_wire_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Captured packets as wire-layout lines; unwritable packets are reported.
 
-    With ``out_dir`` the lines go to ``out_dir/lines`` as text and the
-    rejected packets, with the field at fault, to ``out_dir/rejected``.
+    The lines go to ``out_dir/lines`` as text and the rejected packets, with
+    the field at fault, to ``out_dir/rejected`` (default ``out_dir``: a new
+    folder under the session's checkpoint root).
     """
     packets = _read(spark, data_dir, "packets")
     lines = logs.wire_log_lines(packets)
-    if out_dir is not None:
-        lines.select("line").write.text(f"{out_dir}/lines")
-        logs.unwritable_packets(packets).write.parquet(f"{out_dir}/rejected")
+    out_dir = out_dir or new_run_dir(spark, "wire-log")
+    lines.select("line").write.text(f"{out_dir}/lines")
+    logs.unwritable_packets(packets).write.parquet(f"{out_dir}/rejected")
     return lines

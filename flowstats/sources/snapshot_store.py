@@ -48,14 +48,19 @@ class SnapshotStore:
         checkpoint folder first, since the write overwrites the files they
         were read from.
         """
+        fresh = fresh.select(*[F.col(c) for c in COLUMNS]).withColumn("part", self._part())
+        try:
+            stored = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            # A new store: nothing to replace and nothing read from the target.
+            fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("part").parquet(self.path)
+            return
         # Several branches read the fresh rows: compute them once.
-        fresh = fresh.select(*[F.col(c) for c in COLUMNS]).withColumn("part", self._part()).persist()
+        fresh = fresh.persist()
         try:
             touched = fresh.select("part").distinct()
-            try:
-                existing = self.spark.read.parquet(self.path).join(touched, "part", "left_semi")
-            except AnalysisException:
-                existing = self.read().withColumn("part", self._part())
+            existing = stored.join(touched, "part", "left_semi")
             replaced = fresh.select(*IDENTITY).distinct()
             kept = existing.join(replaced, [existing[c].eqNullSafe(replaced[c]) for c in IDENTITY], "left_anti")
             merged = kept.select(*COLUMNS, "part").unionByName(fresh).checkpoint()
