@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowstats.sources import logs
@@ -44,12 +42,3 @@ def counted_lines(lines: DataFrame, layout: str = "wire", keep: tuple[str, ...]
     records = logs.accepted(parsed, keep, layout)
     return records.where(logs.timeliness("ts", "arrived", too_late_s, future_s).isNull())
 
-
-def watermark_of(query) -> datetime | None:
-    """The event-time watermark a finished or running query reached (None if unset)."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    value = datetime.strptime(mark.replace("Z", "+0000"), "%Y-%m-%dT%H:%M:%S.%f%z")
-    return None if value.timestamp() <= 0 else value.astimezone(timezone.utc).replace(tzinfo=None)
