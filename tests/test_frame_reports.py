@@ -125,3 +125,11 @@ def test_pane_usage_equals_window_usage(spark, small_dir, span, slide):
     by_window = frame_usage(counted_packets(packets, ["ts", "data_size", "src_ip"]), "src_ip", frame)
     by_pane = pane_usage(packets, "src_ip", frame, bucket_s=60)
     assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, by_pane.collect()))
+
+
+@pytest.mark.parametrize("h", ["0.1", "0.25", "0.5"])
+def test_fewer_than_one_over_h_keys_are_heavy(spark, small_dir, h):
+    from flowstats.sources.tables import read_table
+    u = usage(read_table(spark, small_dir, "packets"), "src_ip", Frame(15, 2))
+    per_tick = reports.heavy_hitters(u, "src_ip", h).groupBy("tick").count()
+    assert per_tick.where(F.col("count") >= 1 / float(h)).count() == 0

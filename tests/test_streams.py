@@ -110,3 +110,17 @@ def test_monitor_quarantine_holds_every_uncounted_line(spark, small_dir, scratch
     rejected = {r.line_id: r.reason for r in logs.rejected_wire_lines(lines).collect()}
     late = {r.line_id: r.reason for r in logs.late_and_future_lines(lines).collect()}
     assert got == {**rejected, **late}
+
+
+def test_replayed_batch_replaces_its_rows(spark, small_dir, scratch):
+    from flowstats.streaming.monitor import Monitor, keyed_usage
+    from flowstats.streaming.feed import counted_lines
+    lines = spark.read.parquet(f"{small_dir}/wire_lines.parquet")
+    closed = keyed_usage(counted_lines(lines), Frame(15, 2))
+    monitor = Monitor([(2, "10"), (4, "0.1")], Frame(15, 2), f"{scratch}/log", f"{scratch}/ck")
+    monitor._write_batch(closed, 7)
+    first = sorted(map(tuple, monitor.results(spark).collect()))
+    monitor._write_batch(closed, 7)
+    assert sorted(map(tuple, monitor.results(spark).collect())) == first
+    monitor._write_batch(closed.where(F.col("dim") == "protocol"), 7)
+    assert {r.query_id for r in monitor.results(spark).collect()} == {2}
