@@ -20,6 +20,7 @@ from flowstats.plans.log_jobs import _LABELLED, _WIRE
 from flowstats.session import ensure_utc, new_run_dir
 from flowstats.sources.tables import read_stream_table, read_table
 from flowstats.streaming.dedup import drop_recent_repeats
+from flowstats.streaming.feed import state_partitions
 from flowstats.streaming.ingest import PACKET_COLUMNS as INGEST_COLUMNS
 from flowstats.streaming.ingest import LineQuarantine, PacketIngest, WatchlistAlerts
 from flowstats.streaming.monitor import FrameStream, Monitor, run_bounded
@@ -268,9 +269,10 @@ def dedup_wire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without lines whose exact text arrived within the previous 10 minutes."""
     run_dir = new_run_dir(spark, "dedup")
     stream, _ = _feed(spark, data_dir)
-    query = (drop_recent_repeats(stream).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{run_dir}/checkpoint")
-             .trigger(availableNow=True).start(f"{run_dir}/kept"))
+    writer = (drop_recent_repeats(stream).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True))
+    with state_partitions(spark):
+        query = writer.start(f"{run_dir}/kept")
     query.awaitTermination()
     return spark.read.parquet(f"{run_dir}/kept")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowstats.sources import logs
@@ -42,3 +44,23 @@ def counted_lines(lines: DataFrame, layout: str = "wire", keep: tuple[str, ...]
     records = logs.accepted(parsed, keep, layout)
     return records.where(logs.timeliness("ts", "arrived", too_late_s, future_s).isNull())
 
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries with ``partitions`` shuffle (and state) partitions.
+
+    A stateful query keeps the partition count it first started with for
+    its whole life (it is recorded in the checkpoint), so it is chosen here
+    rather than inherited from whatever the session happens to use; the
+    default is the cluster's default parallelism. The session's own setting
+    is restored once the queries have started.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, previous)

@@ -25,7 +25,7 @@ from flowstats.operators import catalog
 from flowstats.operators.usage import SUMSQ_TYPE
 from flowstats.sources.snapshot_store import BatchReportLog
 from flowstats.streaming.ingest import LineQuarantine
-from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, TOO_LATE_S, counted_lines
+from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, TOO_LATE_S, counted_lines, state_partitions
 
 DIMS = ("protocol", "src_ip")
 
@@ -66,9 +66,10 @@ class FrameStream:
     def __init__(self, frame: Frame, out_path: str, checkpoint: str, emit, dims=DIMS,
                  time_col: str = "snapshot_time", lateness_s: int = SAFE_LATENESS_S,
                  layout: str = "wire", too_late_s: int | None = None, future_s: int | None = None,
-                 echo: bool = False):
+                 echo: bool = False, partitions: int | None = None):
         self.frame = frame
         self.echo = echo
+        self.partitions = partitions
         self.store_path = out_path
         self.checkpoint = checkpoint
         self.emit = emit
@@ -108,7 +109,8 @@ class FrameStream:
         writer = writer.trigger(**(trigger or {"processingTime": f"{self.frame.slide_s} seconds"}))
         if name:
             writer = writer.queryName(name)
-        return writer.start()
+        with state_partitions(lines.sparkSession, self.partitions):
+            return writer.start()
 
     def drain(self, spark: SparkSession, lines: DataFrame) -> None:
         """Close, from the bounded ``lines`` in batch, every frame the stream left open.
