@@ -26,3 +26,13 @@ def test_frame_filter_reaches_the_scan(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(fr.heavy_protocols(spark, small_dir))
     assert "ReadSchema: struct<packet_id:bigint,ts:timestamp,protocol:string,data_size:bigint>" in plan
+
+
+def test_no_job_gathers_rows_into_one_partition(spark, small_dir):
+    from flowstats.plans import bloom_jobs as bj
+    from flowstats.plans import snapshot_jobs as sj
+    jobs = [fr.usage_by_ip, fr.heavy_ips, fr.top_ips, fr.outlier_ips, fr.peer_outlier_ips, fr.frame_stats,
+            sj.snapshot_as_of, sj.snapshot_lookup, sj.snapshot_series, sj.dashboard_series, sj.on_demand_report,
+            bj.watchlist_screen, bj.watchlist_traffic_report]
+    for job in jobs:
+        assert "SinglePartition" not in _plan(job(spark, small_dir)), job.__name__
