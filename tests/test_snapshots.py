@@ -99,3 +99,21 @@ def test_store_snapshots_keeps_history_and_adds_reports(spark, small_dir, scratc
     kept = history.join(fresh.select(*ident).distinct(), ident, "left_anti").select(*ident, "key", "value")
     expected = kept.unionByName(fresh.select(*ident, "key", "value"))
     assert sorted(merged.collect()) == sorted(expected.collect())
+
+
+def test_on_demand_with_a_huge_span_covers_the_whole_history(spark, small_dir):
+    from flowstats.operators.on_demand import on_demand_reports
+    from flowstats.sources.tables import read_table
+    packets = read_table(spark, small_dir, "packets")
+    # A made-up request whose span reaches far before any packet.
+    req = spark.createDataFrame([(1, "2024-05-07 00:00:00", 2, "3", 10**11)],
+                                "request_id long, at string, query_id int, param string, span_s long").select(
+        "request_id", F.col("at").cast("timestamp").alias("at"), "query_id",
+        F.col("param").cast("decimal(18,6)").alias("param"), "span_s")
+    got = sorted((r.key, r.value, r.rank) for r in on_demand_reports(packets, req).collect())
+    expected = duck_rows("""
+        SELECT protocol, count(*) AS n FROM (
+          SELECT packet_id, any_value(protocol) AS protocol FROM packets
+          WHERE ts IS NOT NULL AND protocol IS NOT NULL AND data_size IS NOT NULL AND ts < TIMESTAMP '2024-05-07'
+          GROUP BY packet_id) GROUP BY protocol ORDER BY n DESC, protocol LIMIT 3""", small_dir)
+    assert got == sorted((k, n, i + 1) for i, (k, n) in enumerate(expected))
