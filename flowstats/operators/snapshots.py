@@ -27,6 +27,15 @@ PROTOCOL_WEIGHTS = (10.0, 50.0)
 ADDRESS_WEIGHTS = (5.0, 20.0)
 
 
+# Largest epoch second a timestamp can hold (9999-12-31 23:59:59 UTC).
+MAX_EPOCH_S = 253_402_300_799
+
+
+def _epoch_time(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; NULL when out of the timestamp range."""
+    return F.when(seconds.between(F.lit(-MAX_EPOCH_S), F.lit(MAX_EPOCH_S)), F.timestamp_seconds(seconds))
+
+
 def whole_second(ts: Column | str) -> Column:
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(MICROS)))
@@ -48,7 +57,7 @@ def snapshot_import(fields: DataFrame) -> DataFrame:
     rows = (fields.where(name.rlike(HASH_NAME_PATTERN) & F.col("value").rlike(INTEGRAL_PATTERN))
             .select(
                 "hash_name",
-                F.timestamp_seconds(part(1).try_cast("bigint")).alias("snapshot_time"),
+                _epoch_time(part(1).try_cast("bigint")).alias("snapshot_time"),
                 part(2).try_cast("int").alias("query_id"),
                 part(3).try_cast(PARAM).alias("param"),
                 part(5).try_cast("bigint").alias("span_s"),

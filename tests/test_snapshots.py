@@ -117,3 +117,9 @@ def test_on_demand_with_a_huge_span_covers_the_whole_history(spark, small_dir):
           WHERE ts IS NOT NULL AND protocol IS NOT NULL AND data_size IS NOT NULL AND ts < TIMESTAMP '2024-05-07'
           GROUP BY packet_id) GROUP BY protocol ORDER BY n DESC, protocol LIMIT 3""", small_dir)
     assert got == sorted((k, n, i + 1) for i, (k, n) in enumerate(expected))
+
+
+def test_import_skips_names_outside_the_time_range(spark):
+    fields = _fields(spark, [("99999999999999999_1_0.1_15", "http", "1.0"), ("1704067216_1_0.1_15", "http", "2.0")])
+    rows = snap.snapshot_import(fields).collect()
+    assert [(r.hash_name, r.value) for r in rows] == [("1704067216_1_0.1_15", 2)]
