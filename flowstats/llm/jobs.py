@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowstats.llm import packing, token_files
+from flowstats.llm import near_duplicates, packing, token_files
 from flowstats.session import table_path
 
 
@@ -27,3 +27,8 @@ def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack(_read(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share 80% of their word pairs."""
+    return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), width=2)
