@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowstats.llm import near_duplicates, packing, token_files
+from flowstats.llm import decontamination, near_duplicates, packing, secrets, token_files
 from flowstats.session import table_path
 
 
@@ -32,3 +32,14 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share 80% of their word pairs."""
     return near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), width=2)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report which documents hold passages of ten words or more from the test items."""
+    return decontamination.contamination(
+        _read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets in all documents."""
+    return secrets.secrets(_read(spark, data_dir, "documents"))
