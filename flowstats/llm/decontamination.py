@@ -107,3 +107,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
                     F.sha2(F.coalesce(F.array_join("item_ids", ","), F.lit("")), 256)
                     .alias("items_sha256"),
                     (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"), F.coalesce("n_near", F.lit(0)).alias("n_near")))
+
+
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without those that hold a passage of ``items``."""
+    keyed = docs.withColumn("_text_key", F.coalesce(F.xxhash64("text"), F.lit(0)))
+    found = occurrences(keyed.select("text", F.col("_text_key").alias("text_key")), items, window)
+    folder = new_run_dir(docs.sparkSession, "contaminated")
+    found.filter("exact").select(F.col("text_key").alias("_text_key")).distinct().write.parquet(folder)
+    return keyed.join(docs.sparkSession.read.parquet(folder), "_text_key", "left_anti").select(docs.columns)

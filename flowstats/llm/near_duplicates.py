@@ -128,14 +128,12 @@ def confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int,
             .select("a", "b", "left", "right").mapInArrow(linked, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document ``doc_id, text_key, n_shingles, component_id`` and ``first``.
 
-    ``component_id`` is the smallest ``doc_id`` that links reach from the
-    document, itself included, and ``kept`` is true for that document. Words
-    are separated by ASCII white space and A-Z count as a-z. Documents
-    without words link with nothing and are kept; with a null ``doc_id`` a
-    document takes part in links but is never the smallest.
+    ``first`` names the one document that stands for the group: its smallest
+    ``doc_id`` and, where rows repeat that, their smallest ``text_key``.
+    Documents without words have neither.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -148,8 +146,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stored(
         signed.filter("digest IS NOT NULL").groupBy("digest")
         .agg(F.min(F.struct("doc_id", "text_key", "signature")).alias("one"),
-             F.min("doc_id").alias("least"))
-        .select("digest", "one.*", "least", F.monotonically_increasing_id().alias("node")),
+             F.min("doc_id").alias("least"),
+             F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key"))
+             .alias("first"))
+        .select("digest", "one.*", "least", "first", F.monotonically_increasing_id().alias("node")),
         "classes")
 
     keys = index_keys(classes)
@@ -178,9 +178,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         groups = components(links.union(more))
 
     labelled = classes.join(groups, "node", "left").select(
-        "digest", "least", F.coalesce("component", "node").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = labelled.join(smallest, "component").select("digest", "component_id")
+        "digest", "least", "first", F.coalesce("component", "node").alias("component"))
+    smallest = labelled.groupBy("component").agg(
+        F.min("least").alias("component_id"), F.min("first").alias("first"))
+    found = labelled.drop("least", "first").join(smallest, "component").drop("component")
     return signed.join(found, "digest", "left").select(
+        "doc_id", "text_key", "n_shingles", "component_id", "first")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach from the
+    document, itself included, and ``kept`` is true for that document. Words
+    are separated by ASCII white space and A-Z count as a-z. Documents
+    without words link with nothing and are kept; with a null ``doc_id`` a
+    document takes part in links but is never the smallest.
+    """
+    return groups_of(docs, width, percent).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group; those without words all stay."""
+    rows = groups_of(docs, width, percent)
+    one = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+                                     & (F.col("text_key") == F.col("first.text_key")))
+    folder = new_run_dir(docs.sparkSession, "kept-documents")
+    (rows.filter(one).groupBy(F.col("doc_id").alias("of"), F.coalesce("text_key", F.lit(0)).alias("of_key"))
+     .agg((F.count("first") > 1).alias("repeated")).write.parquet(folder))
+    kept = docs.sparkSession.read.parquet(folder)
+    key = F.coalesce(F.xxhash64("text"), F.lit(0))
+    found = docs.join(kept, docs.doc_id.eqNullSafe(F.col("of")) & (key == F.col("of_key")))
+    single = found.filter("NOT repeated").select(docs.columns)
+    # Only rows that repeat an id and its text have to be brought together.
+    return single.union(found.filter("repeated").dropDuplicates(["of", "of_key"]).select(docs.columns))
