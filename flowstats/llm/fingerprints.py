@@ -23,7 +23,7 @@ from flowstats.llm.text_batches import slices
 from flowstats.session import new_run_dir
 
 #: Moments sampled from a text, one byte each, and rows of a band.
-SAMPLES, BAND = 128, 8
+SAMPLES, BAND = 128, 4
 _CLOCK, _CLASSES = 4096, 128
 _RANDOM = np.random.default_rng(11)
 _FLIPS = _RANDOM.random((2 * _CLOCK, _CLASSES)) < 0.5

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flowstats.llm.text_batches import flat_bytes, slices
 
-WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 16
+WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
 UNKNOWN = "und"
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 32
@@ -109,7 +109,7 @@ def learn(docs: DataFrame, learnable: Column, per_language: int = 1500) -> Netwo
     The sample is bounded by that parameter. Rows are drawn by a hash of
     ``doc_id``, one stretch of 1,000 characters of each.
     """
-    labelled = docs.filter(learnable & F.col("lang").isNotNull() & (F.length("text") > 0))
+    labelled = docs.filter(learnable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return None
@@ -120,18 +120,28 @@ def learn(docs: DataFrame, learnable: Column, per_language: int = 1500) -> Netwo
     rows = (labelled.filter(draw <= share[F.col("lang")])
             .select("lang", F.substring("text", start, F.lit(1000)).alias("text"))
             .limit(2 * per_language * len(counts)).collect())
+    rows = [r for r in rows if r.text]
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    """Which texts hold a letter of any script."""
+    data, rows = flat_bytes(texts)
+    folded = _FOLD[data]
+    before = np.append(0, np.cumsum((folded >= 0x61) & (folded <= 0x7A)))
+    found = before[rows[1:]] > before[rows[:-1]]
+    for i in np.flatnonzero(~found & (np.diff(rows) > 0)):
+        found[i] = any(map(str.isalpha, texts[int(i)].as_py()))
+    return found
+
+
 def predict(docs: DataFrame, network: Network | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, from the whole of ``text``.
 
     A text that is null or has no letter is ``und`` with score 0; so is every
     text when there is no network.
     """
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score", "has_letter")]
-    kept = docs.select(*columns, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-                       .alias("has_letter"))
+    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -144,16 +154,16 @@ def predict(docs: DataFrame, network: Network | None) -> DataFrame:
                     np.add.at(total, owner[at: at + 128], odds)
             best = total.argmax(axis=1)
             score = total[np.arange(n), best] / np.maximum(total.sum(axis=1), 1e-9)
-            known = batch.column("has_letter").to_numpy(zero_copy_only=False) & (network is not None)
+            known = _has_letter(batch.column("text")) & (network is not None)
             names = [network.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns), pa.array(names, pa.string()),
                  pa.array(np.where(known, np.minimum(score, 1), 0.0), pa.float64())],
                 [*columns, "lang_pred", "score"])
 
-    schema = kept.drop("has_letter").withColumns(
-        {"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return kept.mapInArrow(run, schema)
+    docs = docs.select(*columns)
+    schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    return docs.mapInArrow(run, schema)
 
 
 def held_out(docs: DataFrame) -> Column:

@@ -32,6 +32,8 @@ from flowstats.session import new_run_dir
 #: 2 * POSITIONS / CHUNK - 1 = 41 of them are all met. A pair at similarity 0.8
 #: differs in 25 on average and in more than 41 about once in 4,000 pairs.
 POSITIONS, CHUNK = 126, 6
+#: Members of a bucket's largest group that stand for it in a comparison of groups.
+PIVOTS = 4
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -128,6 +130,27 @@ def confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int,
             .select("a", "b", "left", "right").mapInArrow(linked, "a long, b long"))
 
 
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members (key, node, component) of buckets that hold more than one component."""
+    grouped = members.join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    several = (grouped.groupBy("key")
+               .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("key"))
+    return grouped.join(several, "key")
+
+
+def _through_pivots(rest: DataFrame, turn: int) -> DataFrame:
+    """Pairs of one member of each component with PIVOTS members of its bucket's largest one."""
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * PIVOTS + i)), "node"))["node"]
+             for i in range(PIVOTS)]
+    chosen = rest.groupBy("key", "component").agg(F.count("*").alias("n"), F.array(*drawn).alias("some"))
+    largest = chosen.groupBy("key").agg(F.max(F.struct("n", "component", "some")).alias("top"))
+    return (chosen.join(largest, "key").filter("component <> top.component")
+            .select(F.col("some")[0].alias("x"), F.explode("top.some").alias("y"))
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+
+
 def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document ``doc_id, text_key, n_shingles, component_id`` and ``first``.
 
@@ -161,18 +184,28 @@ def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
     links = stored(confirmed(docs, classes, stars, width, percent), "star-links")
     groups = components(links)
 
-    # Buckets that still hold several groups: compare across groups.
-    grouped = members.join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    open_keys = (grouped.groupBy("key")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low < high").select("key"))
-    rest = stored(grouped.join(open_keys, "key"), "rest")
+    # Buckets that still hold several groups: compare groups through a few members as long as
+    # that joins some and a full comparison would cost more than a pass over the buckets.
+    turn = 0
+    while True:
+        rest = stored(_open_buckets(members, groups), f"rest-{turn}")
+        sizes = rest.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
+        work = (sizes.groupBy("key").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n")))
+                                         .alias("pairs")).agg(F.sum("pairs")).first()[0] or 0)
+        if work <= 2 * PIVOTS * rest.count():
+            break
+        pairs = stored(_through_pivots(rest, turn), f"pivots-{turn}")
+        more = stored(confirmed(docs, classes, pairs, width, percent), f"pivot-links-{turn}")
+        turn += 1
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = components(links)
+
     other = rest.toDF("key", "other", "other_component")
-    across = (rest.join(other, "key").filter("node < other AND component <> other_component")
-              .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    across = stored(across, "across")
+    across = stored(rest.join(other, "key").filter("node < other AND component <> other_component")
+                    .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+                    .join(stars, ["a", "b"], "left_anti"), "across")
     more = stored(confirmed(docs, classes, across, width, percent), "more-links")
     if not more.isEmpty():
         groups = components(links.union(more))
