@@ -31,7 +31,8 @@ def _sq(size: Column) -> Column:
 def _deviation_sum(n: Column, total: Column, sumsq: Column) -> Column:
     """``n * sumsq - total^2``: exact decimal when it fits, else double."""
     nd, bd = n.cast("decimal(20,0)"), total.cast("decimal(20,0)")
-    exact = (nd * sumsq.try_cast("decimal(38,0)") - bd * bd).cast("double")
+    exact = F.try_subtract(F.try_multiply(nd, sumsq.try_cast("decimal(38,0)")),
+                           F.try_multiply(bd, bd)).cast("double")
     approx = n.cast("double") * sumsq - total.cast("double") * total.cast("double")
     return F.coalesce(exact, approx)
 
@@ -72,8 +73,12 @@ def panes(packets: DataFrame, key: str, frame: Frame, id_col: str | None = "pack
     cols = [F.col(ts), F.col(size), F.col(key)] + ([F.col(id_col)] if id_col else [])
     # A TIMESTAMP_NTZ input is read as UTC wall time (sessions run in UTC).
     instant = F.col(ts).cast("timestamp")
+    first, last = _pane_ticks(frame)
     rows = (packets.where(cond).select(*cols)
             .withColumn("_pane", F.floor(F.unix_micros(instant) / F.lit(pane)) * F.lit(pane))
+            # Readers of the panes filter on this too; here it keeps their scans alike, so that
+            # Spark reads and shuffles the packets once for all of them.
+            .where(F.col("_pane").isNotNull() & (first <= last))
             .repartition("_pane", key))
     if id_col:
         rows = rows.distinct()

@@ -87,16 +87,17 @@ class BatchReportLog:
         self.path = path
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+        # The partition is written as a folder of its own, so that a batch without rows
+        # replaces earlier ones too and leaves its schema to readers.
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
     def read(self, with_batch: bool = False) -> DataFrame:
         try:
             df = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
-        return df if with_batch else df.drop("batch_id")
+        return df.withColumn("batch_id", F.col("batch_id").cast("bigint")) if with_batch \
+            else df.drop("batch_id")
 
     def last_tick(self, time_col: str = "snapshot_time"):
         """Newest tick written by the stream itself (drain rows excluded), or None."""

@@ -5,9 +5,9 @@ dropped) arrived at most ``window_s`` before it, in ``(arrived, line_id)``
 order. Spark's ``dropDuplicatesWithinWatermark`` forgets a text a fixed time
 after its first copy; here every copy extends the memory, so the job keeps
 per text the arrival of its latest copy in Structured Streaming state
-(``applyInPandasWithState``), vectorised over each batch's copies, and lets
-the state expire through an event-time timeout once no copy can follow
-within the window.
+(``applyInPandasWithState``), vectorised over each batch's copies. Lines may
+be delivered up to a day behind newer ones; a text is forgotten once no copy
+can follow within the window.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _keep_recent_first(window_us: int):
         arrived = pdf["arrived"].to_numpy().astype("datetime64[us]").astype(np.int64)
         prior = state.get[0] if state.exists else None
         if len(pdf) == 1:
-            keep = prior is None or arrived[0] - prior > window_us
+            keep = prior is None or abs(arrived[0] - prior) > window_us
             last = int(arrived[0])
             out = pdf if keep else pdf.iloc[0:0]
         else:
@@ -48,25 +48,26 @@ def _keep_recent_first(window_us: int):
             previous = np.empty_like(arrived)
             previous[1:] = arrived[:-1]
             gaps = arrived - previous
-            first_kept = prior is None or arrived[0] - prior > window_us
+            first_kept = prior is None or abs(arrived[0] - prior) > window_us
             keep = gaps > window_us
             keep[0] = first_kept
             last = int(arrived[-1])
             out = pdf.iloc[order[keep]]
+        last = last if prior is None else max(last, prior)
         state.update((last,))
         state.setTimeoutTimestamp(last // 1000 + window_ms + 1)
         yield out[["line_id", "arrived", "sender", "line"]]
     return step
 
 
-def drop_recent_repeats(lines: DataFrame, window_s: int = 600, delay_s: int = 1) -> DataFrame:
+def drop_recent_repeats(lines: DataFrame, window_s: int = 600, late_s: int = 86_400) -> DataFrame:
     """Streaming: keep a line unless its exact text arrived within ``window_s`` before.
 
-    The feed must be read in arrival order; ``delay_s`` is the watermark delay
-    on ``arrived``.
+    A line that is delivered late is compared with the newest copy so far.
+    ``late_s`` is how far behind the newest line of earlier deliveries a line
+    may arrive; texts are remembered for as long.
     """
-    watermarked = lines.withWatermark("arrived", f"{delay_s} seconds")
+    watermarked = lines.withWatermark("arrived", f"{late_s} seconds")
     return watermarked.groupBy("line").applyInPandasWithState(
         _keep_recent_first(window_s * MICROS), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
-

@@ -145,10 +145,20 @@ class FrameStream:
         return value
 
     def results(self, spark: SparkSession) -> DataFrame:
-        rows = BatchReportLog(spark, self.store_path).read()
+        """All reports written so far.
+
+        Frames that a drain closed early and the resumed stream has closed
+        since count once, as the stream wrote them.
+        """
+        log = BatchReportLog(spark, self.store_path)
+        rows = log.read(with_batch=True)
         if rows is None:
             raise RuntimeError(f"nothing written to {self.store_path} yet")
-        return rows
+        last = log.last_tick(self.time_col)
+        if last is not None:
+            rows = rows.where((F.col("batch_id") != BatchReportLog.DRAIN_BATCH)
+                              | (F.col(self.time_col) > F.lit(last)))
+        return rows.drop("batch_id")
 
 
 class Monitor(FrameStream):

@@ -8,10 +8,8 @@ from flowstats.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="flowstats-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    folder = tempfile.mkdtemp(prefix="flowstats-tests-")
+    session = build_session("local[*]", shuffle_partitions=8, **{"spark.checkpoint.dir": folder})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session

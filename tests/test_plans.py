@@ -36,3 +36,12 @@ def test_no_job_gathers_rows_into_one_partition(spark, small_dir):
             bj.watchlist_screen, bj.watchlist_traffic_report]
     for job in jobs:
         assert "SinglePartition" not in _plan(job(spark, small_dir)), job.__name__
+
+
+def test_share_and_outlier_reports_read_packets_once(spark, small_dir):
+    for job in (fr.heavy_ips, fr.outlier_ips, fr.heavy_protocols, fr.outlier_protocols):
+        df = job(spark, small_dir)
+        df.write.format("noop").mode("overwrite").save()
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1, job.__name__

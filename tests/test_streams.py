@@ -124,3 +124,60 @@ def test_replayed_batch_replaces_its_rows(spark, small_dir, scratch):
     assert sorted(map(tuple, monitor.results(spark).collect())) == first
     monitor._write_batch(closed.where(F.col("dim") == "protocol"), 7)
     assert {r.query_id for r in monitor.results(spark).collect()} == {2}
+
+
+def test_late_unique_line_is_kept_and_repeats_are_dropped(spark, scratch):
+    from flowstats.streaming.dedup import drop_recent_repeats
+    feed, out = f"{scratch}/feed", f"{scratch}/out"
+    at = datetime(2024, 1, 1, 12)
+
+    def deliver(rows):
+        rows = [(i, at + timedelta(seconds=s), "feed-01", line) for i, s, line in rows]
+        spark.createDataFrame(rows, WIRE_LINES).coalesce(1).write.mode("append").parquet(feed)
+        (drop_recent_repeats(spark.readStream.schema(WIRE_LINES).parquet(feed)).writeStream
+         .option("checkpointLocation", f"{scratch}/dedup").trigger(availableNow=True)
+         .format("parquet").option("path", out).start().awaitTermination())
+
+    deliver([(1, 0, "a"), (2, 1, ""), (3, 60, "b"), (4, 500, "")])
+    deliver([(5, 490, "late"), (6, 1000, ""), (7, 1700, ""), (8, 700, "a")])
+    assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 5, 7, 8]
+
+
+def test_feed_continued_after_a_drain_counts_each_frame_once(spark, scratch):
+    from flowstats.streaming.monitor import Monitor
+    feed = f"{scratch}/feed"
+    monitor = Monitor([(2, "10")], Frame(15, 2), f"{scratch}/log", f"{scratch}/ck")
+
+    def run():
+        stream = spark.readStream.schema(WIRE_LINES).parquet(feed)
+        monitor.start(stream, trigger={"availableNow": True}).awaitTermination()
+
+    _deliver(spark, _feed_rows(0, [(*g, _arrive(g[0])) for g in GOLDEN]), feed)
+    run()
+    monitor.drain(spark, spark.read.schema(WIRE_LINES).parquet(feed))
+    assert monitor.results(spark).count() > 0
+    _deliver(spark, _feed_rows(100, [("2024-01-01 02:00:00", "ntp", "10.0.0.8", 1,
+                                      datetime(2024, 1, 1, 2, 0, 1))]), feed)
+    run()
+    rows = monitor.results(spark).select("snapshot_time", "query_id", "key")
+    assert rows.count() == rows.distinct().count() > 0
+
+
+def test_report_without_rows_is_an_empty_table(spark, scratch):
+    from flowstats.streaming.monitor import Monitor
+    feed = f"{scratch}/feed"
+    _deliver(spark, _feed_rows(0, [("2024-01-01 00:00:05", "ntp", "10.0.0.8", 1,
+                                    datetime(2024, 1, 1, 0, 0, 5, 500000))]), feed)
+    monitor = Monitor([(3, "1")], Frame(15, 2), f"{scratch}/log", f"{scratch}/ck")
+    monitor.start(spark.readStream.schema(WIRE_LINES).parquet(feed),
+                  trigger={"availableNow": True}).awaitTermination()
+    monitor.drain(spark, spark.read.schema(WIRE_LINES).parquet(feed))
+    assert monitor.results(spark).count() == 0
+
+
+def test_extreme_sizes_leave_usage_reports_running(spark):
+    from flowstats.operators.usage import usage, with_m2
+    rows = [(i, datetime(2024, 1, 1, 0, 0, 5), "udp", n) for i, n in enumerate((7 * 10**18, 1, 2))]
+    packets = spark.createDataFrame(rows, "packet_id long, ts timestamp, protocol string, data_size long")
+    got = with_m2(usage(packets, "protocol", Frame(15, 2))).first()
+    assert (got.records, got.bytes) == (3, 7 * 10**18 + 3) and got.m2 > 3e37
