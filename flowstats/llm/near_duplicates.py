@@ -8,9 +8,9 @@ error; indexing every chunk once per masked position therefore meets every
 such pair. Links are then confirmed on the full sets.
 
 Documents with equal sets are one class from the start. In each index bucket
-all classes are compared with one of them first; only classes that this
-leaves in different groups are compared with each other, so a bucket with
-thousands of near copies costs thousands of comparisons, not their square.
+all classes are compared with one of them first. Classes that this leaves in
+different groups are compared by signature, block by block, and only near
+ones on their full sets.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ from flowstats.session import new_run_dir
 #: 2 * POSITIONS / CHUNK - 1 = 41 of them are all met. A pair at similarity 0.8
 #: differs in 25 on average and in more than 41 about once in 4,000 pairs.
 POSITIONS, CHUNK = 126, 6
-#: Members of a bucket's largest group that stand for it in a comparison of groups.
-PIVOTS = 4
+#: Pairs whose signatures differ in more positions are not compared on their sets: at a
+#: similarity of 0.8 that is one pair in ten million.
+FARTHEST = 50
+#: Members of a bucket that are compared with each other in one piece.
+BLOCK = 512
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -140,15 +143,81 @@ def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(several, "key")
 
 
-def _through_pivots(rest: DataFrame, turn: int) -> DataFrame:
-    """Pairs of one member of each component with PIVOTS members of its bucket's largest one."""
-    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(turn * PIVOTS + i)), "node"))["node"]
-             for i in range(PIVOTS)]
-    chosen = rest.groupBy("key", "component").agg(F.count("*").alias("n"), F.array(*drawn).alias("some"))
-    largest = chosen.groupBy("key").agg(F.max(F.struct("n", "component", "some")).alias("top"))
-    return (chosen.join(largest, "key").filter("component <> top.component")
-            .select(F.col("some")[0].alias("x"), F.explode("top.some").alias("y"))
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+def _pairs(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows with equal ``group`` (sorted), many at a time."""
+    left, step, waiting, n = np.arange(len(group)), 0, [], 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(group)]
+        left = left[group[left + step] == group[left]]
+        waiting.append((left, left + step))
+        n += len(left)
+        if n > 1 << 16 or not len(left):
+            yield tuple(np.concatenate(x) for x in zip(*waiting))
+            waiting, n = [], 0
+
+
+def _compared(rows: pa.Table, group: np.ndarray, closest: bool) -> pa.RecordBatch:
+    """Pairs within ``group`` of different components whose signatures are near."""
+    place = rows.column("key").to_numpy() >> 40
+    home, inner = rows.column("home").to_numpy(), rows.column("inner").to_numpy()
+    node, component = rows.column("node").to_numpy(), rows.column("component").to_numpy()
+    signs = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8)
+    signs = signs.reshape(len(rows), -1, CHUNK)
+    found = [np.empty((3, 0), np.int64)]
+    for a, b in _pairs(group):
+        wanted = (component[a] != component[b]) & (inner[a] | (home[a] != home[b]))
+        a, b = a[wanted], b[wanted]
+        # A pair is compared in the first of the buckets that it shares only.
+        for chunk in range(POSITIONS // CHUNK):
+            errors = (signs[a, chunk] != signs[b, chunk])
+            many = errors.sum(axis=1)
+            here = place[a] // CHUNK == chunk
+            wanted = np.where(here, np.where(many == 1, errors.argmax(axis=1), 0) == place[a] % CHUNK,
+                              (many > 1) | (place[a] // CHUNK < chunk))
+            a, b = a[wanted], b[wanted]
+        apart = (signs[a] != signs[b]).sum(axis=(1, 2))
+        found.append(np.stack([apart, a, b])[:, apart <= FARTHEST])
+    apart, a, b = np.concatenate(found, axis=1)
+    if closest:
+        low, high = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
+        order = np.lexsort((apart, high, low))
+        low, high, a, b = low[order], high[order], a[order], b[order]
+        first = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[:len(a)]
+        a, b = a[first], b[first]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b]))], ["a", "b"])
+
+
+def near_pairs(members: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
+    """Pairs (a, b) that share a bucket, not a component, and have near signatures.
+
+    ``closest`` returns only the nearest pairs of any two components. Buckets
+    are compared in blocks of about BLOCK members, each pair of blocks by itself.
+    """
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rows = members.join(sizes, "key").withColumn("home", F.pmod(F.xxhash64("node"), "blocks")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rows = (rows.withColumn("group", F.xxhash64("key", F.least("home", "other"), F.greatest("home", "other")))
+            .join(classes.select("node", "signature"), "node")
+            .select("group", "key", "home", (F.col("home") == F.col("other")).alias("inner"),
+                    "node", "component", "signature")
+            .repartition("group").sortWithinPartitions("group", "key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]).combine_chunks() if held else table
+            group = held.column("group").to_numpy()
+            cut = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            if cut:
+                yield _compared(held.slice(0, cut), group[:cut], closest)
+                held = held.slice(cut)
+        if held:
+            yield _compared(held, held.column("group").to_numpy(), closest)
+
+    return rows.mapInArrow(run, "a long, b long").distinct()
 
 
 def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -184,31 +253,15 @@ def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
     links = stored(confirmed(docs, classes, stars, width, percent), "star-links")
     groups = components(links)
 
-    # Buckets that still hold several groups: compare groups through a few members as long as
-    # that joins some and a full comparison would cost more than a pass over the buckets.
-    turn = 0
-    while True:
+    # Buckets that still hold several groups: the nearest pairs first, as they join most
+    # groups, then every pair that is left between different ones.
+    for turn, closest in enumerate((True, False)):
         rest = stored(_open_buckets(members, groups), f"rest-{turn}")
-        sizes = rest.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
-        work = (sizes.groupBy("key").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n")))
-                                         .alias("pairs")).agg(F.sum("pairs")).first()[0] or 0)
-        if work <= 2 * PIVOTS * rest.count():
-            break
-        pairs = stored(_through_pivots(rest, turn), f"pivots-{turn}")
-        more = stored(confirmed(docs, classes, pairs, width, percent), f"pivot-links-{turn}")
-        turn += 1
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        groups = components(links)
-
-    other = rest.toDF("key", "other", "other_component")
-    across = stored(rest.join(other, "key").filter("node < other AND component <> other_component")
-                    .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-                    .join(stars, ["a", "b"], "left_anti"), "across")
-    more = stored(confirmed(docs, classes, across, width, percent), "more-links")
-    if not more.isEmpty():
-        groups = components(links.union(more))
+        pairs = stored(near_pairs(rest, classes, closest), f"pairs-{turn}")
+        more = stored(confirmed(docs, classes, pairs, width, percent), f"links-{turn}")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = components(links)
 
     labelled = classes.join(groups, "node", "left").select(
         "digest", "least", "first", F.coalesce("component", "node").alias("component"))
