@@ -16,11 +16,11 @@ ones on their full sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowstats.llm.components import components
@@ -37,6 +37,8 @@ POSITIONS, CHUNK = 126, 6
 FARTHEST = 50
 #: Members of a bucket that are compared with each other in one piece.
 BLOCK = 512
+#: Bytes of sets that such a piece holds at most, or else a single set.
+BLOCK_BYTES = 32 << 20
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -88,9 +90,11 @@ def index_keys(classes: DataFrame) -> DataFrame:
     return classes.select("node", "signature").mapInArrow(run, "key long, node long")
 
 
-def _sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """The full shingle sets of the classes in ``pairs``, computed again from one text of each."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _sets(docs: DataFrame, classes: DataFrame, needed: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets of the ``needed`` nodes, computed again from one text of each.
+
+    Stored, as texts are the largest thing to read twice.
+    """
     chosen = classes.join(needed, "node").select(
         "node", F.col("doc_id").alias("of"), F.col("text_key").alias("of_key"), "digest")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(
@@ -103,28 +107,32 @@ def _sets(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int) ->
                 [batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["node", "hashes"])
 
-    return (texts.select("node", "text").mapInArrow(run, "node long, hashes binary")
-            .dropDuplicates(["node"]))
+    folder = new_run_dir(docs.sparkSession, "shingle-sets")
+    (texts.select("node", "text").mapInArrow(run, "node long, hashes binary")
+     .dropDuplicates(["node"]).write.parquet(folder))
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _alike(left: pa.Scalar, right: pa.Scalar, percent: int) -> bool:
+    """Whether two sets of sorted hashes share at least ``percent`` % of their union."""
+    x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
 
 
 def confirmed(docs: DataFrame, classes: DataFrame, pairs: DataFrame, width: int,
               percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets share at least ``percent`` % of their union."""
-    folder = new_run_dir(docs.sparkSession, "shingle-sets")
-    _sets(docs, classes, pairs, width).write.parquet(folder)
-    sets = docs.sparkSession.read.parquet(folder)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _sets(docs, classes, needed, width)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("right")), "b"))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x = np.frombuffer(left.as_buffer(), np.uint64)
-                y = np.frombuffer(right.as_buffer(), np.uint64)
-                at = np.searchsorted(x, y)
-                shared = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            keep = [_alike(*both, percent) for both in zip(batch.column("left"), batch.column("right"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # Pairs whose sizes alone rule them out are not sent to Python.
@@ -157,14 +165,14 @@ def _pairs(group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             waiting, n = [], 0
 
 
-def _compared(rows: pa.Table, group: np.ndarray, closest: bool) -> pa.RecordBatch:
-    """Pairs within ``group`` of different components whose signatures are near."""
+def _near(rows: pa.Table, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows within ``group`` of different components whose signatures are near."""
     place = rows.column("key").to_numpy() >> 40
     home, inner = rows.column("home").to_numpy(), rows.column("inner").to_numpy()
-    node, component = rows.column("node").to_numpy(), rows.column("component").to_numpy()
+    component = rows.column("component").to_numpy()
     signs = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8)
     signs = signs.reshape(len(rows), -1, CHUNK)
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((2, 0), np.int64)]
     for a, b in _pairs(group):
         wanted = (component[a] != component[b]) & (inner[a] | (home[a] != home[b]))
         a, b = a[wanted], b[wanted]
@@ -176,33 +184,23 @@ def _compared(rows: pa.Table, group: np.ndarray, closest: bool) -> pa.RecordBatc
             wanted = np.where(here, np.where(many == 1, errors.argmax(axis=1), 0) == place[a] % CHUNK,
                               (many > 1) | (place[a] // CHUNK < chunk))
             a, b = a[wanted], b[wanted]
-        apart = (signs[a] != signs[b]).sum(axis=(1, 2))
-        found.append(np.stack([apart, a, b])[:, apart <= FARTHEST])
-    apart, a, b = np.concatenate(found, axis=1)
-    if closest:
-        low, high = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
-        order = np.lexsort((apart, high, low))
-        low, high, a, b = low[order], high[order], a[order], b[order]
-        first = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[:len(a)]
-        a, b = a[first], b[first]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b]))], ["a", "b"])
-
-
-def near_pairs(members: DataFrame, classes: DataFrame, closest: bool) -> DataFrame:
-    """Pairs (a, b) that share a bucket, not a component, and have near signatures.
-
-    ``closest`` returns only the nearest pairs of any two components. Buckets
-    are compared in blocks of about BLOCK members, each pair of blocks by itself.
+        near = (signs[a] != signs[b]).sum(axis=(1, 2)) <= FARTHEST
+        found.append(np.stack([a[near], b[near]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _in_blocks(members: DataFrame, size: Column, compare: Callable, schema: str) -> DataFrame:
+    """Apply ``compare(rows, a, b)`` to the near pairs of rows ``a``, ``b`` of all buckets.
+
+    ``members`` has key, node, component and signature. A bucket is cut into
+    blocks whose ``size`` adds up to about 1; each pair of blocks is a group of its own.
     """
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = members.groupBy("key").agg(F.ceil(F.sum(size)).alias("blocks"))
     rows = members.join(sizes, "key").withColumn("home", F.pmod(F.xxhash64("node"), "blocks")).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     rows = (rows.withColumn("group", F.xxhash64("key", F.least("home", "other"), F.greatest("home", "other")))
-            .join(classes.select("node", "signature"), "node")
-            .select("group", "key", "home", (F.col("home") == F.col("other")).alias("inner"),
-                    "node", "component", "signature")
-            .repartition("group").sortWithinPartitions("group", "key"))
+            .withColumn("inner", F.col("home") == F.col("other")).drop("blocks", "other")
+            .repartition("group").sortWithinPartitions("group"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -212,12 +210,46 @@ def near_pairs(members: DataFrame, classes: DataFrame, closest: bool) -> DataFra
             group = held.column("group").to_numpy()
             cut = int(np.searchsorted(group, group[-1])) if len(group) else 0
             if cut:
-                yield _compared(held.slice(0, cut), group[:cut], closest)
+                yield compare(held, *_near(held.slice(0, cut), group[:cut]))
                 held = held.slice(cut)
         if held:
-            yield _compared(held, held.column("group").to_numpy(), closest)
+            yield compare(held, *_near(held, held.column("group").to_numpy()))
+
+    return rows.mapInArrow(run, schema).distinct()
+
 
-    return rows.mapInArrow(run, "a long, b long").distinct()
+def _due(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """The bucket members that have to be compared on their sets."""
+    due = rows.select(["key", "node"]).take(np.unique(np.append(a, b))).combine_chunks()
+    return pa.RecordBatch.from_arrays([pa.array(c.to_numpy(), pa.int64()) for c in due.columns], ["key", "node"])
+
+
+def links_across(docs: DataFrame, classes: DataFrame, rest: DataFrame, width: int,
+                 percent: int) -> DataFrame:
+    """Links (a, b) between the components that share buckets in ``rest``.
+
+    One link of each two components in a group of rows is enough, so however
+    many pairs are compared, few rows come out.
+    """
+    folder = new_run_dir(docs.sparkSession, "due")
+    signed = rest.join(classes.select("node", "signature"), "node")
+    _in_blocks(signed, F.lit(1 / BLOCK), _due, "key long, node long").write.parquet(folder)
+    due = docs.sparkSession.read.parquet(folder)
+    sets = _sets(docs, classes, due.select("node").distinct(), width)
+
+    def linked(rows: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        hashes = rows.column("hashes").combine_chunks()
+        node, component = rows.column("node").to_numpy(), rows.column("component").to_numpy()
+        found = {}
+        for i, j in zip(a.tolist(), b.tolist()):
+            of = (min(component[i], component[j]), max(component[i], component[j]))
+            if of not in found and _alike(hashes[i], hashes[j], percent):
+                found[of] = (min(node[i], node[j]), max(node[i], node[j]))
+        ends = np.array(list(found.values()), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    size = F.greatest(F.lit(1 / BLOCK), F.length("hashes") / BLOCK_BYTES)
+    return _in_blocks(signed.join(due, ["key", "node"]).join(sets, "node"), size, linked, "a long, b long")
 
 
 def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -253,15 +285,10 @@ def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
     links = stored(confirmed(docs, classes, stars, width, percent), "star-links")
     groups = components(links)
 
-    # Buckets that still hold several groups: the nearest pairs first, as they join most
-    # groups, then every pair that is left between different ones.
-    for turn, closest in enumerate((True, False)):
-        rest = stored(_open_buckets(members, groups), f"rest-{turn}")
-        pairs = stored(near_pairs(rest, classes, closest), f"pairs-{turn}")
-        more = stored(confirmed(docs, classes, pairs, width, percent), f"links-{turn}")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = components(links)
+    rest = stored(_open_buckets(members, groups), "rest")
+    more = stored(links_across(docs, classes, rest, width, percent), "more-links")
+    if not more.isEmpty():
+        groups = components(links.union(more))
 
     labelled = classes.join(groups, "node", "left").select(
         "digest", "least", "first", F.coalesce("component", "node").alias("component"))
