@@ -81,6 +81,7 @@ def test_near_duplicates_match_all_pairs(table):
     rows = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, width=2).collect()}
     assert [rows[i].component_id for i in range(len(texts))] == group
     assert [rows[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
+    assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
     kept = near_duplicates.keep_one(docs.union(docs), width=2)
     assert kept.filter("text <> ''").count() == len({g for g, s in zip(group, sets) if s})
 
