@@ -205,8 +205,14 @@ def snapshot_as_of(snapshots: DataFrame, requests: DataFrame, max_age_s: int | N
 
 
 def snapshot_lookup(answers: DataFrame) -> DataFrame:
-    """One row per answered request: snapshot name and a JSON object of stored texts."""
-    return answers.groupBy("request_id").agg(
+    """One row per answered request: snapshot name and a JSON object of stored texts.
+
+    A history may hold one report under two names (parameters 10 and 10.0);
+    the answer is the one whose name sorts first.
+    """
+    name = F.min("hash_name").over(Window.partitionBy("request_id"))
+    one = answers.withColumn("_name", name).where(F.col("hash_name") == F.col("_name"))
+    return one.groupBy("request_id").agg(
         F.min("hash_name").alias("snapshot_name"),
         _json_object(F.col("key"), F.col("raw_value")).alias("payload"),
     )

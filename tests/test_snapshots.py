@@ -123,3 +123,12 @@ def test_import_skips_names_outside_the_time_range(spark):
     fields = _fields(spark, [("99999999999999999_1_0.1_15", "http", "1.0"), ("1704067216_1_0.1_15", "http", "2.0")])
     rows = snap.snapshot_import(fields).collect()
     assert [(r.hash_name, r.value) for r in rows] == [("1704067216_1_0.1_15", 2)]
+
+
+def test_lookup_answers_once_for_a_report_under_two_names(spark):
+    fields = _fields(spark, [("1000_2_10_15", "http", "3.0"), ("1000_2_10.0_15", "http", "3.0")])
+    requests = spark.createDataFrame([(1, "/api/2/10/15")], "request_id long, path string").withColumn(
+        "requested_at", F.timestamp_seconds(F.lit(1005)))
+    valid = snap.valid_requests(snap.parse_lookup_requests(requests))
+    got = snap.snapshot_lookup(snap.snapshot_as_of(snap.snapshot_import(fields), valid)).collect()
+    assert [(r.request_id, r.snapshot_name, r.payload) for r in got] == [(1, "1000_2_10.0_15", '{"http":"3.0"}')]
