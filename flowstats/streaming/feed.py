@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowstats.sources import logs
 
@@ -33,7 +34,10 @@ def read_line_stream(spark: SparkSession, fmt: str, path: str | None = None,
         reader = reader.option(key, value)
     stream = reader.load(path) if path is not None else reader.load()
     if fmt in ("socket", "text") and "line" not in stream.columns:
-        stream = stream.withColumnRenamed("value", "line")
+        # Plain lines are stamped as they arrive; a replayed batch keeps its time.
+        stream = stream.select(
+            F.xxhash64(F.uuid()).alias("line_id"), F.current_timestamp().alias("arrived"),
+            F.lit(options.get("host", path)).alias("sender"), F.col("value").alias("line"))
     return stream
 
 

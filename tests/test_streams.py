@@ -181,3 +181,18 @@ def test_extreme_sizes_leave_usage_reports_running(spark):
     packets = spark.createDataFrame(rows, "packet_id long, ts timestamp, protocol string, data_size long")
     got = with_m2(usage(packets, "protocol", Frame(15, 2))).first()
     assert (got.records, got.bytes) == (3, 7 * 10**18 + 3) and got.m2 > 3e37
+
+
+def test_plain_text_lines_feed_monitor_and_ingest(spark, scratch):
+    from flowstats.streaming.feed import read_line_stream
+    from flowstats.streaming.monitor import Monitor
+    now = datetime.utcnow().strftime("%Y-%m-%d %H:%M:%S")
+    lines = [(f"{now}/http/80/10.0.0.1/127.0.0.1/{n}",) for n in (10, 20)] + [("not a packet",)]
+    spark.createDataFrame(lines, "value string").write.text(f"{scratch}/feed")
+    feed = read_line_stream(spark, "text", f"{scratch}/feed")
+    ingest = PacketIngest(f"{scratch}/packets", f"{scratch}/quarantine", f"{scratch}/ck-ingest")
+    monitor = Monitor([(2, "10")], Frame(15, 2), f"{scratch}/log", f"{scratch}/ck-monitor")
+    for job in (ingest, monitor):
+        job.start(feed, trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r.data_size for r in ingest.packets(spark).collect()) == [10, 20]
+    assert [r.line for r in ingest.quarantine(spark).collect()] == ["not a packet"]
