@@ -156,7 +156,7 @@ def similar(prints: DataFrame, least: float = 0.6) -> DataFrame:
 
     ``prints`` has ``doc_id`` and ``fingerprint``. Bands are runs of sampled
     bytes. Documents with one fingerprint are one class, named by its smallest
-    ``doc_id``, and within a band every class is compared with the smallest.
+    ``doc_id`` and paired with it; within a band every class is compared with the smallest.
     """
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     bands = classes.select("doc_id", "fingerprint", F.posexplode(F.transform(
@@ -168,4 +168,7 @@ def similar(prints: DataFrame, least: float = 0.6) -> DataFrame:
                      F.col("one.fingerprint").alias("x"), F.col("fingerprint").alias("y")).distinct())
     same = F.size(F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: F.substring(
         "x", i * 2 + 1, F.lit(2)) == F.substring("y", i * 2 + 1, F.lit(2))))
-    return pairs.select("a", "b", (same / SAMPLES).alias("likeness")).filter(F.col("likeness") >= least)
+    members = (prints.join(classes.withColumnRenamed("doc_id", "a"), "fingerprint").filter("a < doc_id")
+               .select("a", F.col("doc_id").alias("b"), F.lit(1.0).alias("likeness")))
+    return (pairs.select("a", "b", (same / SAMPLES).alias("likeness"))
+            .filter(F.col("likeness") >= least).union(members))
