@@ -2,9 +2,10 @@
 
 BPE tokenizers cut a text into words before they merge anything. ``encode``
 cuts texts at places that are word limits for every common split pattern (a
-space before a visible character, a letter before a comma or stop, a line's
-start), lets the tokenizers library encode the pieces it has not met yet, and
-strings the ids together with numpy. The ids equal those of the whole text.
+space before a visible character, a letter before a comma or stop, a single
+line feed between visible characters), lets the tokenizers library encode the
+pieces it has not met yet, and strings the ids together with numpy. The ids
+equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -109,7 +110,8 @@ def _word_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     start = np.zeros(len(data), bool)
     start[:-1] = (before == 0x20) & _VISIBLE[now]
     start[1:] |= letter & _STOP[now]
-    start[1:] |= (before == 0x0A) & _VISIBLE[now]
+    # Line feeds after other white space may form one token at a piece's end, but two in the text.
+    start[2:] |= _VISIBLE[data[:-2]] & (before[1:] == 0x0A) & _VISIBLE[now[1:]]
     filled = rows[:-1] < rows[1:]
     last = rows[1:][filled] - 1
     start[last] &= data[last] != 0x20  # what follows this space is another text

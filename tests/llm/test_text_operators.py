@@ -16,7 +16,8 @@ from flowstats.llm.main_text import main_text
 from flowstats.llm.tokens import append_id, encoder
 
 ODD = ["", None, " ", "  a   b \n c\t\n", "\n x", "x  ", "<|endoftext|> é, 字 字", "can't 've 's",
-       "×, ÷. é, a,,b—, x.\n\n y:\nz é\n é", "word " * 3000, "word " * 3000]
+       "×, ÷. é, a,,b—, x.\n\n y:\nz é\n é", "word " * 3000, "word " * 3000,
+       "a\n\nb", "x\n\n\n\ny", "a \nb", "a\r\nb\n", "\nb\nc", "é\nb\u00a0\nc"]
 
 
 def words(seed, n):
