@@ -4,9 +4,9 @@ Known forms are assignments to a name such as ``password``, access key ids
 and long hexadecimal runs. Beyond them, every long unbroken string is put to
 a battery of tests for its own encoding (hexadecimal, base 32 or base 64):
 chi-squared uniformity over the alphabet, the number of runs above and below
-the alphabet's middle, and the serial correlation of neighbours. Strings of
-letters alone, the words of the corpus, show how often ordinary language
-passes; per length class the limit is set where such false discoveries stay
+the alphabet's middle, and the serial correlation of neighbours. Words of
+letters alone, and names and paths made of such words, show how often ordinary
+language passes; per length class the limit is set where such false discoveries stay
 below one in a hundred of what is reported.
 """
 
@@ -25,6 +25,9 @@ HEX = "(?<![0-9a-f])[0-9a-f]{32,}+"
 KINDS = ("assign", "access", "hex", "random")
 #: Unbroken strings that are tested, and the share of false discoveries allowed.
 CANDIDATE, FALSE_SHARE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}", 0.01
+_WORD = "(?:[A-Za-z]?[a-z]+|[A-Z]+)"
+#: A word, or words joined as in names and paths.
+ORDINARY = f"^(?:{_WORD}|(?=.*[/_-])[/_-]*{_WORD}(?:[/_-]+{_WORD})*[/_-]*=*)$"
 #: Alphabets in the order in which they are tried: pattern and symbols in code order.
 ALPHABETS = (("[0-9a-f]+", "0123456789abcdef"), ("[0-9A-F]+", "0123456789ABCDEF"),
              ("[A-Z2-7]+=*", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
@@ -85,7 +88,7 @@ def random_strings(texts: DataFrame) -> DataFrame:
     (texts.filter(F.col("text").rlike(CANDIDATE))
      .select("text_key", F.explode(matches(F.col("text"), CANDIDATE)).alias("span"))
      .select("text_key", "span.*").distinct()
-     .withColumn("word", F.col("found").rlike("^([A-Za-z]?[a-z]+|[A-Z]+|[^A-Za-z]+|.*[_/-].*)$"))
+     .withColumn("word", F.col("found").rlike(ORDINARY))
      .withColumn("score", F.floor(randomness(F.col("found")) * 10).cast("int"))
      .withColumn("size", F.floor(F.log2(F.length("found")) * 2).cast("int"))
      .write.parquet(folder))

@@ -109,6 +109,19 @@ def test_secrets_are_found_where_they_stand(table):
     assert rows[2].spans == "hex:0:40" and rows[3].spans == "" and rows[4].spans == "random:0:32"
 
 
+def test_random_strings_with_separators_are_found(table):
+    # Made-up credentials: base 64 in both alphabets, and a token with a prefix.
+    draw = random.Random(4)
+    plain = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(48, 58))]
+    keys = ["".join(draw.sample(plain, 19)) + mark + "".join(draw.sample(plain, 20)) for mark in "/-_" * 8]
+    keys.append("ghp_" + "".join(draw.sample(plain, 36)))
+    names = ["/usr/share/common/licenses", "a_rather_long_variable_name=", "Donaudampfschifffahrt",
+             "well-known-state-of-the-art", "-" * 40]
+    rows = {r.doc_id: r.spans for r in secret_scan.secrets(table(list(enumerate(keys + names)))).collect()}
+    assert [rows[i] for i in range(len(keys))] == [f"random:0:{len(k)}" for k in keys]
+    assert {rows[len(keys) + i] for i in range(len(names))} == {""}
+
+
 def test_surrogates_keep_form_and_identity(table):
     # Made-up people and numbers.
     text = "Anna Berg, +1 (202) 555-0143, a.berg@mail.example.com, 10.1.2.33; call +1 202 555 0143"
