@@ -4,12 +4,14 @@ The standard parser's events become lines, one for each block of text. A
 line's text-to-tag ratio, smoothed over its neighbours with a Gaussian, tells
 running text from menus and the like. Lines above the threshold form the
 content clusters; the smallest element that holds most of their text is the
-content region, and its lines are the page's text.
+content region, and its lines are the page's text. Boxes that sites name as
+extras, such as comments, are left out unless they wrap the article itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,11 +27,15 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script "
                     "select style svg template textarea title".split())
+#: Elements that a head can hold; any other ends it.
+HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Names that sites give to boxes around an article, as whole words of class, id or role.
 BOXES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|"
     r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|"
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: A box with this many times an article's text is no extra of it, whatever its name.
+OUTWEIGHS = 4
 #: Share of the clusters' text that the content region must hold.
 MOST = 0.8
 
@@ -42,6 +48,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
+        self.boxes: set[int] = set()
+        self.articles: set[int] = set()
         self.tags = self.elements = self.hidden = 0
 
     def end_line(self) -> None:
@@ -50,6 +58,8 @@ class _Lines(HTMLParser):
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self.end_head(inside=tag == "body")
         self.tags += 1
         if tag in INLINE:
             if tag == "br":
@@ -62,11 +72,14 @@ class _Lines(HTMLParser):
                 and self.open[-1][0] == tag:
             self.close_last()  # these end where the next one starts
         in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        skip = tag in SKIPPED or tag == "header" and not in_article or tag not in (
-            "html", "body", "main", "article") and any(
-                name in ("class", "id", "role") and value and BOXES.search(value)
-                for name, value in attrs)
+        skip = tag in SKIPPED or tag == "header" and not in_article
         self.elements += 1
+        if tag in ("article", "main"):
+            self.articles.add(self.elements)
+        elif tag not in ("html", "body") and any(
+                name in ("class", "id", "role") and value and BOXES.search(value)
+                for name, value in attrs):
+            self.boxes.add(self.elements)
         self.open.append((tag, self.elements, skip))
         self.hidden += skip
 
@@ -81,16 +94,58 @@ class _Lines(HTMLParser):
         if tag in INLINE:
             return
         self.end_line()
+        self.close_through(tag)
+
+    def close_through(self, tag: str) -> None:
         if any(t == tag for t, _, _ in self.open):
             while self.open[-1][0] != tag:
                 self.close_last()
             self.close_last()
 
+    def end_head(self, inside: bool = False) -> None:
+        """Close a head whose end tag was left out; ``inside``: also from within its elements."""
+        if inside or self.open and self.open[-1][0] == "head":
+            self.close_through("head")
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
 
 
+def _running(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+    """The length of each line that belongs to a content cluster, 0 for the others."""
+    size = np.array([len(text) for text, _, _ in lines], float)
+    ratio = size / np.maximum([tags for _, tags, _ in lines], 1)
+    kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
+    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), kernel / kernel.sum(), "valid")
+    size[smooth < min(smooth.mean(), smooth.std() or smooth.mean())] = 0
+    return size
+
+
+def _extras(page: _Lines) -> set[int]:
+    """The named boxes of ``page`` that hold neither its article nor most of its running text."""
+    size = _running(page.lines)
+    within: Counter[int] = Counter()
+    own: Counter[int] = Counter()
+    outside = {}
+    for n, (text, _, path) in zip(size.tolist(), page.lines):
+        for element in page.boxes.intersection(path):
+            within[element] += n
+        for place in range(len(path) - 1, -1, -1):
+            if path[place] in page.boxes:
+                break  # what a box in an article holds does not make it the page's article
+            if path[place] in page.articles:
+                own[path[place]] += len(text)
+                outside[path[place]] = path[:place]
+    # Comments and teasers can be articles too: the first large one is the page's own.
+    most = max(own.values(), default=0)
+    article = min((a for a, n in own.items() if OUTWEIGHS * n >= most), default=None)
+    least = max(size.sum() / 2, OUTWEIGHS * own[article])
+    return {box for box in page.boxes if within[box] <= least and box not in outside.get(article, ())}
+
+
 def main_text(html: str | None) -> str:
     """The article of ``html``, its blocks joined by line breaks; empty if there is none."""
     parser = _Lines()
@@ -98,13 +153,12 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
+    if lines and parser.boxes:
+        extras = _extras(parser)
+        lines = [line for line in lines if extras.isdisjoint(line[2])]
     if not lines:
         return ""
-    size = np.array([len(text) for text, _, _ in lines], float)
-    ratio = size / np.maximum([tags for _, tags, _ in lines], 1)
-    kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), kernel / kernel.sum(), "valid")
-    size[smooth < min(smooth.mean(), smooth.std() or smooth.mean())] = 0
+    size = _running(lines)
     within: dict[int, float] = {}
     for n, (_, _, path) in zip(size.tolist(), lines):
         for element in path:

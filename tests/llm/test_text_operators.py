@@ -179,3 +179,22 @@ def test_main_text_of_a_page():
     assert main_text(page).split("\n") == [
         "Head & line", "First part of it" + " more words" * 30, "Short."]
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
+
+
+def test_main_text_in_wrappers_named_after_boxes():
+    text = "Running text of the page" + " more words" * 30
+    comments = "<div class='comments'><article><p>I disagree" + " at length" * 40 + "</p></article></div>"
+    for name in ("content has-sidebar", "no-sidebar", "comments-open"):
+        for tag in ("article", "section"):
+            page = (f"<body><div class='menu'><a>Menu</a></div><div class='{name}'><{tag}><p>{text}</p><p>{text}</p>"
+                    f"</{tag}><div class='sidebar'><p>Buy this</p></div></div></body>")
+            assert main_text(page) == f"{text}\n{text}"
+    assert main_text(f"<div class='no-sidebar'><article><p>{text}</p><p>End.</p></article>{comments}</div>") \
+        == f"{text}\nEnd."
+    assert main_text("<div class='comments'><p>I disagree</p></div><article><p>Short.</p></article>") == "Short."
+
+
+def test_main_text_behind_an_unclosed_head():
+    for start in ("<body><p>", "<p>", "", "<b>"):
+        assert main_text(f"<html><head><title>T</title><meta charset='utf-8'>\n{start}All of it") == "All of it"
+    assert main_text("<head><noscript><link><body><p>All of it") == "All of it"
