@@ -3,8 +3,9 @@
 The standard parser's events become lines, one for each block of text. A
 line's text-to-tag ratio, smoothed over its neighbours with a Gaussian, tells
 running text from menus and the like. Lines above the threshold form the
-content clusters; the smallest element that holds most of their text is the
-content region, and its lines are the page's text. Boxes that sites name as
+content clusters. The content region is the article or main element around
+most of their text, or else the smallest element that holds all their long
+lines; its lines are the page's text. Boxes that sites name as
 extras, such as comments, are left out unless they wrap the article itself.
 """
 
@@ -14,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ BOXES = re.compile(
     r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 #: A box with this many times an article's text is no extra of it, whatever its name.
 OUTWEIGHS = 4
-#: Share of the clusters' text that the content region must hold.
+#: Share of the clusters' text by which the article or main element is found.
 MOST = 0.8
 
 
@@ -114,19 +116,20 @@ class _Lines(HTMLParser):
             self.parts.append(data)
 
 
-def _running(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
-    """The length of each line that belongs to a content cluster, 0 for the others."""
+def _running(lines: list[tuple[str, int, tuple[int, ...]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each line in a content cluster, 0 for the others; and which lines are dense themselves."""
     size = np.array([len(text) for text, _, _ in lines], float)
     ratio = size / np.maximum([tags for _, tags, _ in lines], 1)
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), kernel / kernel.sum(), "valid")
-    size[smooth < min(smooth.mean(), smooth.std() or smooth.mean())] = 0
-    return size
+    least = min(smooth.mean(), smooth.std() or smooth.mean())
+    size[smooth < least] = 0
+    return size, ratio >= least
 
 
 def _extras(page: _Lines) -> set[int]:
     """The named boxes of ``page`` that hold neither its article nor most of its running text."""
-    size = _running(page.lines)
+    size, _ = _running(page.lines)
     within: Counter[int] = Counter()
     own: Counter[int] = Counter()
     outside = {}
@@ -158,16 +161,25 @@ def main_text(html: str | None) -> str:
         lines = [line for line in lines if extras.isdisjoint(line[2])]
     if not lines:
         return ""
-    size = _running(lines)
+    size, dense = _running(lines)
     within: dict[int, float] = {}
     for n, (_, _, path) in zip(size.tolist(), lines):
         for element in path:
             within[element] = within.get(element, 0) + n
     # Elements are numbered in page order, so the last one that holds enough is the innermost.
     region = max((e for e, n in within.items() if n >= MOST * size.sum()), default=None)
-    single = [path for _, _, path in lines if region in path]
-    if len(single) == 1 and len(lines) > 1:  # one long paragraph: its parent is the region
-        region = single[0][-2] if len(single[0]) > 1 else None
+    path = next((path[:path.index(region) + 1] for _, _, path in lines if region in path), ())
+    around = [e for e in path if e in parser.articles]
+    # A short line beside the clusters, such as a copyright, must not widen the region.
+    shared = commonprefix([path for (_, _, path), is_dense in zip(lines, dense) if is_dense
+                           and (not around or around[0] in path)])
+    if around:
+        region = max(parser.articles.intersection(shared), default=around[0])
+    else:
+        region = shared[-1] if shared else None
+        single = [path for _, _, path in lines if region in path]
+        if len(single) == 1 and len(lines) > 1:  # one long paragraph: its parent is the region
+            region = single[0][-2] if len(single[0]) > 1 else None
     return "\n".join(text for text, _, path in lines if region is None or region in path)
 
 

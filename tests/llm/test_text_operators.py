@@ -194,6 +194,17 @@ def test_main_text_in_wrappers_named_after_boxes():
     assert main_text("<div class='comments'><p>I disagree</p></div><article><p>Short.</p></article>") == "Short."
 
 
+def test_main_text_keeps_all_of_an_article():
+    body = "".join(f"<p>{i}" + " more words" * 30 + "</p>" for i in range(9))
+    lines = re.findall("<p>(.*?)</p>", body)
+    lead = "A lead of some length" + " and more" * 20
+    extra = "<div class='copyright'>Rights" + " reserved" * 20 + "</div>"
+    page = f"<h1>Title</h1><p>Lead</p><div class='body'>{body}</div><p>End</p>"
+    assert main_text(f"<body><article>{page}</article>{extra}").split("\n") == ["Title", "Lead", *lines, "End"]
+    assert main_text(f"<main><p>{lead}</p><article>{body}</article></main>{extra}").split("\n") == [lead, *lines]
+    assert main_text(f"<div><p>{lead}</p><div>{body}</div></div><p>x</p>").split("\n") == [lead, *lines]
+
+
 def test_main_text_behind_an_unclosed_head():
     for start in ("<body><p>", "<p>", "", "<b>"):
         assert main_text(f"<html><head><title>T</title><meta charset='utf-8'>\n{start}All of it") == "All of it"
