@@ -1,11 +1,12 @@
 """Replace personal data by surrogates of the same kind and form.
 
 E-mail addresses, IP addresses, bank account, telephone and card numbers, and
-first names that a title or a family name follows are found by pattern. Each
-distinct value gets one keyed surrogate throughout the corpus, so mentions of
-one person still refer to one person: digits stand for digits, letters for
-letters of the same case, and a name for one of the same gender. Surrogates
-that two values share, or that are themselves real values, are drawn again.
+names behind a title or a common first name are found by pattern. Each distinct
+value gets one keyed surrogate throughout the corpus, and so does each word of
+a name, so that mentions of one person still refer to one person: digits stand
+for digits, letters for letters of the same case, and a first name for one of
+the same gender. Surrogates that two values share, or that are themselves real
+values, are drawn again.
 """
 
 from __future__ import annotations
@@ -17,10 +18,41 @@ from pyspark.sql import functions as F
 
 from flowstats.session import new_run_dir
 
-FEMALE = ("Anna Maria Emma Sophie Julia Laura Sarah Claire Elena Carmen Lucia Marie Camille Ingrid "
-          "Petra Sabine Alice Helen Grace Ruth").split()
-MALE = ("Peter Thomas Michael Martin Daniel David James Robert Pierre Louis Jean Carlos Miguel "
-        "Javier Pablo Hans Klaus Stefan Henry George").split()
+#: First names by which a person is recognised without a title.
+KNOWN = {
+    "female": (
+        "Anna Maria Emma Sophie Julia Laura Sarah Claire Elena Carmen Lucia Marie Camille Ingrid Petra Sabine "
+        "Alice Helen Grace Ruth Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Nancy Lisa "
+        "Margaret Sandra Ashley Emily Michelle Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen "
+        "Amy Angela Anne Ann Nicole Katherine Catherine Olivia Charlotte Hannah Rachel Jane Lucy Chloe Sophia "
+        "Monika Ursula Renate Brigitte Karin Heike Andrea Birgit Gisela Christa Susanne Katharina Lena Lea Johanna "
+        "Isabelle Nathalie Sylvie Monique Martine Valérie Hélène Céline Élodie Aurélie Juliette Manon "
+        "Ana Isabel Pilar Teresa Cristina Marta Rosa Beatriz Raquel Silvia Sofía María Lucía Inés Fatima Aisha "
+        "Olga Irina Natalia Svetlana Priya Mei Yuki").split(),
+    "male": (
+        "Peter Thomas Michael Martin Daniel David James Robert Pierre Louis Jean Carlos Miguel Javier Pablo Hans "
+        "Klaus Stefan Henry George John William Richard Joseph Charles Christopher Matthew Anthony Steven Paul "
+        "Andrew Joshua Kenneth Kevin Brian Edward Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric "
+        "Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Oliver Simon "
+        "Wolfgang Jürgen Dieter Manfred Uwe Günter Horst Bernd Werner Andreas Matthias Jens Markus Lukas Felix "
+        "Michel Philippe Alain Jacques François Laurent Olivier Nicolas Julien Antoine Guillaume Étienne René "
+        "José Juan Antonio Manuel Francisco Luis Ángel Jesús Alejandro Fernando Sergio Jorge Alberto Diego Rafael "
+        "Mohammed Muhammad Ahmed Ali Omar Ivan Sergei Dmitri Raj Wei Hiroshi").split()}
+#: Parts of the first names that surrogates get, over a thousand for each gender.
+_STEMS = ("Al Ad Bel Bren Cal Cor Dal Dor El Er Fal Fior Gal Ger Hal Hel Il Is Jal Jor Kal Kel Lor Lin "
+          "Mel Mir Nor Nel Or Os Ros Rin Sal Sel Tal Tor Ul Val Ver Wil").split()
+_ENDINGS = {"female": ("ana anda anna aria ea ena enda essa eta etta ia iana ida ilda ina inda ine inia isa issa "
+                       "ita ola ona onda oria osa una ura ya yne").split(),
+            "male": ("ado ando ano ard aric aro as ath ebert eck emar en enzo eric erto ian ico idor igo in "
+                     "io iric mar mund on ond or oric us win").split()}
+#: Names by gender: known ones and all that surrogates can get.
+FEMALE, MALE = ([*names, *(a + b for a in _STEMS for b in _ENDINGS[k])] for k, names in KNOWN.items())
+_SYLLABLES = [a + b for a in "b d f g h k l m n p r s t v w z br dr gr kl st tr".split() for b in "aeiou"]
+_TITLE = ("(?:(?:Mr|Mrs|Ms|Miss|Mister|Dr|Doctor|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Mme|"
+          r"Mlle|Señora?|Señorita|Sra?|Srta|Don|Doña)\.?|M\.)")
+_WORD = r"(?:\p{Lu}\. ){0,2}(?:(?:von|van|de|del|della|der|den|da|di|du|la|le|ten|ter|zu) ){0,2}" \
+        r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
+_FIRST = "|".join(KNOWN["female"] + KNOWN["male"])
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Kinds in the order in which they are tried at a place of a text.
 KINDS = {
@@ -31,25 +63,35 @@ KINDS = {
              r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![A-Za-z0-9])[0-9](?:[ -]?[0-9]){12,18}(?![A-Za-z0-9])",
-    "female": rf"\b(?:{'|'.join(FEMALE)})(?= [A-Z][a-z]+\b)",
-    "male": rf"\b(?:{'|'.join(MALE)})(?= [A-Z][a-z]+\b)",
+    "name": rf"(?<!\p{{L}})(?:(?:{_TITLE} )+{_WORD}(?: {_WORD})?|(?:{_FIRST})(?:-(?:{_FIRST}))?(?: {_WORD}){{1,2}})",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
-#: A text without any of these bytes has none of the above but names.
-_LIKELY = "[0-9@]|" + "|".join(f"(?:{KINDS[k]})" for k in ("female", "male"))
-NAMES = {"female": FEMALE, "male": MALE}
+#: A text without any of these has none of the above.
+_LIKELY = f"[0-9@]|{KINDS['name']}"
+
+
+def _is_name(found: Column) -> Column:
+    return ~found.rlike("[0-9@]")  # every other kind has one of these
+
+
+def _values(hit: Column) -> Column:
+    """What is replaced in a hit: the words of a name but titles and particles, or else all of it."""
+    return F.when(_is_name(hit), F.filter(F.split(hit, " "), lambda w: w.rlike(r"^\p{Lu}") & ~w.rlike(
+        f"^{_TITLE}$"))).otherwise(F.array(hit))
 
 
 def kind_of(value: Column) -> Column:
-    """The kind of a found value; names are told by the lists, the rest by pattern."""
-    kinds = [F.when(value.isin(NAMES[k]), k) if k in NAMES else F.when(value.rlike(f"^(?:{p})$"), k)
-             for k, p in KINDS.items()]
+    """The kind of a found value; first names are told by the lists, the rest by pattern."""
+    kinds = [F.when(value.isin(names), k) for k, names in KNOWN.items()]
+    kinds += [F.when(_is_name(value), "family")]
+    kinds += [F.when(value.rlike(f"^(?:{p})$"), k) for k, p in KINDS.items() if k != "name"]
     return F.coalesce(*kinds, F.lit("card"))
 
 
 def bare(value: Column) -> Column:
-    """A value without the punctuation that its writers choose; e-mail and IP addresses whole."""
-    return F.when(value.rlike("[@]") | value.rlike(f"^(?:{KINDS['ip']})$"), F.lower(value)).otherwise(
+    """A value without the punctuation that its writers choose; names, e-mail and IP addresses whole."""
+    return F.when(_is_name(value), value).when(
+        value.rlike("[@]") | value.rlike(f"^(?:{KINDS['ip']})$"), F.lower(value)).otherwise(
         F.regexp_replace(value, "[^A-Za-z0-9]", ""))
 
 
@@ -57,8 +99,11 @@ def _number(draw: Column, place: Column) -> Column:
     return F.conv(F.substring(draw, F.pmod(place * 2, F.lit(126)) + 1, F.lit(2)), 16, 10).cast("int")
 
 
-def surrogate(kind: Column, value: Column, draw: Column) -> Column:
-    """``value`` (bare) with its letters and digits replaced as ``draw`` (128 hex digits) says."""
+def surrogate(kind: Column, value: Column, draw: Column, turn: int = 0) -> Column:
+    """``value`` (bare) with its letters and digits replaced as ``draw`` (128 hex digits) says.
+
+    Family names grow by a syllable each ``turn``, so there are always enough of them.
+    """
     fixed = F.when(kind == "email", F.length(value) - F.length(F.substring_index(value, ".", -1)))
     fixed = F.coalesce(fixed, F.length(value))  # the top-level domain stays
     letters = F.lit("abcdefghijklmnopqrstuvwxyz")
@@ -69,24 +114,24 @@ def surrogate(kind: Column, value: Column, draw: Column) -> Column:
         .otherwise(c))
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)),
                          lambda i: (F.pmod(_number(draw, i), F.lit(254)) + 1).cast("string"))
-    names = [F.when(kind == k, F.get(F.array(*map(F.lit, v)), F.pmod(_number(draw, F.lit(0)), F.lit(len(v)))))
-             for k, v in NAMES.items()]
+    pick = lambda parts, i: F.get(F.array(*map(F.lit, parts)), F.pmod(_number(draw, F.lit(i)), F.lit(len(parts))))
+    names = [F.when(kind == k, F.concat(pick(_STEMS, 0), pick(v, 1))) for k, v in _ENDINGS.items()]
+    names.append(F.when(kind == "family", F.initcap(F.concat(*(pick(_SYLLABLES, i) for i in range(3 + turn))))))
     return F.coalesce(*names, F.when(kind == "ip", F.array_join(octets, ".")), F.array_join(mixed, ""))
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
     """One surrogate for each distinct (kind, value); the stored table of all.
 
-    Names come from short lists and may repeat. All others are distinct
-    within their kind and no real value: those that clash are drawn again
-    until none does.
+    All are distinct within their kind and no real value: those that clash
+    are drawn again until none does.
     """
     spark = values.sparkSession
     folder = new_run_dir(spark, "surrogates")
 
     def drawn(df: DataFrame, turn: int) -> DataFrame:
         draw = F.sha2(F.concat_ws("|", F.lit(key), "kind", "value", F.lit(turn)), 512)
-        return df.select("kind", "value", surrogate(F.col("kind"), F.col("value"), draw).alias("given"))
+        return df.select("kind", "value", surrogate(F.col("kind"), F.col("value"), draw, turn).alias("given"))
 
     values.select("kind", "value").distinct().write.parquet(f"{folder}/values")
     values = spark.read.parquet(f"{folder}/values")
@@ -98,8 +143,7 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
         taken = reduce(DataFrame.union, settled).select("kind", "given", F.lit(True).alias("real")) \
             if settled else real.limit(0)
         first = fresh.groupBy("kind", "given").agg(F.min("value").alias("value"))
-        good = first.join(real.union(taken).distinct(), ["kind", "given"], "left_anti").union(
-            fresh.filter(F.col("kind").isin(list(NAMES))).select("kind", "given", "value")).distinct()
+        good = first.join(real.union(taken).distinct(), ["kind", "given"], "left_anti")
         good.select("kind", "value", "given").write.parquet(f"{folder}/settled-{turn}")
         settled.append(spark.read.parquet(f"{folder}/settled-{turn}"))
         waiting = waiting.join(settled[-1], ["kind", "value"], "left_anti")
@@ -128,22 +172,24 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     spark = docs.sparkSession
     found = (docs.filter(F.col("text").rlike(_LIKELY))
              .select(F.xxhash64("text").alias("text_key"),
-                     F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
-                     .alias("found")).distinct()
+                     F.explode(F.array_distinct(F.flatten(F.transform(
+                         F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), _values)))).alias("found")).distinct()
              .withColumn("kind", kind_of(F.col("found"))).withColumn("value", bare(F.col("found"))))
     folder = new_run_dir(spark, "private-data")
     found.write.parquet(folder)
     found = spark.read.parquet(folder)
     given = surrogates(found, key)
-    whole = F.col("kind").isin("email", "ip", *NAMES)
+    whole = F.col("kind").isin("email", "ip", "family", *KNOWN)
     replaced = found.join(given, ["kind", "value"]).select("text_key", "found", F.when(
         whole, F.col("given")).otherwise(_reformat(F.col("found"), F.col("given"))).alias("put"))
     tables = replaced.groupBy("text_key").agg(F.map_from_entries(F.collect_list(
         F.struct("found", "put"))).alias("put_for"))
     parts = F.split("text", ANY, -1)
     hits = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    put = lambda hit: F.when(_is_name(hit), F.array_join(F.transform(F.split(hit, " "), lambda w: F.coalesce(
+        F.try_element_at("put_for", w), w)), " ")).otherwise(F.element_at("put_for", hit))
     text = F.array_join(F.zip_with(parts, hits, lambda gap, hit: F.concat(
-        gap, F.when(hit.isNull(), "").otherwise(F.element_at("put_for", hit)))), "")
+        gap, F.when(hit.isNull(), "").otherwise(put(hit)))), "")
     columns = [F.when(F.col("put_for").isNull(), F.col("text")).otherwise(text).alias("text")
                if c == "text" else F.col(c) for c in docs.columns]
     out = (docs.withColumn("_text_key", F.xxhash64("text"))

@@ -134,6 +134,21 @@ def test_surrogates_keep_form_and_identity(table):
     assert re.sub(r"\D", "", phone) == re.sub(r"\D", "", rest.split("call ")[1])
 
 
+def test_full_names_get_distinct_surrogates(spark, table):
+    # Made-up people.
+    texts = ["Anna Berg met Dr. Berg", "Prof. Dr. Ngozi van Okafor-Lund left", "Frau Berg's", "Mme O'Neil, Berg-Bau"]
+    texts += [f"{n} Berg" for names in private_data.KNOWN.values() for n in names]
+    rows = [r.text for r in private_data.pseudonymise(
+        table(list(enumerate(texts))), "key").orderBy("doc_id").collect()]
+    first, family = re.fullmatch(r"(\w+) (\w+) met Dr\. \2", rows[0]).groups()
+    assert family != "Berg" and rows[2] == f"Frau {family}'s"
+    assert re.fullmatch(r"Prof\. Dr\. (?!Ngozi)\w+ van (?!Okafor)\w+ left", rows[1])
+    assert re.fullmatch(r"Mme (?!O'Neil)\w+, Berg-Bau", rows[3])
+    given = [r.removesuffix(f" {family}") for r in rows[4:]]
+    known = {n for names in private_data.KNOWN.values() for n in names}
+    assert first in given and len(set(given)) == len(given) == len(known) and not known & set(given)
+
+
 def test_fingerprints_follow_edits(table):
     a, b = " ".join(words(1, 400)), " ".join(words(2, 400))
     one, edited, same, other, empty = fingerprints.fingerprints([a, a[:500] + "x" + a[501:], a, b, ""])
