@@ -24,6 +24,8 @@ from flowstats.session import new_run_dir
 
 #: Moments sampled from a text, one byte each, and rows of a band.
 SAMPLES, BAND = 128, 4
+#: Fingerprints of a band that are compared in one group.
+BLOCK = 512
 _CLOCK, _CLASSES = 4096, 128
 _RANDOM = np.random.default_rng(11)
 _FLIPS = _RANDOM.random((2 * _CLOCK, _CLASSES)) < 0.5
@@ -156,19 +158,27 @@ def similar(prints: DataFrame, least: float = 0.6) -> DataFrame:
 
     ``prints`` has ``doc_id`` and ``fingerprint``. Bands are runs of sampled
     bytes. Documents with one fingerprint are one class, named by its smallest
-    ``doc_id`` and paired with it; within a band every class is compared with the smallest.
+    ``doc_id`` and paired with it; within a band all classes are compared with each other.
+    Large bands are cut into blocks, and each pair of blocks is compared by itself.
     """
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     bands = classes.select("doc_id", "fingerprint", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
         lambda i: F.substring("fingerprint", i * BAND * 2 + 1, F.lit(2 * BAND)))).alias("band", "key"))
-    first = bands.groupBy("band", "key").agg(F.min(F.struct("doc_id", "fingerprint")).alias("one"))
-    pairs = (bands.join(first, ["band", "key"]).filter("one.doc_id < doc_id")
-             .select(F.col("one.doc_id").alias("a"), F.col("doc_id").alias("b"),
-                     F.col("one.fingerprint").alias("x"), F.col("fingerprint").alias("y")).distinct())
+    sizes = bands.groupBy("band", "key").agg(F.count("*").alias("many")).filter("many > 1")
+    placed = (bands.join(sizes, ["band", "key"])
+              .withColumn("blocks", F.ceil(F.col("many") / BLOCK))
+              .withColumn("home", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("band", "key", F.least("home", "other").alias("low"), F.greatest("home", "other").alias("high"),
+                      "home", "doc_id", "fingerprint"))
+    group = ["band", "key", "low", "high"]
+    left = placed.select(*group, F.col("home").alias("home_a"), F.col("doc_id").alias("a"), F.col("fingerprint").alias("x"))
+    right = placed.select(*group, F.col("home").alias("home_b"), F.col("doc_id").alias("b"), F.col("fingerprint").alias("y"))
+    pairs = left.join(right, group).filter("a < b AND (low = high OR home_a <> home_b)")
     same = F.size(F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: F.substring(
         "x", i * 2 + 1, F.lit(2)) == F.substring("y", i * 2 + 1, F.lit(2))))
     members = (prints.join(classes.withColumnRenamed("doc_id", "a"), "fingerprint").filter("a < doc_id")
                .select("a", F.col("doc_id").alias("b"), F.lit(1.0).alias("likeness")))
     return (pairs.select("a", "b", (same / SAMPLES).alias("likeness"))
-            .filter(F.col("likeness") >= least).union(members))
+            .filter(F.col("likeness") >= least).distinct().union(members))

@@ -163,6 +163,23 @@ def test_fingerprints_follow_edits(table):
     assert [(r.a, r.b) for r in fingerprints.similar(prints).collect()] == [(1, 2)]
 
 
+def test_similar_fingerprints_match_all_pairs(table, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK", 4)  # several blocks in small bands
+    draw = np.random.default_rng(2)
+    base = draw.integers(0, 256, fingerprints.SAMPLES)
+    rows = []
+    for i in range(24):  # the first shares one band with all others but nothing else
+        row = draw.integers(0, 256, len(base)) if i % 6 == 0 else base.copy()
+        row[:fingerprints.BAND] = base[:fingerprints.BAND]
+        changed = draw.choice(np.arange(fingerprints.BAND, len(base)), len(base) // 5, replace=False)
+        row[changed] = draw.integers(0, 256, len(changed))
+        rows.append(row.astype(np.uint8))
+    prints = table([(i, r.tobytes().hex()) for i, r in enumerate(rows)], "doc_id long, fingerprint string")
+    alike = {(i, j): (rows[i] == rows[j]).mean() for i, j in itertools.combinations(range(24), 2)}
+    found = [(r.a, r.b) for r in fingerprints.similar(prints).collect()]
+    assert sorted(found) == [pair for pair, likeness in alike.items() if likeness >= 0.6] and len(found) > 50
+
+
 def test_audit_locates_damage(spark, table):
     rows = [(f"f{i % 2}", i * 40_000, bytes([i]) * 9) for i in range(60)]
     left = table(rows, "file string, offset long, record binary")
