@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from flowstats.llm import (
-    decontamination, fingerprints, language_id, main_text, near_duplicates, packing, private_data,
+    close_vectors, decontamination, fingerprints, language_id, main_text, near_duplicates, packing, private_data,
     secret_scan, token_files)
 from flowstats.session import table_path
 
@@ -71,3 +71,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in all documents."""
     return secret_scan.secrets(_read(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that point almost the same way."""
+    return close_vectors.close_vectors(_read(spark, data_dir, "embeddings"))
