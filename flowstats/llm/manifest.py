@@ -123,8 +123,8 @@ def manifest(rows: DataFrame, columns: list[str], group: str, key: str, keep: li
     below, subroots = _proofs(leaves, f"{folder}/groups")
     top = _positioned(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), F.col("root").alias("node")),
                       ["key"], f"{folder}/subroots")
-    paths, root = _proofs(top, f"{folder}/top")
-    paths = paths.select(F.col("key").alias("_group"), F.col("node").alias("subroot"), F.col("path").alias("_up"))
-    return (below.join(paths, below.tree.eqNullSafe(F.col("_group"))).join(root.select("root", F.lit("").alias("_all")),
-                                                                           F.col("_all") == F.lit(""))
+    paths, _ = _proofs(top, f"{folder}/top")
+    paths = paths.select(F.col("key").alias("_group"), F.col("node").alias("subroot"),
+                         folded("node").alias("root"), F.col("path").alias("_up"))
+    return (below.join(paths, below.tree.eqNullSafe(F.col("_group")))
             .select("kept.*", F.col("node").alias("leaf"), "subroot", "root", F.concat("path", "_up").alias("path")))

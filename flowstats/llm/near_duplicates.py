@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ FARTHEST = 50
 BLOCK = 512
 #: Bytes of sets that such a piece holds at most, or else a single set.
 BLOCK_BYTES = 32 << 20
+#: A row of the index, and what a task writes of it.
+KEY_BYTES, PART_BYTES = 16, 16 << 20
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -196,16 +199,27 @@ def _in_blocks(members: DataFrame, size: Column, compare: Callable, schema: str)
     blocks whose ``size`` adds up to about 1; each pair of blocks is a group of its own.
     """
     sizes = members.groupBy("key").agg(F.ceil(F.sum(size)).alias("blocks"))
-    rows = members.join(sizes, "key").withColumn("home", F.pmod(F.xxhash64("node"), "blocks")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rows = (rows.withColumn("group", F.xxhash64("key", F.least("home", "other"), F.greatest("home", "other")))
+    # A block is one row from here on: what is copied for its partners and sorted are blocks, not members.
+    blocks = (members.join(sizes, "key").withColumn("home", F.pmod(F.xxhash64("node"), "blocks"))
+              .groupBy("key", "home", "blocks")
+              .agg(F.collect_list(F.struct(*[c for c in members.columns if c != "key"])).alias("members")))
+    rows = (blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("group", F.xxhash64("key", F.least("home", "other"), F.greatest("home", "other")))
             .withColumn("inner", F.col("home") == F.col("other")).drop("blocks", "other")
             .repartition("group").sortWithinPartitions("group"))
 
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            packed = batch.column("members")
+            flat = pa.Table.from_struct_array(packed.flatten())
+            rest = batch.select(["key", "home", "group", "inner"]).take(pc.list_parent_indices(packed))
+            for name in rest.schema.names:
+                flat = flat.append_column(name, rest.column(name))
+            yield flat
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for table in opened(batches):
             held = pa.concat_tables([held, table]).combine_chunks() if held else table
             group = held.column("group").to_numpy()
             cut = int(np.searchsorted(group, group[-1])) if len(group) else 0
@@ -276,7 +290,9 @@ def groups_of(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .select("digest", "one.*", "least", "first", F.monotonically_increasing_id().alias("node")),
         "classes")
 
-    keys = index_keys(classes)
+    # Each class becomes many rows: dealt out by their number, not by the size of the table.
+    parts = 1 + classes.count() * POSITIONS * KEY_BYTES // PART_BYTES
+    keys = index_keys(classes.repartition(parts))
     shared = (keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
               .filter("first < last").select("key", "first"))
     members = stored(keys.join(shared, "key"), "members")
@@ -323,7 +339,10 @@ def keep_one(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
      .agg((F.count("first") > 1).alias("repeated")).write.parquet(folder))
     kept = docs.sparkSession.read.parquet(folder)
     key = F.coalesce(F.xxhash64("text"), F.lit(0))
-    found = docs.join(kept, docs.doc_id.eqNullSafe(F.col("of")) & (key == F.col("of_key")))
-    single = found.filter("NOT repeated").select(docs.columns)
+    found = docs.join(kept, docs.doc_id.eqNullSafe(kept["of"]) & (key == kept["of_key"]))
+    columns = [docs[c] for c in docs.columns]
+    single = found.filter(~kept["repeated"]).select(columns)
     # Only rows that repeat an id and its text have to be brought together.
-    return single.union(found.filter("repeated").dropDuplicates(["of", "of_key"]).select(docs.columns))
+    repeated = (found.filter(kept["repeated"]).groupBy(kept["of"], kept["of_key"])
+                .agg(F.first(F.struct(columns)).alias("row")).select("row.*"))
+    return single.union(repeated)
