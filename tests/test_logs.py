@@ -103,7 +103,7 @@ def test_text_log_round_trip(spark, small_dir, scratch):
 def test_socket_feed_is_declared_without_connecting(spark):
     from flowstats.streaming.feed import read_line_stream
     stream = read_line_stream(spark, "socket", host="localhost", port="9999")
-    assert stream.isStreaming and stream.columns == ["line"]
+    assert stream.isStreaming and stream.columns == ["line_id", "arrived", "sender", "line"]
 
 
 def test_sql_view_with_typed_parameters(spark, small_dir):
