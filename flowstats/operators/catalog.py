@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flowstats.operators import reports
 from flowstats.operators.reports import PARAM_DECIMAL, as_decimal
-from flowstats.operators.usage import stats_columns
+from flowstats.operators.usage import bounded_sum, stats_columns
 
 KEY_OF = {1: "protocol", 2: "protocol", 3: "protocol", 4: "src_ip", 5: "src_ip",
           6: "src_ip", 7: "src_ip", 8: "protocol", 9: "src_ip"}
@@ -73,7 +73,7 @@ def _threshold_rows(usage_rows: DataFrame, specs) -> DataFrame:
     dimension that it satisfies.
     """
     moments = usage_rows.groupBy("tick", "dim").agg(
-        F.sum("records").alias("n"), F.sum("bytes").alias("total"), F.sum("sumsq").alias("total_sumsq"),
+        F.sum("records").alias("n"), bounded_sum("bytes").alias("total"), F.sum("sumsq").alias("total_sumsq"),
         F.avg(F.col("bytes").cast("double")).alias("peer_mean"),
         F.stddev_samp(F.col("bytes").cast("double")).alias("peer_sd"))
     single = moments.select("*", *stats_columns())

@@ -28,6 +28,11 @@ def _sq(size: Column) -> Column:
     return d * d
 
 
+def bounded_sum(size: Column | str) -> Column:
+    """A sum of sizes that stays at the largest BIGINT instead of failing beyond it."""
+    return F.coalesce(F.try_sum(size), F.lit(2 ** 63 - 1))
+
+
 def _deviation_sum(n: Column, total: Column, sumsq: Column) -> Column:
     """``n * sumsq - total^2``: exact decimal when it fits, else double."""
     nd, bd = n.cast("decimal(20,0)"), total.cast("decimal(20,0)")

@@ -18,6 +18,8 @@ from flowstats.plans.frame_reports import counted_frames_sql, report_select_sql
 from flowstats.operators.bloom import bloom_build as build_filter
 from flowstats.plans.log_jobs import _LABELLED, _WIRE
 from flowstats.session import ensure_utc, new_run_dir
+from flowstats.operators.snapshots import parse_lookup_requests, snapshot_import, valid_requests
+from flowstats.sources.report_store import ReportStore
 from flowstats.sources.tables import read_stream_table, read_table
 from flowstats.streaming.dedup import drop_recent_repeats
 from flowstats.streaming.feed import state_partitions
@@ -25,6 +27,7 @@ from flowstats.streaming.ingest import PACKET_COLUMNS as INGEST_COLUMNS
 from flowstats.streaming.ingest import LineQuarantine, PacketIngest, WatchlistAlerts
 from flowstats.streaming.monitor import FrameStream, Monitor, run_bounded
 
+HISTORY_COLUMNS = ("snapshot_time", "query_id", "param", "span_s", "key", "value")
 MONITOR_FRAME = Frame(span_s=15, slide_s=2)
 TOP_K_SPECS = ((2, "10"), (5, "10"))
 OUTLIER_SPECS = ((3, "1"), (6, "1"))
@@ -101,59 +104,105 @@ def _feed(spark: SparkSession, data_dir: str, table: str = "wire_lines") -> tupl
 
 
 def run_monitor(spark: SparkSession, data_dir: str, specs, frame: Frame = MONITOR_FRAME,
-                label: str = "monitor") -> DataFrame:
-    """Run a monitor of ``specs`` over the wire feed in ``data_dir``; return its store."""
-    run_dir = new_run_dir(spark, label)
+                label: str = "monitor", run_dir: str | None = None) -> DataFrame:
+    """Run a monitor of ``specs`` over the wire feed in ``data_dir``; return its store.
+
+    ``run_dir`` holds the store, the checkpoints and the quarantine. Given
+    that of an earlier run, the monitor continues it with the lines that are new.
+    """
+    run_dir = run_dir or new_run_dir(spark, label)
     monitor = Monitor(specs, frame, f"{run_dir}/store", f"{run_dir}/checkpoint")
     quarantine = LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint")
     stream, batch = _feed(spark, data_dir)
     return run_bounded(monitor, spark, stream, batch, quarantine=quarantine)
 
 
-def monitor_top_k_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_top_k_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Top 10 protocols and addresses by packets over the last 15 s, every 2 s."""
-    store = run_monitor(spark, data_dir, TOP_K_SPECS, label="monitor-top-k")
+    store = run_monitor(spark, data_dir, TOP_K_SPECS, label="monitor-top-k", run_dir=run_dir)
     return store.select(F.col("snapshot_time").alias("tick"), "query_id", "key",
                         F.col("value").alias("records"), "rank")
 
 
-def monitor_outliers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_outliers_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Protocols and addresses above mean + 1 sd of single line sizes, every 2 s."""
-    store = run_monitor(spark, data_dir, OUTLIER_SPECS, label="monitor-outliers")
+    store = run_monitor(spark, data_dir, OUTLIER_SPECS, label="monitor-outliers", run_dir=run_dir)
     return store.select(F.col("snapshot_time").alias("tick"), "query_id", "key", F.col("value").alias("bytes"))
 
 
-def monitor_heavy_hitters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_heavy_hitters_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Protocols and addresses with more than 10% of the last 15 s of bytes, every 2 s."""
-    store = run_monitor(spark, data_dir, HEAVY_SPECS, label="monitor-heavy")
+    store = run_monitor(spark, data_dir, HEAVY_SPECS, label="monitor-heavy", run_dir=run_dir)
     return store.select(F.col("snapshot_time").alias("tick"), "query_id", "key", F.col("value").alias("bytes"))
 
 
-def monitor_all_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_all_reports_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """All nine frame reports from one feed and one shared aggregation."""
-    store = run_monitor(spark, data_dir, ALL_SPECS, label="monitor-all")
+    store = run_monitor(spark, data_dir, ALL_SPECS, label="monitor-all", run_dir=run_dir)
     return store.select(F.col("snapshot_time").alias("tick"), "query_id", "param", "key", "value", "rank")
 
 
-def monitor_split_launchers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six single-question launchers on one feed, each with its own checkpoint.
+def run_launchers(spark: SparkSession, data_dir: str, run_dir: str) -> ReportStore:
+    """Run the six single-question launchers, each from its own checkpoint, into one store."""
+    store = f"{run_dir}/store"
+    for i, (slide, specs) in enumerate(SPLIT_LAUNCHERS):
+        monitor = Monitor(specs, Frame(15, slide), store, f"{run_dir}/checkpoint-{i}")
+        # All launchers set the same lines aside; the first one stores them.
+        quarantine = (LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint")
+                      if i == 0 else None)
+        run_bounded(monitor, spark, *_feed(spark, data_dir), quarantine=quarantine)
+    return ReportStore(spark, store)
+
+
+def monitor_split_launchers_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The six single-question launchers on one feed and in one report store.
 
-    All write one report history; the result lists each launcher's rows
-    with its slide.
+    The store keeps a report once, also where two launchers give it. The
+    result lists each launcher's reports: those of its ids at multiples of its slide.
     """
-    run_dir = new_run_dir(spark, "monitor-split")
-    outputs = []
-    for i, (slide, specs) in enumerate(SPLIT_LAUNCHERS):
-        monitor = Monitor(specs, Frame(15, slide), f"{run_dir}/store-{i}", f"{run_dir}/checkpoint-{i}")
-        stream, batch = _feed(spark, data_dir)
-        quarantine = LineQuarantine(f"{run_dir}/quarantine-{i}", f"{run_dir}/quarantine-checkpoint-{i}") if i == 0 else None
-        rows = run_bounded(monitor, spark, stream, batch, quarantine=quarantine)
-        outputs.append(rows.select(F.lit(slide).cast("int").alias("slide_s"),
-                                   F.col("snapshot_time").alias("tick"), "query_id", "param", "key", "value", "rank"))
-    out = outputs[0]
-    for o in outputs[1:]:
-        out = out.unionByName(o)
-    return out
+    reports = run_launchers(spark, data_dir, run_dir or new_run_dir(spark, "monitor-split")).read()
+    launchers = spark.createDataFrame(
+        [(slide, q, p) for slide, specs in SPLIT_LAUNCHERS for q, p in specs], "slide_s int, query_id int, param string")
+    launchers = launchers.withColumn("param", F.col("param").cast("decimal(18,6)"))
+    return (reports.join(F.broadcast(launchers), ["query_id", "param"])
+            .where(F.unix_seconds("snapshot_time") % F.col("slide_s") == 0)
+            .select("slide_s", F.col("snapshot_time").alias("tick"), "query_id", "param", "key", "value", "rank"))
+
+
+def monitor_report_lookup(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Lookup requests answered from what the six launchers stored.
+
+    The newest report at or before a request's second answers it, with all
+    its keys and none of an older report.
+    """
+    store = run_launchers(spark, data_dir, run_dir or new_run_dir(spark, "monitor-lookup"))
+    requests = valid_requests(parse_lookup_requests(read_table(spark, data_dir, "lookup_requests")))
+    return store.as_of(requests).select("request_id", F.col("snapshot_time").alias("tick"), "key", "value")
+
+
+def store_snapshots_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The monitor of all reports writing into the imported report history.
+
+    Each report replaces the stored snapshot of the same time, id, parameter
+    and span, if there is one; all other history stays as it is. A run
+    folder that has its history already is continued.
+    """
+    run_dir = run_dir or new_run_dir(spark, "monitor-history")
+    ensure_utc(spark)
+    store = ReportStore(spark, f"{run_dir}/store")
+    if not store.started():
+        history = snapshot_import(read_table(spark, data_dir, "snapshot_fields"))
+        store.merge(history.withColumn("rank", F.lit(None).cast("int")))
+    return run_monitor(spark, data_dir, ALL_SPECS, run_dir=run_dir).select(*HISTORY_COLUMNS)
+
+
+def monitor_quarantine(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The feed lines that the monitor of all reports set aside, each with the reason."""
+    run_dir = run_dir or new_run_dir(spark, "monitor-quarantine")
+    run_monitor(spark, data_dir, ALL_SPECS, run_dir=run_dir)
+    lines = LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint").lines(spark)
+    timed = F.when(F.col("reason").isin("too_late", "future"), F.col("ts"))
+    return lines.select("line_id", "arrived", "sender", "line", timed.alias("ts"), "reason")
 
 
 STREAM_TUMBLING_USAGE_SQL = """
@@ -194,9 +243,10 @@ def _usage_rows(usage_rows: DataFrame, dim: str) -> DataFrame:
     return usage_rows.where(F.col("dim") == dim).select("tick", F.col("key").alias(dim), "records", "bytes")
 
 
-def stream_sliding_usage(spark: SparkSession, data_dir: str, frame: Frame = MONITOR_FRAME) -> DataFrame:
+def stream_sliding_usage(spark: SparkSession, data_dir: str, frame: Frame = MONITOR_FRAME,
+                        run_dir: str | None = None) -> DataFrame:
     """Records and bytes per protocol over the last 15 s, emitted once per closed frame."""
-    run_dir = new_run_dir(spark, "sliding-usage")
+    run_dir = run_dir or new_run_dir(spark, "sliding-usage")
     job = FrameStream(frame, f"{run_dir}/usage", f"{run_dir}/checkpoint",
                       lambda u: _usage_rows(u, "protocol"), dims=("protocol",), time_col="tick")
     stream, batch = _feed(spark, data_dir)
@@ -204,7 +254,8 @@ def stream_sliding_usage(spark: SparkSession, data_dir: str, frame: Frame = MONI
 
 
 def stream_late_records(spark: SparkSession, data_dir: str, lateness_s: int = 30,
-                        frame: Frame = MONITOR_FRAME) -> DataFrame:
+                        frame: Frame = MONITOR_FRAME,
+                        run_dir: str | None = None) -> DataFrame:
     """Sliding usage per protocol in which a late line counts only in frames still open.
 
     The watermark trails the newest event time by ``lateness_s``; a frame
@@ -212,7 +263,7 @@ def stream_late_records(spark: SparkSession, data_dir: str, lateness_s: int = 30
     arriving after some of its frames closed counts only in the later,
     open ones; published frames are never revised.
     """
-    run_dir = new_run_dir(spark, "late-records")
+    run_dir = run_dir or new_run_dir(spark, "late-records")
     job = FrameStream(frame, f"{run_dir}/usage", f"{run_dir}/checkpoint",
                       lambda u: _usage_rows(u, "protocol"), dims=("protocol",), time_col="tick",
                       lateness_s=lateness_s)
@@ -229,9 +280,9 @@ def _window_rows(usage_rows: DataFrame, dim: str, span_s: int = 1) -> DataFrame:
         start.alias("window_start"), F.col("key").alias(dim), "records", "bytes")
 
 
-def stream_tumbling_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tumbling_usage(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Records and bytes per source address in each one-second window."""
-    run_dir = new_run_dir(spark, "tumbling-usage")
+    run_dir = run_dir or new_run_dir(spark, "tumbling-usage")
     job = FrameStream(Frame(1, 1), f"{run_dir}/usage", f"{run_dir}/checkpoint",
                       lambda u: _window_rows(u, "src_ip"), dims=("src_ip",), time_col="window_start")
     stream, batch = _feed(spark, data_dir)
@@ -245,9 +296,9 @@ def _top_bytes(usage_rows: DataFrame) -> DataFrame:
             .where(F.col("rank") <= 5))
 
 
-def labelled_ip_bytes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_ip_bytes_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """From the labelled feed: bytes per address per second and the top five addresses."""
-    run_dir = new_run_dir(spark, "labelled-ip-bytes")
+    run_dir = run_dir or new_run_dir(spark, "labelled-ip-bytes")
     job = FrameStream(Frame(1, 1), f"{run_dir}/top", f"{run_dir}/checkpoint", _top_bytes,
                       dims=("src_ip",), time_col="window_start", layout="labelled")
     quarantine = LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint", layout="labelled")
@@ -256,18 +307,18 @@ def labelled_ip_bytes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "window_start", "src_ip", "bytes", "rank")
 
 
-def stream_ingest_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_packets(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The wire feed appended to a typed packet table, bad lines quarantined."""
-    run_dir = new_run_dir(spark, "ingest")
+    run_dir = run_dir or new_run_dir(spark, "ingest")
     job = PacketIngest(f"{run_dir}/packets", f"{run_dir}/quarantine", f"{run_dir}/checkpoint")
     stream, _ = _feed(spark, data_dir)
     job.start(stream, trigger={"availableNow": True}).awaitTermination()
     return job.packets(spark).select(*INGEST_COLUMNS)
 
 
-def dedup_wire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_wire_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The feed without lines whose exact text arrived within the previous 10 minutes."""
-    run_dir = new_run_dir(spark, "dedup")
+    run_dir = run_dir or new_run_dir(spark, "dedup")
     stream, _ = _feed(spark, data_dir)
     writer = (drop_recent_repeats(stream).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True))
@@ -277,10 +328,10 @@ def dedup_wire_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/kept")
 
 
-def watchlist_screen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_screen_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Alerts for feed lines whose source may be watched, screened by the stored filter."""
     ensure_utc(spark)
-    run_dir = new_run_dir(spark, "watch-alerts")
+    run_dir = run_dir or new_run_dir(spark, "watch-alerts")
     build_filter(read_table(spark, data_dir, "watchlist"), "address", 0.01).save(f"{run_dir}/filter")
     job = WatchlistAlerts(spark, f"{run_dir}/filter", f"{run_dir}/alerts", f"{run_dir}/checkpoint")
     stream, _ = _feed(spark, data_dir)

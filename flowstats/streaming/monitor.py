@@ -4,9 +4,9 @@ One stateful aggregation keeps ``(tick, dim, key) -> records, bytes, sumsq``
 for every open frame; each micro-batch emits the frames the watermark has
 closed, all keys of a frame together (append mode), and ``foreachBatch``
 turns them into any set of reports from ``flowstats.operators.catalog``.
-Each micro-batch's reports go to its own partition of a ``BatchReportLog``,
-so a replayed batch rewrites its own rows instead of adding copies. Progress
-lives in the query's checkpoint, one folder per query.
+Reports go to a ``ReportStore`` and other outputs to a ``BatchReportLog``; in
+both, a replayed batch replaces its own rows instead of adding copies.
+Progress lives in the query's checkpoint, one folder per query.
 
 A live feed never ends, so its newest frames close only as newer lines
 arrive. For a bounded feed (a backfill, a test, a feed that was shut down)
@@ -16,13 +16,14 @@ arrive. For a bounded feed (a backfill, a test, a feed that was shut down)
 from __future__ import annotations
 
 from collections.abc import Iterable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowstats.frames import Frame, tick_of_window
 from flowstats.operators import catalog
-from flowstats.operators.usage import SUMSQ_TYPE
+from flowstats.operators.usage import SUMSQ_TYPE, bounded_sum
+from flowstats.sources.report_store import ReportStore
 from flowstats.sources.snapshot_store import BatchReportLog
 from flowstats.streaming.ingest import LineQuarantine
 from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, TOO_LATE_S, counted_lines, state_partitions
@@ -44,7 +45,7 @@ def keyed_usage(counted: DataFrame, frame: Frame, dims: Iterable[str] = DIMS) ->
     size = F.col("data_size")
     # Grouping on the window struct itself lets the watermark close frames.
     agg = rows.groupBy("window", F.col("dk.dim").alias("dim"), F.col("dk.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(size).alias("bytes"),
+        F.count(F.lit(1)).alias("records"), bounded_sum(size).alias("bytes"),
         F.sum(size.cast(SUMSQ_TYPE) * size.cast(SUMSQ_TYPE)).alias("sumsq"))
     return agg.select(tick_of_window("window").alias("tick"), "dim", "key", "records", "bytes", "sumsq")
 
@@ -92,15 +93,22 @@ class FrameStream:
         batch.persist()
         try:
             rows = self.emit(batch)
-            BatchReportLog(batch.sparkSession, self.store_path).write(rows, batch_id)
+            self._save(batch.sparkSession, rows, batch_id)
             if self.echo:
                 # Console view of what this batch published (closed frames only).
                 print(f"-- batch {batch_id}")
-                BatchReportLog(batch.sparkSession, self.store_path).read(with_batch=True) \
-                    .where(F.col("batch_id") == batch_id).drop("batch_id").show(50, truncate=False)
+                rows.show(50, truncate=False)
         finally:
             batch.unpersist()
 
+    def _save(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        BatchReportLog(spark, self.store_path).write(rows, batch_id)
+
+    def _newest(self, spark: SparkSession) -> Column | None:
+        """The newest time that the stream itself wrote."""
+        last = BatchReportLog(spark, self.store_path).last_tick(self.time_col)
+        return None if last is None else F.lit(last).cast("timestamp")
+
     def start(self, lines: DataFrame, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
         """Start the query; ``trigger`` as for ``DataStreamWriter.trigger`` (default: every slide)."""
         writer = (self.usage_stream(lines).writeStream.outputMode("append")
@@ -120,11 +128,10 @@ class FrameStream:
         replacing any earlier drain. Frames the stream closed empty are
         recomputed empty.
         """
-        log = BatchReportLog(spark, self.store_path)
-        last = log.last_tick(self.time_col)
+        last = self._newest(spark)
         counted = self._counted(lines)
         if last is not None:
-            last_tick = self._tick_of_output(F.lit(last).cast("timestamp"))
+            last_tick = self._tick_of_output(last)
             lower = F.timestamp_micros(F.unix_micros(last_tick) - F.lit(self.frame.span_us))
             # A counted line arrives at most future_s before its time: prune the scan on arrival.
             early = F.timestamp_micros(F.unix_micros(lower) - F.lit(self.future_s * 1_000_000))
@@ -134,7 +141,7 @@ class FrameStream:
             usage_rows = usage_rows.where(F.col("tick") > last_tick)
         usage_rows = usage_rows.persist()
         try:
-            log.write(self.emit(usage_rows), BatchReportLog.DRAIN_BATCH)
+            self._save(spark, self.emit(usage_rows), BatchReportLog.DRAIN_BATCH)
         finally:
             usage_rows.unpersist()
 
@@ -162,13 +169,27 @@ class FrameStream:
 
 
 class Monitor(FrameStream):
-    """Runs a set of numbered reports continuously into a report log."""
+    """Runs a set of numbered reports continuously into a report store.
+
+    Several monitors, and an older history, can share the store at
+    ``store_path``: each snapshot is kept once, as it was written last.
+    """
 
     def __init__(self, specs, frame: Frame, store_path: str, checkpoint: str, **kwargs):
         self.specs = list(specs)
         super().__init__(frame, store_path, checkpoint,
                          lambda usage_rows: reports_from_usage(usage_rows, self.specs, frame), **kwargs)
 
+    def _save(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        ReportStore(spark, self.store_path).merge(rows, self.checkpoint, batch_id)
+
+    def _newest(self, spark: SparkSession) -> Column | None:
+        return ReportStore(spark, self.store_path).newest_tick(self.checkpoint)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        """The store's rows: this monitor's reports and all others in it."""
+        return ReportStore(spark, self.store_path).read()
+
 
 def run_bounded(monitor: FrameStream, spark: SparkSession, stream: DataFrame, batch_lines: DataFrame,
                 name: str | None = None, quarantine: LineQuarantine | None = None) -> DataFrame:
