@@ -9,6 +9,8 @@ queries run with a processing-time trigger and never need the close step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,20 @@ from flowstats.operators import catalog
 from flowstats.plans.frame_reports import counted_frames_sql, report_select_sql
 from flowstats.operators.bloom import bloom_build as build_filter
 from flowstats.plans.log_jobs import _LABELLED, _WIRE
+from flowstats.plans.snapshot_jobs import _IMPORT_SQL as IMPORT_SQL
+from flowstats.plans.snapshot_jobs import _REQUESTS_SQL as REQUESTS_SQL
 from flowstats.session import ensure_utc, new_run_dir
 from flowstats.operators.snapshots import parse_lookup_requests, snapshot_import, valid_requests
+from flowstats.sources.logs import accepted, parse_lines, timeliness
 from flowstats.sources.report_store import ReportStore
 from flowstats.sources.tables import read_stream_table, read_table
 from flowstats.streaming.dedup import drop_recent_repeats
 from flowstats.streaming.feed import state_partitions
 from flowstats.streaming.ingest import PACKET_COLUMNS as INGEST_COLUMNS
 from flowstats.streaming.ingest import LineQuarantine, PacketIngest, WatchlistAlerts
-from flowstats.streaming.monitor import FrameStream, Monitor, run_bounded
+from flowstats.streaming.monitor import (
+    FrameStream, Monitor, keyed_usage, reports_from_usage, run_bounded)
+from flowstats.streaming.stamp import StampedFeed
 
 HISTORY_COLUMNS = ("snapshot_time", "query_id", "param", "span_s", "key", "value")
 MONITOR_FRAME = Frame(span_s=15, slide_s=2)
@@ -33,6 +40,7 @@ TOP_K_SPECS = ((2, "10"), (5, "10"))
 OUTLIER_SPECS = ((3, "1"), (6, "1"))
 HEAVY_SPECS = ((1, "0.1"), (4, "0.1"))
 ALL_SPECS = tuple((q, catalog.STANDARD_PARAMS[q]) for q in range(1, 10))
+TEXT_SPECS = ALL_SPECS[:6]
 # The six single-question launchers: (slide s, [(query id, param), ...]).
 SPLIT_LAUNCHERS = (
     (4, ((2, "10"), (5, "10"))),
@@ -94,6 +102,40 @@ MONITOR_SPLIT_LAUNCHERS_STREAM_SQL = "\nUNION ALL\n".join(
     + report_select_sql(q, p, catalog.KEY_OF[q]) + ")"
     for slide, specs in SPLIT_LAUNCHERS for q, p in specs)
 
+STORE_SNAPSHOTS_STREAM_SQL = "WITH" + IMPORT_SQL + ", fresh AS (" + MONITOR_ALL_REPORTS_STREAM_SQL + """)
+SELECT snapshot_time, query_id, param, span_s, key, value FROM snaps h
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.tick = h.snapshot_time AND f.query_id = h.query_id
+                  AND f.param = h.param AND h.span_s = 15)
+UNION ALL
+SELECT tick, query_id, param, 15::BIGINT, key, value FROM fresh
+"""
+
+MONITOR_REPORT_LOOKUP_SQL = "WITH" + REQUESTS_SQL + ", snaps AS (SELECT DISTINCT tick, query_id, param, key, value FROM (" \
+    + MONITOR_SPLIT_LAUNCHERS_STREAM_SQL + """)), times AS (SELECT DISTINCT query_id, param, tick FROM snaps),
+chosen AS (
+  SELECT v.request_id, v.query_id, v.param, t.tick
+  FROM (SELECT * FROM valid WHERE span_s = 15) v ASOF JOIN times t
+    ON v.query_id = t.query_id AND v.param = t.param AND v.at >= t.tick
+)
+SELECT request_id, tick, key, value FROM chosen JOIN snaps USING (query_id, param, tick)
+"""
+
+MONITOR_QUARANTINE_SQL = _WIRE + """
+SELECT * FROM (
+  SELECT line_id, arrived, sender, line, CASE WHEN reason IS NULL THEN ts END AS ts,
+         CASE WHEN reason IS NOT NULL THEN reason
+              WHEN epoch_us(arrived) - epoch_us(ts) > 600000000 THEN 'too_late'
+              WHEN epoch_us(ts) - epoch_us(arrived) > 60000000 THEN 'future' END AS reason FROM r)
+WHERE reason IS NOT NULL
+"""
+
+REPAIR_LATE_REPORTS_SQL = "WITH old AS (" + MONITOR_ALL_REPORTS_STREAM_SQL + "), new AS (" \
+    + MONITOR_ALL_REPORTS_STREAM_SQL.replace("AND epoch_us(arrived) - epoch_us(ts) <= 600000000", "") + """)
+SELECT tick, query_id, key, old.value AS old_value, new.value AS new_value, old.rank AS old_rank, new.rank AS new_rank
+FROM old FULL JOIN new USING (tick, query_id, key)
+WHERE old.value IS DISTINCT FROM new.value OR old.rank IS DISTINCT FROM new.rank
+"""
+
 STREAM_SLIDING_USAGE_SQL = ("SELECT * FROM (" + counted_frames_sql("protocol", _COUNTED_LINES_SQL)
                             + "SELECT tick, protocol, records, bytes FROM usage)")
 
@@ -205,6 +247,75 @@ def monitor_quarantine(spark: SparkSession, data_dir: str, run_dir: str | None =
     return lines.select("line_id", "arrived", "sender", "line", timed.alias("ts"), "reason")
 
 
+def repair_late_reports(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The monitor's stored reports brought up to date with the lines that came too late for it.
+
+    Only frames that hold such a line are computed again, from the lines
+    around them. Lists every report row that is new, gone or changed; a
+    second run over the same folder finds none. The monitor runs first if
+    ``run_dir`` holds no store yet.
+    """
+    run_dir = run_dir or new_run_dir(spark, "monitor-repair")
+    ensure_utc(spark)
+    store, frame = ReportStore(spark, f"{run_dir}/store"), MONITOR_FRAME
+    if not store.started():
+        run_monitor(spark, data_dir, ALL_SPECS, run_dir=run_dir)
+    parsed = accepted(parse_lines(read_table(spark, data_dir, "wire_lines")), ("line_id", "arrived"))
+    late = F.coalesce(timeliness() == "too_late", F.lit(False))
+    counted = parsed.where(late | timeliness().isNull())
+
+    # A late line changes frames that reach one span back and one span ahead of it at most.
+    part = F.floor(F.unix_micros("ts") / F.lit(frame.span_us))
+    touched = parsed.where(late)
+    ticks = touched.select(frame.window("ts").getField("end").alias("tick")).distinct()
+    parts = touched.select(F.explode(F.sequence(part - 1, part + 1)).alias("part")).distinct()
+    around = counted.withColumn("part", part).join(parts, "part", "left_semi")
+    usage_rows = keyed_usage(around, frame).join(ticks, "tick", "left_semi")
+    again = f"{run_dir}/repairs/{uuid.uuid4().hex}"
+    reports_from_usage(usage_rows, ALL_SPECS, frame).write.parquet(f"{again}/reports")
+    new = spark.read.parquet(f"{again}/reports")
+
+    keys = ["snapshot_time", "query_id", "param", "span_s", "key"]
+    old = store.read().join(ticks.withColumnRenamed("tick", "snapshot_time"), "snapshot_time", "left_semi")
+    changes = (old.select(*keys, F.col("value").alias("old_value"), F.col("rank").alias("old_rank"))
+               .join(new.select(*keys, F.col("value").alias("new_value"), F.col("rank").alias("new_rank")), keys, "full")
+               .where(~F.col("old_value").eqNullSafe(F.col("new_value"))
+                      | ~F.col("old_rank").eqNullSafe(F.col("new_rank"))))
+    changes.write.parquet(f"{again}/changes")
+    changes = spark.read.parquet(f"{again}/changes")
+    changed = changes.select(*keys[:-1]).distinct()
+    store.merge(new.join(changed, keys[:-1], "left_semi"), emptied=changed)
+    return changes.select(F.col("snapshot_time").alias("tick"), "query_id", "key",
+                          "old_value", "new_value", "old_rank", "new_rank")
+
+
+def stamp_text_lines(spark: SparkSession, feed: str, run_dir: str | None = None) -> DataFrame:
+    """The bare text lines that arrived in the folder ``feed``, each with its lasting id and time."""
+    ensure_utc(spark)
+    run_dir = run_dir or new_run_dir(spark, "stamped")
+    stamped = StampedFeed(f"{run_dir}/stamped", f"{run_dir}/stamps")
+    stamped.start(spark, feed, trigger={"availableNow": True}).awaitTermination()
+    return stamped.read(spark).select("line_id", "arrived", "text", "line")
+
+
+def monitor_text_lines(spark: SparkSession, feed: str, run_dir: str | None = None,
+                       start: str = "2024-05-06 00:00:00", step_s: float = 0.5) -> DataFrame:
+    """The six standard reports over a feed of bare text that brings a line every ``step_s``.
+
+    Lines are stamped into a table once; the monitor and its quarantine both read that.
+    """
+    ensure_utc(spark)
+    run_dir = run_dir or new_run_dir(spark, "monitor-text")
+    first = F.unix_micros(F.lit(start).cast("timestamp"))
+    stamped = StampedFeed(f"{run_dir}/stamped", f"{run_dir}/stamps",
+                          clock=lambda line_id: F.timestamp_micros(first + line_id * int(step_s * 1_000_000)))
+    stamped.start(spark, feed, trigger={"availableNow": True}).awaitTermination()
+    monitor = Monitor(TEXT_SPECS, MONITOR_FRAME, f"{run_dir}/store", f"{run_dir}/checkpoint")
+    quarantine = LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint")
+    rows = run_bounded(monitor, spark, stamped.stream(spark), stamped.read(spark), quarantine=quarantine)
+    return rows.select(F.col("snapshot_time").alias("tick"), "query_id", "param", "key", "value", "rank")
+
+
 STREAM_TUMBLING_USAGE_SQL = """
 WITH c AS """ + _COUNTED_LINES_SQL + """
 SELECT make_timestamp(epoch_us(ts) // 1000000 * 1000000) AS window_start, src_ip,

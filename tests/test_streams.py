@@ -14,7 +14,9 @@ from flowstats.streaming.monitor import FrameStream
 from tests.compare import assert_same_rows, duck_rows
 
 STREAM_QUERIES = ["monitor_top_k_stream", "monitor_all_reports_stream", "stream_tumbling_usage",
-                  "labelled_ip_bytes_stream", "stream_ingest_packets", "dedup_wire_lines"]
+                  "labelled_ip_bytes_stream", "stream_ingest_packets", "dedup_wire_lines",
+                  "monitor_outliers_stream", "monitor_heavy_hitters_stream", "stream_sliding_usage",
+                  "store_snapshots_stream", "monitor_quarantine", "monitor_report_lookup"]
 
 
 @pytest.mark.parametrize("name", STREAM_QUERIES)
@@ -23,6 +25,29 @@ def test_stream_equals_batch_sql(spark, small_dir, name):
     assert_same_rows(getattr(sj, name)(spark, small_dir).collect(), expected)
 
 
+def test_repairs_equal_a_full_recomputation_and_are_made_once(spark, small_dir, scratch):
+    got = sj.repair_late_reports(spark, small_dir, run_dir=scratch).collect()
+    assert_same_rows(got, duck_rows(sj.REPAIR_LATE_REPORTS_SQL, small_dir))
+    assert got and sj.repair_late_reports(spark, small_dir, run_dir=scratch).count() == 0
+
+
+def test_a_run_folder_is_continued(spark, small_dir, scratch):
+    first = sj.store_snapshots_stream(spark, small_dir, run_dir=scratch).collect()
+    assert_same_rows(sj.store_snapshots_stream(spark, small_dir, run_dir=scratch).collect(), first)
+
+
+def test_sizes_beyond_a_long_leave_a_monitor_running(spark, scratch, capsys):
+    from flowstats.streaming.monitor import Monitor
+    huge = 2 ** 63 - 1
+    _deliver(spark, _feed_rows(0, [("2024-01-01 00:00:05", "ntp", "10.0.0.8", huge, datetime(2024, 1, 1, 0, 0, 6))] * 2
+                               + [("2024-01-01 01:00:00", "dns", "10.0.0.9", 1, datetime(2024, 1, 1, 1))]), f"{scratch}/feed")
+    monitor = Monitor([(1, "0.1"), (7, "5"), (3, "1")], Frame(15, 2), f"{scratch}/store", f"{scratch}/ck", echo=True)
+    monitor.start(spark.readStream.schema(WIRE_LINES).parquet(f"{scratch}/feed"),
+                  trigger={"availableNow": True}).awaitTermination()
+    assert {(r.key, r.value) for r in monitor.results(spark).collect()} == {("ntp", huge), ("10.0.0.8", huge)}
+    assert "10.0.0.8" in capsys.readouterr().out
+
+
 def test_watch_alerts_miss_no_watched_line(spark, small_dir):
     alerts = {r.line_id for r in sj.watchlist_screen_stream(spark, small_dir).collect()}
     watched = duck_rows(sj._WIRE + """
