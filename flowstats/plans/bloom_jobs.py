@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.operators import watchlist as watch
 from flowstats.operators.bloom import BloomFilter, bloom_build as build_filter, bloom_test
+from flowstats.operators.growing_bloom import GrowingFilter
 from flowstats.plans.frame_reports import HEAVY_IPS_SQL, heavy_ips
 from flowstats.session import ensure_utc, new_run_dir
+from flowstats.sources.logs import with_positions
 from flowstats.sources.tables import read_table
 
 WATCH_P = 0.01
@@ -135,3 +139,35 @@ SELECT h.tick, h.src_ip, h.bytes, l.lists
 FROM (""" + HEAVY_IPS_SQL + """) h
 JOIN lists l ON l.address = h.src_ip
 """
+
+
+def bloom_grow(spark: SparkSession, data_dir: str, steps: int = 10, path: str | None = None) -> DataFrame:
+    """The watch list added to a stored filter in ``steps``, oldest entries first, judged after each.
+
+    Every step adds its own members only. All source addresses of the packets
+    are probed after it; one row per step counts members found, false
+    positives and true absences.
+    """
+    folder = new_run_dir(spark, "growing-filter")
+    added = (_read(spark, data_dir, "watchlist").where(F.col("address").isNotNull())
+             .groupBy("address").agg(F.min("added").alias("added")))
+    with_positions(added.select("address", F.struct("added", "address").alias("order")), "order").select(
+        "address", "position").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    _read(spark, data_dir, "packets").select(F.col("src_ip").alias("address")).where(
+        F.col("address").isNotNull()).distinct().write.parquet(f"{folder}/probes")
+    probes = spark.read.parquet(f"{folder}/probes").join(members, "address", "left")
+
+    n, growing, judged = members.count(), GrowingFilter(spark, path or f"{folder}/filter", WATCH_P), []
+    for step in range(1, steps + 1):
+        before, now = (step - 1) * n // steps, step * n // steps
+        growing.add(members.where((F.col("position") >= before) & (F.col("position") < now)), "address")
+        member = F.coalesce(F.col("position") < now, F.lit(False))
+        judged.append(probes.join(growing.test(probes, "address"), "address").agg(
+            F.count_if(member & F.col("maybe_member")).alias("members_found"),
+            F.count_if(~member & F.col("maybe_member")).alias("false_positives"),
+            F.count_if(~member & ~F.col("maybe_member")).alias("absent"))
+            .select(F.lit(step).alias("step"), F.lit(now).cast("bigint").alias("members"), "*"))
+    others = F.col("false_positives") + F.col("absent")
+    return reduce(DataFrame.union, judged).withColumn(
+        "fp_rate", F.try_divide(F.col("false_positives").cast("double"), others.cast("double")))

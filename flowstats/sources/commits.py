@@ -6,6 +6,9 @@ published folder whole or not at all, and a writer that comes second learns it.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +30,19 @@ def publish(spark: SparkSession, written: str, folder: str) -> bool:
         return False
     files.mkdirs(place.getParent())
     return files.rename(spark._jvm.org.apache.hadoop.fs.Path(written), place)
+
+
+def last_commit(spark: SparkSession, path: str, empty):
+    """The newest version's number and content below ``path``; 0 and ``empty`` before the first."""
+    versions = published(spark, f"{path}/commits")
+    if not versions:
+        return 0, empty
+    text = spark.read.text(f"{path}/commits/{versions[-1]}", wholetext=True).first()[0]
+    return int(versions[-1]), json.loads(text)
+
+
+def commit(spark: SparkSession, path: str, version: int, content) -> bool:
+    """Make ``content`` the given version; false if another writer has taken that number."""
+    aside = f"{path}/aside/{uuid.uuid4().hex}"
+    spark.createDataFrame([(json.dumps(content),)], "value string").coalesce(1).write.text(aside)
+    return publish(spark, aside, f"{path}/commits/{version:012d}")

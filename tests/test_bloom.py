@@ -72,3 +72,18 @@ def test_traffic_reports_match_sql(spark, small_dir):
     for name in ("watchlist_traffic_report", "heavy_watchlisted_ips"):
         expected = duck_rows(getattr(bj, name.upper() + "_SQL"), small_dir)
         assert_same_rows(getattr(bj, name)(spark, small_dir).collect(), expected)
+
+
+def test_a_growing_filter_finds_all_members_and_keeps_its_rate(spark, scratch):
+    from flowstats.operators.growing_bloom import GrowingFilter
+    probes = spark.range(20_000).selectExpr("CAST(id AS string) AS address")
+    growing = GrowingFilter(spark, scratch, p=0.01, first=50)
+    assert growing.test(probes, "address").filter("maybe_member").count() == 0
+    for step in range(6):  # 40, 80, 160 and so on: more than the first layers have room for
+        growing.add(spark.range(20 * 2 ** step, 40 * 2 ** step).selectExpr("CAST(id AS string) AS address"), "address")
+        judged = GrowingFilter(spark, scratch).test(probes, "address")
+        found = {int(r.address) for r in judged.filter("maybe_member").collect()}
+        assert set(range(20, 40 * 2 ** step)) <= found
+        assert len(found) - 40 * 2 ** step + 20 < 0.02 * 20_000
+    growing.add(probes.limit(0), "address")
+    assert len(growing.filters()) == 6  # each addition was too large for what was left of the last layer

@@ -39,15 +39,15 @@ def test_a_snapshot_is_replaced_as_a_whole_and_readers_keep_their_version(spark,
 
 
 def test_a_writer_that_was_overtaken_merges_again(spark, scratch, monkeypatch):
-    store, publish, late = ReportStore(spark, scratch), report_store.publish, []
+    store, commit, late = ReportStore(spark, scratch), report_store.commit, []
 
     def overtaken(*args):
         if not late:
             late.append(True)
             ReportStore(spark, scratch).merge(_rows(spark, (0, 1, "1", "other", 1), (2, 1, "1", "other", 1)), "second", 0)
-        return publish(*args)
+        return commit(*args)
 
-    monkeypatch.setattr(report_store, "publish", overtaken)
+    monkeypatch.setattr(report_store, "commit", overtaken)
     store.merge(_rows(spark, (0, 1, "1", "own", 2)), "first", 0)
     assert _content(store.read()) == [(0, 1, 1., "own", 2), (2, 1, 1., "other", 1)]
 
