@@ -1,9 +1,11 @@
 """Continuous frame reports from a live line feed.
 
-One stateful aggregation keeps ``(tick, dim, key) -> records, bytes, sumsq``
-for every open frame; each micro-batch emits the frames the watermark has
-closed, all keys of a frame together (append mode), and ``foreachBatch``
-turns them into any set of reports from ``flowstats.operators.catalog``.
+A first stateful aggregation keeps ``(pane, dim, key) -> records, bytes,
+sumsq``, one row where a frame each would take several, until the watermark
+closes the pane; a second one adds closed panes up to frames. Each
+micro-batch emits the frames the watermark has closed, all keys of a frame
+together (append mode), and ``foreachBatch`` turns them into any set of
+reports from ``flowstats.operators.catalog``.
 Reports go to a ``ReportStore`` and other outputs to a ``BatchReportLog``; in
 both, a replayed batch replaces its own rows instead of adding copies.
 Progress lives in the query's checkpoint, one folder per query.
@@ -16,6 +18,8 @@ arrive. For a bounded feed (a backfill, a test, a feed that was shut down)
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,18 +35,34 @@ from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, TOO_LATE_S, coun
 DIMS = ("protocol", "src_ip")
 
 
-def keyed_usage(counted: DataFrame, frame: Frame, dims: Iterable[str] = DIMS) -> DataFrame:
+def _now() -> Column:
+    return F.lit(datetime.now(timezone.utc)).cast("timestamp")
+
+
+def keyed_usage(counted: DataFrame, frame: Frame, dims: Iterable[str] = DIMS, panes: bool = False) -> DataFrame:
     """Usage of every dimension at once: ``(tick, dim, key, records, bytes, sumsq)``.
 
     Each line is fanned out to one row per dimension, so a single
-    aggregation (and a single state store) serves every report.
+    aggregation (and a single state store) serves every report. With
+    ``panes``, lines are first added up by pane, the widest slice of time
+    that every frame holds whole or not at all. A stream then drops a line
+    whose pane has closed, also where later frames are still open.
     """
     dims = list(dims)
     fan = F.explode(F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).alias("key")) for d in dims]))
+    size = F.col("data_size")
+    if panes and frame.pane_us < frame.span_us and not frame.needs_trim():
+        pane = F.window("ts", f"{frame.pane_us} microseconds")
+        slices = (counted.select("data_size", pane.alias("pane"), fan.alias("dk"))
+                  .groupBy("pane", F.col("dk.dim").alias("dim"), F.col("dk.key").alias("key"))
+                  .agg(F.count(F.lit(1)).alias("records"), bounded_sum(size).alias("bytes"),
+                       F.sum(size.cast(SUMSQ_TYPE) * size.cast(SUMSQ_TYPE)).alias("sumsq")))
+        frames = slices.groupBy(frame.window("pane").alias("window"), "dim", "key").agg(
+            F.sum("records").alias("records"), bounded_sum("bytes").alias("bytes"), F.sum("sumsq").alias("sumsq"))
+        return frames.select(tick_of_window("window").alias("tick"), "dim", "key", "records", "bytes", "sumsq")
     rows = counted.select("ts", "data_size", frame.window(F.col("ts")).alias("window"), fan.alias("dk"))
     if frame.needs_trim():
         rows = rows.where(frame.in_frame(F.col("ts"), tick_of_window("window")))
-    size = F.col("data_size")
     # Grouping on the window struct itself lets the watermark close frames.
     agg = rows.groupBy("window", F.col("dk.dim").alias("dim"), F.col("dk.key").alias("key")).agg(
         F.count(F.lit(1)).alias("records"), bounded_sum(size).alias("bytes"),
@@ -86,7 +106,9 @@ class FrameStream:
 
     def usage_stream(self, lines: DataFrame) -> DataFrame:
         counted = self._counted(lines).withWatermark("ts", f"{self.lateness_s} seconds")
-        return keyed_usage(counted, self.frame, self.dims)
+        # Panes suit a watermark that no counted line can fall behind.
+        panes = self.lateness_s >= self.too_late_s + self.future_s
+        return keyed_usage(counted, self.frame, self.dims, panes)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Several reports read the closed frames: materialise them once.
@@ -94,6 +116,7 @@ class FrameStream:
         try:
             rows = self.emit(batch)
             self._save(batch.sparkSession, rows, batch_id)
+            self._stored(batch, batch_id)
             if self.echo:
                 # Console view of what this batch published (closed frames only).
                 print(f"-- batch {batch_id}")
@@ -104,6 +127,9 @@ class FrameStream:
     def _save(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         BatchReportLog(spark, self.store_path).write(rows, batch_id)
 
+    def _stored(self, frames: DataFrame, batch_id: int) -> None:
+        """Called once the rows of ``frames`` can be read."""
+
     def _newest(self, spark: SparkSession) -> Column | None:
         """The newest time that the stream itself wrote."""
         last = BatchReportLog(spark, self.store_path).last_tick(self.time_col)
@@ -128,7 +154,7 @@ class FrameStream:
         replacing any earlier drain. Frames the stream closed empty are
         recomputed empty.
         """
-        last = self._newest(spark)
+        closed, last = _now(), self._newest(spark)
         counted = self._counted(lines)
         if last is not None:
             last_tick = self._tick_of_output(last)
@@ -139,9 +165,10 @@ class FrameStream:
         usage_rows = keyed_usage(counted, self.frame, self.dims)
         if last is not None:
             usage_rows = usage_rows.where(F.col("tick") > last_tick)
-        usage_rows = usage_rows.persist()
+        usage_rows = usage_rows.withColumn("closed_at", closed).persist()
         try:
             self._save(spark, self.emit(usage_rows), BatchReportLog.DRAIN_BATCH)
+            self._stored(usage_rows, BatchReportLog.DRAIN_BATCH)
         finally:
             usage_rows.unpersist()
 
@@ -173,13 +200,42 @@ class Monitor(FrameStream):
 
     Several monitors, and an older history, can share the store at
     ``store_path``: each snapshot is kept once, as it was written last.
+
+    With ``times_path``, the monitor logs there when each frame closed and
+    when its reports could be read; ``latencies`` compares the two.
     """
 
-    def __init__(self, specs, frame: Frame, store_path: str, checkpoint: str, **kwargs):
+    def __init__(self, specs, frame: Frame, store_path: str, checkpoint: str,
+                 times_path: str | None = None, **kwargs):
         self.specs = list(specs)
+        self.times_path = times_path
         super().__init__(frame, store_path, checkpoint,
                          lambda usage_rows: reports_from_usage(usage_rows, self.specs, frame), **kwargs)
 
+    def usage_stream(self, lines: DataFrame) -> DataFrame:
+        rows = super().usage_stream(lines)
+        # In a stream this is the time at which the batch set its watermark, also when it is replayed.
+        return rows.withColumn("closed_at", F.current_timestamp()) if self.times_path else rows
+
+    def _stored(self, frames: DataFrame, batch_id: int) -> None:
+        if self.times_path:
+            times = frames.select("tick", "closed_at").distinct().withColumn("stored_at", _now())
+            BatchReportLog(frames.sparkSession, self.times_path).write(times, batch_id)
+
+    def latencies(self, spark: SparkSession) -> DataFrame:
+        """``tick, report_rows, closed_at, stored_at, latency_ms`` of each frame with a report.
+
+        A frame that was closed again, by a replay or behind a drain, counts as it was stored last.
+        """
+        reports = self.results(spark).groupBy(F.col("snapshot_time").alias("tick")).agg(
+            F.count(F.lit(1)).alias("report_rows"))
+        times = BatchReportLog(spark, self.times_path).read().groupBy("tick").agg(
+            F.max("closed_at").alias("closed_at"), F.max("stored_at").alias("stored_at"))
+        waited = F.unix_micros("stored_at") - F.unix_micros("closed_at")
+        return reports.join(times, "tick").select(
+            "tick", "report_rows", "closed_at", "stored_at",
+            F.greatest(F.floor(waited / 1000), F.lit(0)).cast("bigint").alias("latency_ms"))
+
     def _save(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         ReportStore(spark, self.store_path).merge(rows, self.checkpoint, batch_id)
 

@@ -221,3 +221,29 @@ def test_plain_text_lines_feed_monitor_and_ingest(spark, scratch):
         job.start(feed, trigger={"availableNow": True}).awaitTermination()
     assert sorted(r.data_size for r in ingest.packets(spark).collect()) == [10, 20]
     assert [r.line for r in ingest.quarantine(spark).collect()] == ["not a packet"]
+
+
+def test_panes_add_up_to_frames(spark):
+    from flowstats.streaming.monitor import keyed_usage
+    at = datetime(2024, 1, 1)
+    rows = [(at + timedelta(milliseconds=i * 730), f"p{i % 3}", f"10.0.0.{i % 5}", i) for i in range(90)]
+    rows += [(at + timedelta(seconds=15), "p0", "10.0.0.1", 2 ** 63 - 1)] * 2
+    lines = spark.createDataFrame(rows, "ts timestamp, protocol string, src_ip string, data_size long")
+    for frame in (Frame(15, 2), Frame(10, 4), Frame(4, 4), Frame(1, 3)):
+        panes, whole = (sorted(keyed_usage(lines, frame, panes=p).collect()) for p in (True, False))
+        assert panes == whole and panes
+
+
+def test_monitor_tells_how_long_frames_waited(spark, scratch):
+    from flowstats.streaming.monitor import Monitor
+    feed = f"{scratch}/feed"
+    monitor = Monitor([(2, "10")], Frame(15, 2), f"{scratch}/store", f"{scratch}/ck", times_path=f"{scratch}/times")
+    _deliver(spark, _feed_rows(0, [(*g, _arrive(g[0])) for g in GOLDEN]), feed)
+    _deliver(spark, _feed_rows(100, [("2024-01-01 02:00:00", "ntp", "10.0.0.8", 1,
+                                      datetime(2024, 1, 1, 2, 0, 1))]), feed)
+    monitor.start(spark.readStream.schema(WIRE_LINES).parquet(feed), trigger={"availableNow": True}).awaitTermination()
+    monitor.drain(spark, spark.read.schema(WIRE_LINES).parquet(feed))
+    rows = monitor.latencies(spark).orderBy("tick").collect()
+    assert sum(r.report_rows for r in rows) == monitor.results(spark).count()
+    assert [r.closed_at for r in rows] == sorted(r.closed_at for r in rows)
+    assert len({r.closed_at for r in rows}) == 2 and all(r.latency_ms >= 0 for r in rows)
