@@ -27,15 +27,27 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never part of an article.
-SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script "
-                    "select style svg template textarea title".split())
+SKIPPED = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+#: Elements beside an article. One without its end tag counts as a box, as it may hold the rest of the page.
+ASIDES = frozenset("aside dialog footer menu nav".split())
 #: Elements that a head can hold; any other ends it.
 HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
-#: Names that sites give to boxes around an article, as whole words of class, id or role.
-BOXES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|"
-    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Words by which sites name boxes around an article.
+_BOX = (r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|masthead|menu|modal|"
+        r"nav|navbar|navigation|newsletter|notices?|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|"
+        r"subscribe|toolbar|widget")
+#: Words about layout that can stand beside them. With any other word, as in related-work, it is no box's name.
+_LAYOUT = (r"area|articles?|bar|block|body|bottom|box|btns?|buttons?|col|column|container|content|count|fixed|form|"
+           r"global|group|header|icons?|inner|inline|items?|js|label|left|links?|list|main|media|message|mobile|module|"
+           r"outer|overlay|page|panel|posts?|primary|right|row|secondary|section|signup|site|slot|stories|sticky|text|"
+           r"this|thread|title|top|unit|wrap|wrapper|[a-z]*[0-9][a-z0-9]*")
+#: A whole word of a class, id or role that names a box.
+BOXES = re.compile(rf"(?:^|\s)[_-]*(?:(?:{_LAYOUT})[_-]+)*(?:{_BOX})(?:[_-]+(?:{_BOX}|{_LAYOUT}))*[_-]*(?=\s|$)", re.I)
+ADVERTS = re.compile(r"(?:^|\s)(?:ads?|advert[a-z]*|promo[a-z]*|sponsor[a-z]*)(?=\s|$)", re.I)
+#: Roles of elements beside the main content.
+ROLES = frozenset("banner complementary contentinfo dialog navigation search".split())
+#: Elements that hold an article's own text, whatever they are named.
+TEXTS = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: A box with this many times an article's text is no extra of it, whatever its name.
 OUTWEIGHS = 4
 #: Share of the clusters' text by which the article or main element is found.
@@ -52,12 +64,15 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.boxes: set[int] = set()
         self.articles: set[int] = set()
+        self.titles: set[int] = set()
+        self.begun: dict[int, int] = {}  # lines before each element that is left out at its end tag
+        self.advert: list[str] = []  # inline elements open in an advert inside a line
         self.tags = self.elements = self.hidden = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
-        self.parts, self.tags = [], 0
+        self.parts, self.tags, self.advert = [], 0, []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
@@ -66,6 +81,9 @@ class _Lines(HTMLParser):
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
+            elif tag not in VOID and (self.advert or any(
+                    name in ("class", "id") and value and ADVERTS.search(value) for name, value in attrs)):
+                self.advert.append(tag)
             return
         self.end_line()
         if tag in VOID:
@@ -74,14 +92,19 @@ class _Lines(HTMLParser):
                 and self.open[-1][0] == tag:
             self.close_last()  # these end where the next one starts
         in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        skip = tag in SKIPPED or tag == "header" and not in_article
+        skip = tag in SKIPPED
         self.elements += 1
         if tag in ("article", "main"):
             self.articles.add(self.elements)
-        elif tag not in ("html", "body") and any(
-                name in ("class", "id", "role") and value and BOXES.search(value)
-                for name, value in attrs):
+        elif tag in ASIDES or tag == "header" and not in_article:
+            self.begun[self.elements] = len(self.lines)
             self.boxes.add(self.elements)
+        elif tag == "form" or tag not in TEXTS and any(
+                value and (name in ("class", "id", "role") and BOXES.search(value)
+                           or name == "role" and value.lower() in ROLES) for name, value in attrs):
+            self.boxes.add(self.elements)
+        if tag == "h1":
+            self.titles.add(self.elements)
         self.open.append((tag, self.elements, skip))
         self.hidden += skip
 
@@ -94,6 +117,9 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in INLINE:
+            if tag in self.advert:
+                while self.advert.pop() != tag:
+                    pass
             return
         self.end_line()
         self.close_through(tag)
@@ -102,6 +128,8 @@ class _Lines(HTMLParser):
         if any(t == tag for t, _, _ in self.open):
             while self.open[-1][0] != tag:
                 self.close_last()
+            if (begun := self.begun.get(self.open[-1][1])) is not None:
+                del self.lines[begun:]
             self.close_last()
 
     def end_head(self, inside: bool = False) -> None:
@@ -112,7 +140,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
-        if not self.hidden:
+        if not self.hidden and not self.advert:
             self.parts.append(data)
 
 
@@ -180,7 +208,11 @@ def main_text(html: str | None) -> str:
         single = [path for _, _, path in lines if region in path]
         if len(single) == 1 and len(lines) > 1:  # one long paragraph: its parent is the region
             region = single[0][-2] if len(single[0]) > 1 else None
-    return "\n".join(text for text, _, path in lines if region is None or region in path)
+    chosen = [i for i, (_, _, path) in enumerate(lines) if region is None or region in path]
+    if not around:  # the title and lead can stand before the element that holds the text
+        title = [i for i in range(chosen[0]) if not parser.titles.isdisjoint(lines[i][2])]
+        chosen = [*range(title[-1] if title else chosen[0], chosen[0]), *chosen]
+    return "\n".join(lines[i][0] for i in chosen)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ cuts texts at places that are word limits for every common split pattern (a
 space before a visible character, a letter before a comma or stop, a single
 line feed between visible characters), lets the tokenizers library encode the
 pieces it has not met yet, and strings the ids together with numpy. The ids
-equal those of the whole text.
+equal those of the whole text, in which a written special token such as
+``<|endoftext|>`` gets its own id.
 """
 
 from __future__ import annotations
@@ -42,7 +43,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.plain = Tokenizer.from_file(path)
-        self.plain.encode_special_tokens = True  # a text cannot forge an end-of-text id
         self.joining = Tokenizer.from_file(path)
         special = [(i, t.content) for i, t in self.plain.get_added_tokens_decoder().items()
                    if t.special]

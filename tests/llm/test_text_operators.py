@@ -7,12 +7,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from flowstats.llm import (
     decontamination, fingerprints, fixity, language_id, near_duplicates, packing, private_data,
     secret_scan, token_files)
-from flowstats.llm.main_text import main_text
+from flowstats.llm.main_text import extract, main_text
 from flowstats.llm.tokens import append_id, encoder
 
 ODD = ["", None, " ", "  a   b \n c\t\n", "\n x", "x  ", "<|endoftext|> é, 字 字", "can't 've 's",
@@ -25,11 +27,17 @@ def words(seed, n):
     return ["".join(draw.choices("abcdefghij", k=4)) for _ in range(n)]
 
 
-def test_pieces_encode_as_whole_texts(tokenizer):
-    ids, ends = append_id(*encoder(tokenizer).encode(pa.array(ODD)), 7)
-    for i, text in enumerate(ODD):
-        whole = encoder(tokenizer).plain.encode(text or "", add_special_tokens=False).ids
-        assert ids[ends[i]: ends[i + 1]].tolist() == whole + [7]
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_pieces_encode_as_whole_texts(tokenizer, name):
+    path = tokenizer.replace("byte_bpe_50k", name)
+    draw = random.Random(3)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|", "|>", "a", "Word", " ", "\n", ".", "é", "字", "7", "'s", ", "]
+    texts = ODD + ["".join(draw.choices(parts, k=12)) for _ in range(2000)]
+    ids, ends = append_id(*encoder(path).encode(pa.array(texts)), 7)
+    library = Tokenizer.from_file(path)
+    for i, text in enumerate(texts):
+        whole = library.encode(text or "", add_special_tokens=False).ids
+        assert ids[ends[i]: ends[i + 1]].tolist() == whole + [7], text
 
 
 def test_token_files_return_what_was_written(spark, table, tokenizer, scratch):
@@ -241,3 +249,29 @@ def test_main_text_behind_an_unclosed_head():
     for start in ("<body><p>", "<p>", "", "<b>"):
         assert main_text(f"<html><head><title>T</title><meta charset='utf-8'>\n{start}All of it") == "All of it"
     assert main_text("<head><noscript><link><body><p>All of it") == "All of it"
+
+
+def test_main_text_keeps_sections_whatever_their_anchors():
+    text = "Running text of the page" + " more words" * 30
+    for wrap in ("<article>{}</article>", "<div>{}</div>", "<form method='post'><input type='hidden'>{}</form>",
+                 "<nav><a>Menu</a><article>{}</article>"):
+        page = wrap.format(f"<h2 id='related-work'>Related work</h2><p>{text}</p><h2 id='social'>Social</h2>"
+                           f"<section id='share-prices'><p>{text}</p></section>"
+                           "<form class='search'><label>Find</label></form>")
+        assert main_text(f"<body>{page}<footer>Imprint</footer></body>") == f"Related work\n{text}\nSocial\n{text}"
+
+
+def test_main_text_without_an_article_element():
+    text = "Running text of the page" + " more words" * 30
+    page = (f"<body><header><h1>Site</h1></header><nav><p>{text}</p></nav><h1>Title</h1><p>Lead</p>"
+            f"<div class='body'><p>{text} <span class='ad'>Buy <b>this</b></span>now</p><p>{text}</p></div>"
+            f"<div role='complementary'><p>{text}</p></div><p>Imprint</p></body>")
+    assert main_text(page) == f"Title\nLead\n{text} now\n{text}"
+
+
+def test_page_table_keeps_its_rows(table):
+    pages = table([(1, "u", "<article><p>One &amp; two</article>", 0), (1, "u", None, 0), (None, None, "", 0)],
+                  "page_id long, url string, html string, text int")
+    rows = sorted((r.page_id or 0, r.text, r.n_chars) for r in extract(pages).collect())
+    assert rows == [(0, "", 0), (1, "", 0), (1, "One & two", 9)]
+    assert extract(pages.limit(0)).count() == 0
