@@ -275,3 +275,31 @@ def test_page_table_keeps_its_rows(table):
     rows = sorted((r.page_id or 0, r.text, r.n_chars) for r in extract(pages).collect())
     assert rows == [(0, "", 0), (1, "", 0), (1, "One & two", 9)]
     assert extract(pages.limit(0)).count() == 0
+
+
+def test_surrogates_keep_country_script_and_checksum(table):
+    # Made-up people, accounts and numbers.
+    texts = ["Dr. Иванов", "DE89 3704 0044 0532 0130 00", "+44 20 7946 0958", "4111 1111 1111 1111",
+             "0171 2345678", "020 7946 0958", "+1 202-555-0143"]
+    docs = table([(i, t, "a", 2) for i, t in enumerate(texts)], "doc_id long, text string, put_for string, _text_key int")
+    rows = private_data.pseudonymise(docs, "key").orderBy("doc_id").collect()
+    assert all((r.put_for, r["_text_key"]) == ("a", 2) and r.text != t for r, t in zip(rows, texts))
+    name, account, phone, card, mobile, local, american = (r.text for r in rows)
+    assert re.fullmatch(r"Dr\. [А-Я][а-я]+", name)
+    plain = account.replace(" ", "")
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", account) and int(f"{plain[4:]}1314{plain[2:4]}") % 97 == 1
+    assert re.fullmatch(r"\+44 \d\d \d{4} \d{4}", phone) and re.fullmatch(r"\+1 \d{3}-\d{3}-\d{4}", american)
+    digits = [int(d) for d in reversed(card.replace(" ", ""))]
+    assert card[0] == "4" and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    assert re.fullmatch(r"0\d{3} \d{7}", mobile) and re.fullmatch(r"0\d\d \d{4} \d{4}", local)
+
+
+def test_surrogates_where_a_form_is_used_up(table):
+    # Made-up: all numbers of a short form, and most addresses of one.
+    numbers = [f"+41 {i // 100:02} {i % 100:02}" for i in range(10_000)]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@{b}.com" for a in letters for b in letters]
+    docs = table([(0, "; ".join(numbers)), (1, "; ".join(mails))])
+    first, second = (r.text.split("; ") for r in private_data.pseudonymise(docs, "key").orderBy("doc_id").collect())
+    assert sorted(first) == numbers and all(x != y for x, y in zip(first, numbers))
+    assert len(set(second)) == len(mails) and not set(second) & set(mails)
