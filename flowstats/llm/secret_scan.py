@@ -25,8 +25,8 @@ HEX = "(?<![0-9a-f])[0-9a-f]{32,}+"
 KINDS = ("assign", "access", "hex", "random")
 #: Unbroken strings that are tested, and the share of false discoveries allowed.
 CANDIDATE, FALSE_SHARE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}", 0.01
-_WORD = "(?:[A-Za-z]?[a-z]+|[A-Z]+)"
-#: A word, or words joined as in names and paths.
+_WORD = "(?:[A-Za-z]?[a-z]+|[A-Z]+)(?:[0-9]{1,4}(?![0-9A-Za-z]))?"
+#: A word, or words joined as in names and paths; each can end in a short number.
 ORDINARY = f"^(?:{_WORD}|(?=.*[/_-])[/_-]*{_WORD}(?:[/_-]+{_WORD})*[/_-]*=*)$"
 #: Alphabets in the order in which they are tried: pattern and symbols in code order.
 ALPHABETS = (("[0-9a-f]+", "0123456789abcdef"), ("[0-9A-F]+", "0123456789ABCDEF"),

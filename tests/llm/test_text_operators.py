@@ -124,7 +124,7 @@ def test_random_strings_with_separators_are_found(table):
     keys = ["".join(draw.sample(plain, 19)) + mark + "".join(draw.sample(plain, 20)) for mark in "/-_" * 8]
     keys.append("ghp_" + "".join(draw.sample(plain, 36)))
     names = ["/usr/share/common/licenses", "a_rather_long_variable_name=", "Donaudampfschifffahrt",
-             "well-known-state-of-the-art", "-" * 40]
+             "well-known-state-of-the-art", "-" * 40, "https://example.com/wiki/Main_Page/History2"]
     rows = {r.doc_id: r.spans for r in secret_scan.secrets(table(list(enumerate(keys + names)))).collect()}
     assert [rows[i] for i in range(len(keys))] == [f"random:0:{len(k)}" for k in keys]
     assert {rows[len(keys) + i] for i in range(len(names))} == {""}
@@ -303,3 +303,8 @@ def test_surrogates_where_a_form_is_used_up(table):
     first, second = (r.text.split("; ") for r in private_data.pseudonymise(docs, "key").orderBy("doc_id").collect())
     assert sorted(first) == numbers and all(x != y for x, y in zip(first, numbers))
     assert len(set(second)) == len(mails) and not set(second) & set(mails)
+
+
+def test_a_page_address_alone_is_no_secret(table):
+    page = "https://example.com/wiki/Main_Page/History2"
+    assert {r.spans for r in secret_scan.secrets(table([(i, page) for i in range(10)])).collect()} == {""}
