@@ -23,10 +23,12 @@ LEAST_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised."""
     network = language_id.learn(docs, ~language_id.held_out(docs))
-    return (language_id.predict(docs, network)
+    # The documents' own columns can be named like those of the prediction.
+    own = {c: f"own_{i}" if c != "text" else c for i, c in enumerate(docs.columns)}
+    return (language_id.predict(docs.withColumnsRenamed(own), network)
             .filter((F.col("lang_pred") != language_id.UNKNOWN)
                     & (F.col("score") >= LEAST_SCORE))
-            .select(docs.columns))
+            .select(*[F.col(name).alias(c) for c, name in own.items()]))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
