@@ -50,11 +50,11 @@ def packet_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.packet_flows(read_table(spark, data_dir, "packets"))
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, data_dir: str, reports=ALERT_REPORTS) -> DataFrame:
     """Who was heavy or an outlier, from when to when, and how strongly."""
     ensure_utc(spark)
     packets = read_table(spark, data_dir, "packets")
     by_key = {key: usage(packets, key, MONITOR_FRAME) for key in ("protocol", "src_ip")}
-    alerts = catalog.snapshot_rows(by_key, ALERT_REPORTS, int(MONITOR_FRAME.span_s))
+    alerts = catalog.snapshot_rows(by_key, reports, int(MONITOR_FRAME.span_s))
     return runs.alert_episodes(alerts.select(
         "query_id", "key", F.col("snapshot_time").alias("tick"), F.col("value").alias("bytes")))
