@@ -136,6 +136,15 @@ FROM old FULL JOIN new USING (tick, query_id, key)
 WHERE old.value IS DISTINCT FROM new.value OR old.rank IS DISTINCT FROM new.rank
 """
 
+EXPIRE_OLD_REPORTS_SQL = "WITH stored AS (" + MONITOR_ALL_REPORTS_STREAM_SQL + """
+), bound AS (SELECT max(tick) - INTERVAL 6 HOUR AS edge FROM stored), hourly AS (
+  SELECT query_id, max(tick) AS tick FROM stored, bound WHERE tick <= edge GROUP BY query_id, date_trunc('hour', tick)
+)
+SELECT stored.* FROM stored, bound WHERE tick > edge
+UNION ALL
+SELECT stored.* FROM stored JOIN hourly USING (query_id, tick)
+"""
+
 STREAM_SLIDING_USAGE_SQL = ("SELECT * FROM (" + counted_frames_sql("protocol", _COUNTED_LINES_SQL)
                             + "SELECT tick, protocol, records, bytes FROM usage)")
 
@@ -184,6 +193,16 @@ def monitor_all_reports_stream(spark: SparkSession, data_dir: str, run_dir: str
     return store.select(F.col("snapshot_time").alias("tick"), "query_id", "param", "key", "value", "rank")
 
 
+def expire_old_reports(spark: SparkSession, data_dir: str, keep_s: int = 6 * 3600,
+                       run_dir: str | None = None) -> DataFrame:
+    """What the monitor of all reports stored: the last hours in full, before them one report an hour."""
+    run_dir = run_dir or new_run_dir(spark, "expire-reports")
+    monitor_all_reports_stream(spark, data_dir, run_dir)
+    store = ReportStore(spark, f"{run_dir}/store")
+    store.expire(keep_s)
+    return store.read().select(F.col("snapshot_time").alias("tick"), "query_id", "param", "key", "value", "rank")
+
+
 def run_launchers(spark: SparkSession, data_dir: str, run_dir: str) -> ReportStore:
     """Run the six single-question launchers, each from its own checkpoint, into one store."""
     store = f"{run_dir}/store"

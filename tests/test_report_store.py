@@ -61,6 +61,25 @@ def test_many_small_writes_are_joined(spark, scratch, monkeypatch):
     assert len(store._commit()[1]["folders"]) <= 3
 
 
+def test_old_reports_are_thinned_once_and_recent_ones_stay(spark, scratch):
+    store = ReportStore(spark, scratch)
+    store.expire(3600)
+    assert not store.started()
+    ticks = [0, 10, 20, 3590, 3600, 5400, 5402, 7000, 9002]  # the bound is 5402
+    store.merge(_rows(spark, *[(t, 1, "1", k, t) for t in ticks for k in "ab"], (10, 2, "1", "a", 1)), "monitor", 0)
+    before = store.read()
+    store.expire(3600)
+    expected = sorted([(t, 1, 1., k, t) for t in (3590, 5402, 7000, 9002) for k in "ab"] + [(10, 2, 1., "a", 1)])
+    assert _content(store.read()) == expected and before.count() == 19
+    version = store._commit()[0]
+    store.expire(3600)
+    assert store._commit()[0] == version
+    # A later bound thins the rest of the hour; a late write to a thin slice is thinned too.
+    store.merge(_rows(spark, (20, 1, "1", "c", 5), (20_000, 1, "1", "a", 6)))
+    store.expire(3600)
+    assert {r[0] for r in _content(store.read()) if r[1] == 1} == {3590, 7000, 9002, 20_000}
+
+
 def test_a_lookup_reads_the_slices_that_can_answer_it(spark, scratch, monkeypatch):
     store, asked = ReportStore(spark, scratch), []
     store.merge(_rows(spark, *[(3600 * h, 1, "1", f"h{h}", h) for h in range(6)], (3600 * 5, 2, "1", "x", 9)))

@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows, duck_rows
 STREAM_QUERIES = ["monitor_top_k_stream", "monitor_all_reports_stream", "stream_tumbling_usage",
                   "labelled_ip_bytes_stream", "stream_ingest_packets", "dedup_wire_lines",
                   "monitor_outliers_stream", "monitor_heavy_hitters_stream", "stream_sliding_usage",
-                  "store_snapshots_stream", "monitor_quarantine", "monitor_report_lookup"]
+                  "store_snapshots_stream", "monitor_quarantine", "monitor_report_lookup",
+                  "expire_old_reports"]
 
 
 @pytest.mark.parametrize("name", STREAM_QUERIES)
