@@ -114,8 +114,10 @@ def hard_negatives(vectors: DataFrame, anchors: Column, scale: int = 256, positi
                          F.col("ids")[0].alias("part"))
 
     def against_all(part: DataFrame) -> DataFrame:
+        # The copies outgrow the table that they are made of, so they are never broadcast; the
+        # tiles stand on the right, where a merge join holds those of one block.
         copies = part.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return tiles.join(copies, ["block", "length"])
+        return copies.hint("merge").join(tiles, ["block", "length"])
 
     def best(known, anchor, scores, same, ids):
         at = np.flatnonzero(same & (ids != anchor))

@@ -87,3 +87,10 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch):
 def test_hard_negatives_of_an_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert hard_negatives(table, table.vec_id % 10 == 0).collect() == []
+
+
+def test_copies_of_anchors_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, i % 2, [1.0, float(i)]) for i in range(20)],
+                                  "vec_id long, label int, embedding array<float>")
+    plan = hard_negatives(table, table.vec_id % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [block" in plan
