@@ -1,6 +1,7 @@
 """Physical plans: built-in expressions only, bounded top-k, pushed-down filters."""
 
 from flowstats.plans import frame_reports as fr
+from flowstats.plans import snapshot_jobs
 
 
 def _plan(df):
@@ -45,3 +46,7 @@ def test_share_and_outlier_reports_read_packets_once(spark, small_dir):
         df.collect()
         final = _plan(df).split("== Initial Plan ==")[0]
         assert final.count("FileScan parquet") == 1, job.__name__
+
+
+def test_frames_of_on_demand_reports_are_not_broadcast(spark, small_dir):
+    assert "Broadcast" not in _plan(snapshot_jobs.on_demand_report(spark, small_dir))
