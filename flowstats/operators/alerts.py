@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.frames import Frame
-from flowstats.operators.usage import stats_columns
+from flowstats.operators.usage import stats_columns, with_totals
 
 EPISODE = ["query_id", "key", "first_tick"]
 #: The column that a heavy-hitter report's keys come from, and the one its alerts are broken down by.
@@ -52,15 +52,15 @@ def alert_evidence(packets: DataFrame, episodes: DataFrame, frame: Frame) -> Dat
         *EPISODE, "part", "records", "bytes", (F.col("bytes") / F.col("total")).alias("share"))
 
 
-def threshold_levels(usage_df: DataFrame, totals: DataFrame, key: str, heavy_id: int, outlier_id: int,
-                     shares: int, deviations: int) -> DataFrame:
+def threshold_levels(usage_df: DataFrame, key: str, heavy_id: int, outlier_id: int, shares: int,
+                     deviations: int) -> DataFrame:
     """The highest threshold that each key of each frame exceeds: ``(query_id, tick, key, level)``.
 
     A heavy hitter's level n is the share ``n / shares``, an outlier's is n
     standard deviations, up to ``deviations``. Rows that exceed no threshold are left out.
     """
-    stats = totals.select("tick", "total", *stats_columns())
-    rows = usage_df.join(stats, "tick").withColumn("over", F.col("bytes").cast("double") - F.col("mean"))
+    stats = with_totals(usage_df).select("tick", key, "bytes", "total", *stats_columns())
+    rows = stats.withColumn("over", F.col("bytes").cast("double") - F.col("mean"))
     # n * total < shares * bytes in whole numbers
     heavy = F.expr(f"({shares} * CAST(bytes AS DECIMAL(20,0)) - 1) DIV nullif(CAST(total AS DECIMAL(20,0)), 0)")
     # Rounding can put the quotient one step off; the report's own comparison decides.

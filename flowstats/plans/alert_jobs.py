@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from flowstats.operators import alerts
-from flowstats.operators.usage import usage_and_totals
+from flowstats.operators.usage import usage
 from flowstats.plans.frame_reports import MONITOR_FRAME, counted_frames_sql
 from flowstats.plans.run_jobs import ALERT_EPISODES_SQL, alert_episodes
 from flowstats.session import ensure_utc
@@ -67,8 +67,7 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str, shares: int = 100,
     levels = None
     params = []
     for key, heavy, outlier in (("protocol", 1, 3), ("src_ip", 4, 6)):
-        found = alerts.threshold_levels(*usage_and_totals(packets, key, MONITOR_FRAME), key, heavy, outlier,
-                                        shares, deviations)
+        found = alerts.threshold_levels(usage(packets, key, MONITOR_FRAME), key, heavy, outlier, shares, deviations)
         levels = found if levels is None else levels.unionByName(found)
         params += [(heavy, n, Decimal(n) / shares) for n in range(1, shares)]
         params += [(outlier, n, Decimal(n)) for n in range(1, deviations + 1)]

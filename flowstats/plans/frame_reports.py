@@ -15,7 +15,7 @@ from flowstats.frames import Frame
 from flowstats.operators import packets as packet_ops
 from flowstats.operators import reports
 from flowstats.operators.usage import frame_stats as frame_stats_op
-from flowstats.operators.usage import usage, usage_and_totals, with_m2
+from flowstats.operators.usage import usage, with_m2
 from flowstats.session import ensure_utc
 from flowstats.sources.tables import read_table
 
@@ -191,15 +191,15 @@ def frame_stats(spark: SparkSession, data_dir: str, frame: Frame = MONITOR_FRAME
 def heavy_protocols(spark: SparkSession, data_dir: str, h="0.1",
                     frame: Frame = MONITOR_FRAME) -> DataFrame:
     """Protocols taking more than fraction ``h`` of each frame's bytes."""
-    u, totals = usage_and_totals(_packets(spark, data_dir), "protocol", frame)
-    return reports.heavy_hitters(u, "protocol", h, totals)
+    u = usage(_packets(spark, data_dir), "protocol", frame)
+    return reports.heavy_hitters(u, "protocol", h)
 
 
 def heavy_ips(spark: SparkSession, data_dir: str, h="0.1",
               frame: Frame = MONITOR_FRAME) -> DataFrame:
     """Source addresses taking more than fraction ``h`` of each frame's bytes."""
-    u, totals = usage_and_totals(_packets(spark, data_dir), "src_ip", frame)
-    return reports.heavy_hitters(u, "src_ip", h, totals)
+    u = usage(_packets(spark, data_dir), "src_ip", frame)
+    return reports.heavy_hitters(u, "src_ip", h)
 
 
 def top_protocols(spark: SparkSession, data_dir: str, k: int = 10,
@@ -223,15 +223,15 @@ def top_ips_by_bytes(spark: SparkSession, data_dir: str, k: int = 5,
 def outlier_protocols(spark: SparkSession, data_dir: str, x=1,
                       frame: Frame = MONITOR_FRAME) -> DataFrame:
     """Protocols above mean + x sd of single packet sizes in the frame."""
-    u, totals = usage_and_totals(_packets(spark, data_dir), "protocol", frame)
-    return reports.outliers(u, "protocol", x, totals)
+    u = usage(_packets(spark, data_dir), "protocol", frame)
+    return reports.outliers(u, "protocol", x)
 
 
 def outlier_ips(spark: SparkSession, data_dir: str, x=1,
                 frame: Frame = MONITOR_FRAME) -> DataFrame:
     """Source addresses above mean + x sd of single packet sizes in the frame."""
-    u, totals = usage_and_totals(_packets(spark, data_dir), "src_ip", frame)
-    return reports.outliers(u, "src_ip", x, totals)
+    u = usage(_packets(spark, data_dir), "src_ip", frame)
+    return reports.outliers(u, "src_ip", x)
 
 
 def peer_outlier_protocols(spark: SparkSession, data_dir: str, x=1,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.operators import catalog, runs
-from flowstats.operators.usage import usage
+from flowstats.operators.usage import usage_by_dim
 from flowstats.plans.frame_reports import (
     HEAVY_IPS_SQL, HEAVY_PROTOCOLS_SQL, MONITOR_FRAME, OUTLIER_IPS_SQL, OUTLIER_PROTOCOLS_SQL)
 from flowstats.session import ensure_utc
@@ -54,7 +54,7 @@ def alert_episodes(spark: SparkSession, data_dir: str, reports=ALERT_REPORTS) ->
     """Who was heavy or an outlier, from when to when, and how strongly."""
     ensure_utc(spark)
     packets = read_table(spark, data_dir, "packets")
-    by_key = {key: usage(packets, key, MONITOR_FRAME) for key in ("protocol", "src_ip")}
-    alerts = catalog.snapshot_rows(by_key, reports, int(MONITOR_FRAME.span_s))
+    rows = usage_by_dim(packets, ("protocol", "src_ip"), MONITOR_FRAME)
+    alerts = catalog.snapshot_rows_by_dim(rows, reports, int(MONITOR_FRAME.span_s))
     return runs.alert_episodes(alerts.select(
         "query_id", "key", F.col("snapshot_time").alias("tick"), F.col("value").alias("bytes")))

@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, bounded top-k, pushed-down filters."""
 
+import pytest
+
 from flowstats.plans import frame_reports as fr
 from flowstats.plans import snapshot_jobs
 
@@ -48,5 +50,10 @@ def test_share_and_outlier_reports_read_packets_once(spark, small_dir):
         assert final.count("FileScan parquet") == 1, job.__name__
 
 
+@pytest.mark.parametrize("name", ["usage_by_ip", "heavy_ips", "top_ips", "outlier_ips", "peer_outlier_ips"])
+def test_frame_reports_shuffle_packets_once_and_nothing_else(spark, small_dir, name):
+    assert _plan(getattr(fr, name)(spark, small_dir)).count("Exchange") == 1
+
+
 def test_frames_of_on_demand_reports_are_not_broadcast(spark, small_dir):
     assert "Broadcast" not in _plan(snapshot_jobs.on_demand_report(spark, small_dir))
