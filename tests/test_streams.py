@@ -169,6 +169,26 @@ def test_late_unique_line_is_kept_and_repeats_are_dropped(spark, scratch):
     assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 5, 7, 8]
 
 
+def test_repeats_are_found_across_deliveries_of_any_delay(spark, scratch):
+    from flowstats.streaming.dedup import FreshLines
+    at, job = datetime(2024, 1, 1, 12), FreshLines(f"{scratch}/lines", f"{scratch}/ck")
+
+    def deliver(rows):
+        rows = [(i, at + timedelta(seconds=s), "feed-01", line) for i, s, line in rows]
+        spark.createDataFrame(rows, WIRE_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        job.start(spark.readStream.schema(WIRE_LINES).parquet(f"{scratch}/feed"),
+                  trigger={"availableNow": True}).awaitTermination()
+
+    deliver([(1, 0, "a"), (2, 1, ""), (3, 60, "b"), (4, 500, "")])
+    deliver([(5, 490, "late"), (6, 1000, ""), (7, 1700, ""), (8, 700, "a"), (9, 660, "b")])
+    # Two days behind: new text, a copy of it, and one shortly before a copy that is known.
+    deliver([(10, -172800, "a"), (11, -172700, "a"), (12, -100, "a")])
+    assert sorted(r.line_id for r in job.kept(spark).collect()) == [1, 2, 3, 5, 7, 8, 10]
+    again = spark.createDataFrame([(10, at - timedelta(days=2), "feed-01", "a")], WIRE_LINES)
+    job._write_batch(again, 2)
+    assert job.kept(spark).where("line_id = 10").count() == 1
+
+
 def test_feed_continued_after_a_drain_counts_each_frame_once(spark, scratch):
     from flowstats.streaming.monitor import Monitor
     feed = f"{scratch}/feed"
