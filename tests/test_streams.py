@@ -255,6 +255,25 @@ def test_panes_add_up_to_frames(spark):
         assert panes == whole and panes
 
 
+def test_monitor_keeps_only_lines_of_open_frames(spark, small_dir, scratch):
+    from flowstats.sources.commits import last_commit
+    from flowstats.streaming.monitor import Monitor
+    monitor = Monitor([(2, "10")], Frame(15, 2), f"{scratch}/store", f"{scratch}/ck")
+    lines = spark.read.schema(WIRE_LINES).parquet(f"{small_dir}/wire_lines.parquet")
+    half = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    parts = lines.where(F.col("line_id") <= half), lines.where(F.col("line_id") > half)
+    for i, part in enumerate((*parts, parts[1])):  # the last batch is replayed
+        monitor._close_frames(part, min(i, 1))
+    held = last_commit(spark, monitor.open_path, None)[1]
+    assert all(f["newest"] > held["closed"] - 15_000_000 for f in held["folders"]) and len(held["folders"]) == 1
+    stored = monitor.results(spark).select("snapshot_time", "key", "value")
+    assert stored.count() == stored.distinct().count()
+    monitor.drain(spark, lines)
+    whole = Monitor([(2, "10")], Frame(15, 2), f"{scratch}/whole", f"{scratch}/ck-whole")
+    whole.drain(spark, lines)
+    assert sorted(map(tuple, monitor.results(spark).collect())) == sorted(map(tuple, whole.results(spark).collect()))
+
+
 def test_monitor_tells_how_long_frames_waited(spark, scratch):
     from flowstats.streaming.monitor import Monitor
     feed = f"{scratch}/feed"
