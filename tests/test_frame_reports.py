@@ -1,5 +1,6 @@
 """Frame reports against SQL, a hand-checked golden frame, and invariants."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from flowstats.frames import Frame
 from flowstats.operators import reports
+from flowstats.operators import usage as usage_step
 from flowstats.operators.usage import frame_stats, usage, with_m2
+from flowstats.plans import alert_jobs, bloom_jobs, run_jobs, snapshot_jobs
 from flowstats.plans import frame_reports as fr
 from tests.compare import assert_same_rows, duck_rows
 
@@ -32,6 +35,27 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same_rows(getattr(fr, name)(spark, odd_dir).collect(), duck_rows(sql, odd_dir), rel=1e-6)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (snapshot_jobs.store_snapshots, snapshot_jobs.STORE_SNAPSHOTS_SQL),
+])
+def test_large_tables_are_dealt_out_first(spark, small_dir, monkeypatch, job, sql):
+    monkeypatch.setattr(usage_step, "TASK_ROWS", 500)
+    monkeypatch.setattr(usage_step, "SPREAD", 4)
+    plans = []
+    dealt = usage_step.usage_by_dim
+
+    def seen(*args, **kwargs):
+        plans.append(dealt(*args, **kwargs))
+        return plans[-1]
+    for module in (usage_step, snapshot_jobs, run_jobs):
+        monkeypatch.setattr(module, "usage_by_dim", seen)
+    assert_same_rows(job(spark, small_dir).collect(), duck_rows(sql, small_dir), rel=1e-6)
+    # The first shuffle spreads packets evenly over a few parts, the next one slices them.
+    for plan in plans:
+        steps = plan._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"RepartitionByExpression \[_us#\d+L?\], 4", steps), steps
+
+
 # The golden frame: tick 00:00:16 with T = 15 s, so the frame is [00:00:01, 00:00:16).
 # The first and last packets fall just outside it.
 GOLDEN = [
