@@ -41,6 +41,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     (bloom_jobs.heavy_watchlisted_ips, bloom_jobs.HEAVY_WATCHLISTED_IPS_SQL),
     (fr.usage_by_ip, fr.USAGE_BY_IP_SQL),
     (alert_jobs.alert_threshold_sweep, alert_jobs.ALERT_THRESHOLD_SWEEP_SQL),
+    (fr.outlier_ips, fr.OUTLIER_IPS_SQL),
 ])
 def test_large_tables_are_dealt_out_first(spark, small_dir, monkeypatch, job, sql):
     monkeypatch.setattr(usage_step, "TASK_ROWS", 500)
