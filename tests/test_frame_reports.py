@@ -45,6 +45,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     (run_jobs.alert_episodes, run_jobs.ALERT_EPISODES_SQL),
     (fr.peer_outlier_ips, fr.PEER_OUTLIER_IPS_SQL),
     (fr.heavy_ips, fr.HEAVY_IPS_SQL),
+    (alert_jobs.alert_evidence, alert_jobs.ALERT_EVIDENCE_SQL),
 ])
 def test_large_tables_are_dealt_out_first(spark, small_dir, monkeypatch, job, sql):
     monkeypatch.setattr(usage_step, "TASK_ROWS", 500)
