@@ -111,3 +111,9 @@ def test_sql_view_with_typed_parameters(spark, small_dir):
     register_view(read_table(spark, small_dir, "packets"), "services", ["protocol", "data_size"])
     n = spark.sql("SELECT count(*) AS n FROM services WHERE data_size > :size", args={"size": 1000}).first().n
     assert n == spark.read.parquet(f"{small_dir}/packets.parquet").where("data_size > 1000").count()
+
+
+def test_a_line_is_split_once(spark):
+    df = spark.createDataFrame([(1, "2024-01-01 00:00:00/http/80/10.0.0.1/10.0.0.2/5")], "line_id long, line string")
+    plan = logs.parse_wire_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1, plan
