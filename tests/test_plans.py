@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, bounded top-k, pushed-down filters."""
 
+import re
+
 import pytest
 
 from flowstats.plans import frame_reports as fr
@@ -57,3 +59,11 @@ def test_frame_reports_shuffle_packets_once_and_nothing_else(spark, small_dir, n
 
 def test_frames_of_on_demand_reports_are_not_broadcast(spark, small_dir):
     assert "Broadcast" not in _plan(snapshot_jobs.on_demand_report(spark, small_dir))
+
+
+def test_ranks_and_sums_of_a_frame_share_one_sort(spark, small_dir):
+    packets = spark.read.parquet(f"{small_dir}/packets.parquet")
+    plan = _plan(snapshot_jobs.fresh_monitor_snapshots(packets, 5))
+    assert len(re.findall(r"\bSort \[tick", plan)) == 1
+    # Spark interprets functions of array elements row by row; all else is compiled.
+    assert "lambda" not in plan
