monitor_split_launchers_stream: launchers share one pass over the feed

Symptom: The six launchers each parsed the whole feed, added up the same frames and compared their reports with everything stored before; on the larger feed the job ran out of executor memory.
Evidence: Measured on 0.03 GB, it had used 8060 CPU seconds a GB, read 64.7 million rows, shuffled 269 MB and held 3143 MB in an executor when it was stopped; stages that add up frames came back six times.
Fix: Frames are added up once at every tick that some launcher reports, and each launcher takes its reports from there with its own checkpoint; the report store compares and rewrites only folders that hold the same reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 933 s, shuffle 3.73 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 1.71 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 8970 -> 3183 s, shuffle 23.16 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 47.15 -> 9.80 GB, longest task 19 -> 33 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 2253 -> 899 s, shuffle 3.73 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 1.71 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -31,7 +31,7 @@ from flowstats.streaming.dedup import FreshLines
 from flowstats.streaming.ingest import PACKET_COLUMNS as INGEST_COLUMNS
 from flowstats.streaming.ingest import LineQuarantine, PacketIngest, WatchlistAlerts
 from flowstats.streaming.monitor import (
-    DIMS, FrameStream, Monitor, reports_from_usage, run_bounded)
+    DIMS, FrameStream, Monitor, MonitorGroup, reports_from_usage, run_bounded)
 from flowstats.streaming.stamp import StampedFeed
 
 HISTORY_COLUMNS = ("snapshot_time", "query_id", "param", "span_s", "key", "value")
@@ -205,14 +205,10 @@ def expire_old_reports(spark: SparkSession, data_dir: str, keep_s: int = 6 * 360
 
 def run_launchers(spark: SparkSession, data_dir: str, run_dir: str) -> ReportStore:
     """Run the six single-question launchers, each from its own checkpoint, into one store."""
-    store = f"{run_dir}/store"
-    for i, (slide, specs) in enumerate(SPLIT_LAUNCHERS):
-        monitor = Monitor(specs, Frame(15, slide), store, f"{run_dir}/checkpoint-{i}")
-        # All launchers set the same lines aside; the first one stores them.
-        quarantine = (LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint")
-                      if i == 0 else None)
-        run_bounded(monitor, spark, *_feed(spark, data_dir), quarantine=quarantine)
-    return ReportStore(spark, store)
+    launchers = MonitorGroup(SPLIT_LAUNCHERS, 15, f"{run_dir}/store", f"{run_dir}/checkpoint")
+    quarantine = LineQuarantine(f"{run_dir}/quarantine", f"{run_dir}/quarantine-checkpoint")
+    run_bounded(launchers, spark, *_feed(spark, data_dir), quarantine=quarantine)
+    return ReportStore(spark, f"{run_dir}/store")
 
 
 def monitor_split_launchers_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from functools import reduce
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowstats.frames import Frame, tick_of_window
 from flowstats.operators import catalog
+from flowstats.operators.reports import PARAM_DECIMAL, as_decimal
 from flowstats.operators.usage import SUMSQ_TYPE, bounded_sum, usage_by_dim
-from flowstats.sources.commits import commit, last_commit
-from flowstats.sources.report_store import ReportStore
+from flowstats.sources.commits import commit, last_commit, publish, published
+from flowstats.sources.report_store import SCHEMA, ReportStore
 from flowstats.sources.snapshot_store import BatchReportLog
 from flowstats.streaming.ingest import LineQuarantine
 from flowstats.streaming.feed import FUTURE_S, SAFE_LATENESS_S, TOO_LATE_S, counted_lines
@@ -283,6 +286,70 @@ class Monitor(FrameStream):
         return ReportStore(spark, self.store_path).read()
 
 
+class MonitorGroup(FrameStream):
+    """Several monitors of one feed, each with its own slide and reports, that share its frames.
+
+    The feed is parsed and added up once, for every tick that one of the
+    monitors reports. What a monitor reports is logged in folders of its own;
+    its own query follows them from its own checkpoint, ``{checkpoint}-{number}``,
+    and brings them into the report store.
+    """
+
+    def __init__(self, monitors, span_s: int, store_path: str, checkpoint: str, **kwargs):
+        self.monitors = [(slide, list(specs)) for slide, specs in monitors]
+        self.reports_path = store_path
+        frame = Frame(span_s, gcd(*[slide for slide, _ in self.monitors]))
+        specs = list(dict.fromkeys(spec for _, own in self.monitors for spec in own))
+        super().__init__(frame, f"{checkpoint.rstrip('/')}-log", checkpoint,
+                         lambda usage_rows: self._dealt(reports_from_usage(usage_rows, specs, frame)), **kwargs)
+
+    def _dealt(self, reports: DataFrame) -> DataFrame:
+        """Each report row once for every monitor that gives it."""
+        takers = []
+        for i, (slide, specs) in enumerate(self.monitors):
+            own = reduce(Column.__or__, [(F.col("query_id") == q) & (F.col("param") == F.lit(as_decimal(p)).cast(PARAM_DECIMAL))
+                                         for q, p in specs])
+            takers.append(F.when(own & (F.unix_seconds("snapshot_time") % slide == 0), F.lit(i)))
+        return reports.select("*", F.explode(F.array(*takers)).alias("monitor")).where("monitor IS NOT NULL")
+
+    def _save(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
+        # Files are sorted out by monitor in tasks of their own, not in those that still hold whole frames.
+        minutes = F.floor(F.unix_seconds("snapshot_time") / F.lit(300))
+        self.written = f"{self.store_path}/written/{uuid.uuid4().hex}"
+        rows.repartition("monitor", minutes).write.partitionBy("monitor").parquet(self.written)
+        if batch_id != BatchReportLog.DRAIN_BATCH:
+            # A replayed batch closes the same frames, so what it logged before stays.
+            publish(spark, self.written, f"{self.store_path}/batches/{int(batch_id)}")
+
+    def _newest(self, spark: SparkSession) -> Column | None:
+        closed = last_commit(spark, self.open_path, {"closed": None})[1]["closed"]
+        return None if closed is None else F.timestamp_micros(F.lit(closed))
+
+    def follow(self, spark: SparkSession, number: int, trigger: dict | None = None) -> StreamingQuery:
+        """Start the query that stores what the group logs for one of its monitors."""
+        checkpoint = f"{self.checkpoint}-{number}"
+        logged = spark.readStream.schema(SCHEMA).parquet(f"{self.store_path}/batches/*/monitor={number}")
+        return (logged.writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda rows, batch_id: ReportStore(rows.sparkSession, self.reports_path).merge(
+                    rows, checkpoint, batch_id))
+                .trigger(**(trigger or {"processingTime": f"{self.monitors[number][0]} seconds"})).start())
+
+    def drain(self, spark: SparkSession, lines: DataFrame) -> None:
+        """Close the frames still open, and store all that is logged for each monitor."""
+        super().drain(spark, lines)
+        for number in range(len(self.monitors)):
+            self.follow(spark, number, trigger={"availableNow": True}).awaitTermination()
+            folder = f"{self.written}/monitor={number}"
+            rows = (spark.read.schema(SCHEMA).parquet(folder) if published(spark, folder)
+                    else spark.createDataFrame([], SCHEMA))
+            ReportStore(spark, self.reports_path).merge(
+                rows, f"{self.checkpoint}-{number}", BatchReportLog.DRAIN_BATCH)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        """The store's rows: the reports of all monitors and all others in it."""
+        return ReportStore(spark, self.reports_path).read()
+
+
 def run_bounded(monitor: FrameStream, spark: SparkSession, stream: DataFrame, batch_lines: DataFrame,
                 name: str | None = None, quarantine: LineQuarantine | None = None) -> DataFrame:
     """Run ``monitor`` (and its quarantine) over everything readable now.

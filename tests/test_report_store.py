@@ -38,6 +38,17 @@ def test_a_snapshot_is_replaced_as_a_whole_and_readers_keep_their_version(spark,
     assert _content(store.read()) == changed[:3]
 
 
+def test_a_write_leaves_folders_of_other_reports_alone(spark, scratch):
+    store = ReportStore(spark, scratch)
+    store.merge(_rows(spark, (0, 1, "0.1", "a", 1), (2, 1, "0.1", "a", 2)), "first", 0)
+    store.merge(_rows(spark, (0, 1, "0.2", "a", 3), (0, 2, "10", "a", 4)), "second", 0)
+    others = {f["name"] for f in store._commit()[1]["folders"] if f["writer"] == "second"}
+    store.merge(_rows(spark, (0, 1, "0.1", "b", 5)), "third", 0)
+    store.merge(_rows(spark), emptied=_rows(spark, (2, 1, "0.1", "", 0)))
+    assert _content(store.read()) == [(0, 1, .1, "b", 5), (0, 1, .2, "a", 3), (0, 2, 10., "a", 4)]
+    assert others and others <= {f["name"] for f in store._commit()[1]["folders"]}
+
+
 def test_a_writer_that_was_overtaken_merges_again(spark, scratch, monkeypatch):
     store, commit, late = ReportStore(spark, scratch), report_store.commit, []
 

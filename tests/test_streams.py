@@ -9,6 +9,8 @@ from flowstats.frames import Frame
 from flowstats.plans import stream_jobs as sj
 from flowstats.schema import WIRE_LINES
 from flowstats.sources import logs
+from flowstats.sources.commits import published
+from flowstats.streaming import monitor
 from flowstats.streaming.ingest import PacketIngest
 from flowstats.streaming.monitor import FrameStream
 from tests.compare import assert_same_rows, duck_rows
@@ -32,6 +34,29 @@ def test_repairs_equal_a_full_recomputation_and_are_made_once(spark, small_dir,
     assert got and sj.repair_late_reports(spark, small_dir, run_dir=scratch).count() == 0
 
 
+def test_launchers_share_the_frames_of_a_feed_and_continue_it(spark, small_dir, scratch, monkeypatch):
+    lines, data, added = spark.read.parquet(f"{small_dir}/wire_lines.parquet"), f"{scratch}/data", []
+    cut, usage = lines.agg(F.percentile("line_id", 0.5)).first()[0], monitor.usage_by_dim
+    lines.where(F.col("line_id") <= cut).coalesce(1).write.parquet(f"{data}/wire_lines.parquet")
+    launchers = monitor.MonitorGroup(sj.SPLIT_LAUNCHERS, 15, f"{scratch}/store", f"{scratch}/checkpoint")
+    launchers.start(sj._feed(spark, data)[0], trigger={"availableNow": True}).awaitTermination()
+    for i in range(3):  # the others take in what they missed later
+        launchers.follow(spark, i, trigger={"availableNow": True}).awaitTermination()
+    assert launchers.results(spark).count()
+    lines.where(F.col("line_id") > cut).coalesce(1).write.mode("append").parquet(f"{data}/wire_lines.parquet")
+    monkeypatch.setattr(monitor, "usage_by_dim", lambda *args, **kwargs: added.append(1) or usage(*args, **kwargs))
+    got = sj.monitor_split_launchers_stream(spark, data, run_dir=scratch).collect()
+    assert_same_rows(got, duck_rows(sj.MONITOR_SPLIT_LAUNCHERS_STREAM_SQL, small_dir))
+    assert len(added) == 2  # once for the frames that new lines close, once for those still open at the end
+    assert all(len(published(spark, f"{scratch}/checkpoint-{i}/commits")) for i in range(6))
+    assert_same_rows(sj.monitor_split_launchers_stream(spark, data, run_dir=scratch).collect(), got)
+
+
+def test_launchers_of_an_empty_feed_report_nothing(spark, scratch):
+    spark.createDataFrame([], WIRE_LINES).write.parquet(f"{scratch}/data/wire_lines.parquet")
+    assert sj.monitor_split_launchers_stream(spark, f"{scratch}/data", run_dir=scratch).collect() == []
+
+
 def test_a_run_folder_is_continued(spark, small_dir, scratch):
     first = sj.store_snapshots_stream(spark, small_dir, run_dir=scratch).collect()
     assert_same_rows(sj.store_snapshots_stream(spark, small_dir, run_dir=scratch).collect(), first)
