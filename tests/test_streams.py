@@ -28,12 +28,22 @@ def test_stream_equals_batch_sql(spark, small_dir, name):
     assert_same_rows(getattr(sj, name)(spark, small_dir).collect(), expected)
 
 
-def test_repairs_equal_a_full_recomputation_and_are_made_once(spark, small_dir, scratch):
+def test_repairs_equal_a_full_recomputation_and_are_made_once(spark, small_dir, scratch, monkeypatch):
+    added, usage = [], sj.usage_by_dim
+    monkeypatch.setattr(sj, "usage_by_dim", lambda lines, *args, **kwargs: added.append(lines) or usage(lines, *args, **kwargs))
     got = sj.repair_late_reports(spark, small_dir, run_dir=scratch).collect()
     assert_same_rows(got, duck_rows(sj.REPAIR_LATE_REPORTS_SQL, small_dir))
+    # Frames are added up from lines that are parsed already.
+    assert [f for lines in added for f in lines.inputFiles() if "wire_lines" in f] == []
     assert got and sj.repair_late_reports(spark, small_dir, run_dir=scratch).count() == 0
 
 
+def test_a_feed_without_late_lines_needs_no_repair(spark, scratch):
+    spark.createDataFrame(_feed_rows(0, [(*g, _arrive(g[0])) for g in GOLDEN]), WIRE_LINES).write.parquet(
+        f"{scratch}/data/wire_lines.parquet")
+    assert sj.repair_late_reports(spark, f"{scratch}/data", run_dir=scratch).collect() == []
+
+
 def test_launchers_share_the_frames_of_a_feed_and_continue_it(spark, small_dir, scratch, monkeypatch):
     lines, data, added = spark.read.parquet(f"{small_dir}/wire_lines.parquet"), f"{scratch}/data", []
     cut, usage = lines.agg(F.percentile("line_id", 0.5)).first()[0], monitor.usage_by_dim
