@@ -1,5 +1,7 @@
 """Snapshot history: import/export, lookups, series, merges and on-demand reports."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +134,17 @@ def test_lookup_answers_once_for_a_report_under_two_names(spark):
     valid = snap.valid_requests(snap.parse_lookup_requests(requests))
     got = snap.snapshot_lookup(snap.snapshot_as_of(snap.snapshot_import(fields), valid)).collect()
     assert [(r.request_id, r.snapshot_name, r.payload) for r in got] == [(1, "1000_2_10.0_15", '{"http":"3.0"}')]
+
+
+def test_reports_of_several_spans_share_one_shuffle_of_the_packets(spark, scratch):
+    noon, fresh = datetime(2024, 5, 6, 12), sj.fresh_monitor_snapshots
+    seconds = [0, 4.5, 51, 54.9, 55, 59.999999, 60, 61, 119.5]
+    rows = [(i, noon + timedelta(seconds=s), None if i == 4 else "tcp", f"10.0.0.{i % 3}", 100 * i + 1) for i, s in enumerate(seconds)]
+    rows += [rows[2], (90, None, "udp", "10.0.0.1", 5), (91, noon, None, None, 5), (92, noon, "udp", "10.0.0.1", None)]
+    spark.createDataFrame(rows, "packet_id long, ts timestamp, protocol string, src_ip string, data_size long").write.parquet(scratch)
+    packets = spark.read.parquet(scratch)
+    alone = [r for s in (5, 10) for r in fresh(packets, s).collect()]
+    both = fresh(packets, 5, widest_s=10).unionByName(fresh(packets, 10, widest_s=10))
+    assert alone and sorted(both.collect(), key=repr) == sorted(alone, key=repr)
+    ran = both._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("+- Exchange rangepartitioning") == ran.count("ReusedExchange") == 1
